@@ -166,11 +166,17 @@ def _split(sample: pa.Table, min_rows: int, seed: int) -> pa.Table:
     vectors = to_matrix(sample.sort_by("num")["vector"])
     children = min(sample["children"][0].as_py(), len(vectors))
     centres = np.random.default_rng(seed).choice(vectors, children, replace=False)
+    nearest = nearest_rows(vectors, centres)
+    # Outliers can draw the centres out of a dense spot and leave it whole, so refining stops when balance suffers.
+    most_per_child = max(np.bincount(nearest).max(), 3 * len(vectors) / (children + 2))
     for _ in range(_KMEANS_STEPS):
-        nearest = nearest_rows(vectors, centres)
-        centres = np.array([vectors[nearest == child].mean(axis=0) for child in np.unique(nearest)])
+        means = np.array([vectors[nearest == child].mean(axis=0) for child in np.unique(nearest)])
+        nearest_mean = nearest_rows(vectors, means)
+        if np.bincount(nearest_mean).max() > most_per_child:
+            break
+        centres, nearest = means, nearest_mean
     # Dropping a centre only adds points to the others, so those that remain keep their minimum.
-    sizes = np.bincount(nearest_rows(vectors, centres), minlength=len(centres))
+    sizes = np.bincount(nearest, minlength=len(centres))
     centres = centres[sizes >= min(min_rows, sizes.max())]
     cell = np.full(len(centres), sample["cell"][0].as_py())
     return pa.table({"cell": cell, "child": cell * MAX_CHILDREN + np.arange(len(centres)), "centre": to_lists(centres)})

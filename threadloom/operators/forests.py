@@ -6,7 +6,6 @@ All take a number of Spark steps that is logarithmic in the size of the graph. N
 from __future__ import annotations
 
 from functools import reduce
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.numbers import floor_div
 from threadloom.operators.skew import lookup_join
-from threadloom.runtime import checkpoint, write_out
+from threadloom.runtime import checkpoint
 
 # Chains are first shortened inside blocks of this many consecutive node numbers.
 BLOCK_NODES = 1 << 16
@@ -35,7 +34,7 @@ def follow_to_roots(pointers: DataFrame, block_nodes: int | None = None) -> Data
     blocks = pointers.select("node", "parent", block).groupBy("block")
     paths = checkpoint(blocks.applyInArrow(_shorten_block, "node bigint, root bigint, steps bigint, done boolean"))
     finished, open_paths, open_count = [], paths, None
-    for step in count(1):
+    while True:
         known = reduce(DataFrame.unionByName, finished, open_paths).toDF("root", "onward", "more_steps", "ends")
         wanted = known.join(open_paths.select("root").distinct(), "root", "left_semi")
         jumped = lookup_join(open_paths, wanted, "root", ["node"], "left").select(
@@ -44,7 +43,7 @@ def follow_to_roots(pointers: DataFrame, block_nodes: int | None = None) -> Data
             (F.col("steps") + F.coalesce("more_steps", F.lit(0))).alias("steps"),
             F.coalesce("ends", F.lit(True)).alias("done"),
         )
-        paths = checkpoint(jumped) if step % 6 else write_out(jumped)
+        paths = checkpoint(jumped)
         finished.append(paths.where("done"))
         open_paths = paths.where(~F.col("done"))
         before, open_count = open_count, open_paths.count()
@@ -82,7 +81,7 @@ def contract(links: DataFrame) -> DataFrame:
         pairs = graph.where(F.col("left") != F.col("right")).groupBy(
             F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
         )
-        graph = write_out(pairs.agg(F.min("link").alias("link")))
+        graph = checkpoint(pairs.agg(F.min("link").alias("link")))
     first_step = len(history)
     remainder = graph.select("left", "right", "link.*").groupBy()
     rest = checkpoint(remainder.applyInArrow(lambda table: _contract_remainder(table, first_step), _CONTRACTIONS))

@@ -42,7 +42,7 @@ def shard_hot_keys(
     key = F.struct(*keys)
     counts = rows.groupBy(key.alias("_hot")).agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
     hot = checkpoint(counts.where(F.col("_shards") > 1))
-    hot = F.broadcast(hot) if fits_broadcast(hot) else hot
+    hot = F.broadcast(hot) if fits_broadcast(hot) else hot.hint("merge")
     shards = F.coalesce("_shards", F.lit(1))
 
     def with_shard(side: DataFrame, shard: Column) -> DataFrame:
@@ -67,7 +67,7 @@ def lookup_join(
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
     rows, lookup = shard_hot_keys(checkpoint(rows), lookup, keys, spread_by, JOIN_SHARD_ROWS)
-    return rows.join(lookup, [*keys, "shard"], how).drop("shard")
+    return rows.join(lookup.hint("merge"), [*keys, "shard"], how).drop("shard")
 
 
 def _value_bytes(value: Column, data_type: DataType) -> Column:

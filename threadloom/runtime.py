@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping
@@ -19,6 +20,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# A size estimate of 1E+1000 bytes or more.
+_RUNAWAY_ESTIMATE = re.compile(r"E\+\d{4}")
+
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The library also works in any other session."""
@@ -48,19 +52,17 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
-def write_out(rows: DataFrame) -> DataFrame:
-    """Like :func:`checkpoint`, but through Parquet, which also gives the planner the true size.
+    """Compute ``rows`` once into the shared folder and cut their lineage.
 
-    Loops need this now and then: a checkpoint inherits its size estimate, and every self-join squares it.
+    Spark's checkpoints inherit the planner's size estimate, which every join multiplies, until in a loop the
+    arithmetic on it stalls planning. Once it has run away, the rows go through Parquet, which resets it.
     """
-    path = work_folder(rows.sparkSession, "step")
+    spark = rows.sparkSession
+    path = work_folder(spark, "step")
+    if not _RUNAWAY_ESTIMATE.search(rows._jdf.queryExecution().optimizedPlan().stats().toString()):
+        return rows.checkpoint()
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def parallelism(spark: SparkSession) -> int:

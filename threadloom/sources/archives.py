@@ -133,8 +133,10 @@ def _open_unfinished(folder_uri: str, name: str) -> pa.NativeFile:
 
 def _raw_lines(spark: SparkSession, archives: Sequence[Archive], tasks: int) -> DataFrame:
     """Undecoded lines. Archives are dealt to the tasks in turn, largest first, to even out their load."""
-    by_size = archive_table(spark, sorted(archives, key=lambda archive: -archive.size))
-    dealt = by_size.repartitionById(max(tasks, 1), "position")
+    by_size = enumerate(sorted(archives, key=lambda archive: -archive.size))
+    # Built from a list, the table has no size estimate, so the planner never takes its lines for a small table.
+    listing = spark.createDataFrame([(at, name, uri) for at, (name, uri, _) in by_size], "at int, file_name string, uri string")
+    dealt = listing.repartitionById(max(tasks, 1), "at")
     return dealt.mapInArrow(_read_archives, "file_name string, line_no bigint, line binary")
 
 

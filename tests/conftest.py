@@ -1,10 +1,12 @@
 import os
+from contextlib import contextmanager
 
 import pytest
 
 from tests.awkward_tables import awkward_tables
 from tests.support import write_dataset
 from threadloom.runtime import build_session
+from threadloom.sources.files import Folder
 
 
 @pytest.fixture(scope="session")
@@ -68,3 +70,24 @@ def deep_index(monkeypatch):
     monkeypatch.setattr("threadloom.operators.neighbors.APPROXIMATE_CELL_ROWS", 60)
     monkeypatch.setattr("threadloom.operators.layout.APPROXIMATE_CELL_ROWS", 60)
     monkeypatch.setattr("threadloom.operators.reachability.CELL_ROWS", 20)
+
+
+@pytest.fixture
+def dying_write():
+    """A context in which a job must die at its first write to a matching table, just before or after recording it."""
+    touch = Folder.touch
+
+    @contextmanager
+    def context(table_name="", recorded=False):
+        def die(folder, name):
+            matches = folder.uri.endswith(f"{table_name}/_finished")
+            if recorded or not matches:
+                touch(folder, name)
+            if matches:
+                raise OSError("the machine is gone")
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="the machine is gone"):
+            patch.setattr(Folder, "touch", die)
+            yield
+
+    return context

@@ -19,7 +19,7 @@ TITLES = [
     "protest at the bridge\nnow closed",
     "sit-in sit🙂in sit\nin",
     "back\\slash and 100% of dockers' march",
-    "İstanbul ΟΔΟΣ Straße café café",
+    "İstanbul ΟΔΟΣ Straße café cafe\u0301",
     "汉字 x_y 42 a b",
     "🙂" * 21,
     "harbour crane ferry harbour",
@@ -48,9 +48,8 @@ def comment_line(**changes):
 
 def damaged(line):
     """Variants of a valid line, none of which is exactly one JSON object."""
-    return ["", " ", "null", "[1]", f"[{line}]", line[:-1], line + "x", line + line, f"{line},{line}", line + "]"] + [
-        line.replace('"', "'")
-    ]
+    with_more = [line + "x", line + line, f"{line},{line}", line + "]", f"[{line}]"]
+    return ["", " ", "null", "[1]", line[:-1], line.replace('"', "'"), *with_more]
 
 
 SUBMISSION_LINES = [
@@ -58,7 +57,8 @@ SUBMISSION_LINES = [
     submission_line(),
     f" {submission_line(id='padded')}\r",
     *damaged(submission_line()),
-    *(submission_line(title=title, id=f"t{at}") for at, title in enumerate([*TITLES, "t" * 20, 7, ["t"] * 30, MISSING])),
+    *(submission_line(title=title, id=f"t{at}") for at, title in enumerate(TITLES)),
+    *(submission_line(title=title) for title in ("t" * 20, 7, ["t"] * 30, MISSING)),
     *(submission_line(media=media) for media in ({}, False, "null", {"media": None}, MISSING)),
     *(submission_line(score=score, id=f"s{score}") for score in (20, "22", 23.0, "24.0", "hidden", None, True, [30])),
     *(submission_line(num_comments=count) for count in (10, "11", None, MISSING)),
@@ -75,7 +75,7 @@ COMMENT_LINES = [
     *(comment_line(body=body) for body in [*TITLES, "b" * 20, 7, MISSING]),
     comment_line(id=MISSING, score="hidden", created_utc="1590000000"),
     comment_line(body=MISSING, Body="b" * 30),
-    "line separator\x85and\rreturn",
+    "line\u2028separator\x85and\rreturn",
 ]
 
 
@@ -141,7 +141,7 @@ def awkward_tables():
         "submission_topics": labels,
         "submission_vectors": [(num, [2.0, *(vector(10) if num % 3 else [0.0] * 10)]) for num in [*nums[:230], 705]],
         "comment_coords": [(num * 5_000, vector(5) if num % 3 else [1.0] * 5) for num in range(240)],
-        "search_terms": [(term,) for term in ("protest", "protest", "sit_in", "bridge%closed", "k\\s", "dockers' m", ".*")],
+        "search_terms": zip(["protest", "protest", "sit_in", "bridge%closed", "k\\s", "dockers' m", ".*"]),
         "stop_words": [("the",), ("and",), ("of",)],
         "community_lists": [
             *[(name, "chosen") for name in (STUDIED_COMMUNITY, STUDIED_COMMUNITY, "other", "place_", "")],

@@ -17,7 +17,8 @@ from threadloom.sources.dataset import TABLE_SCHEMAS
 def arrow_table(rows, schema):
     """A table from tuples, or from dicts that may leave columns out."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark, rows, schema):
@@ -66,7 +67,7 @@ def final_plan(rows):
 def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns and rows in any order, up to floating-point error."""
     assert actual.column_names == expected.column_names
-    assert [_plain_type(field.type) for field in actual.schema] == [_plain_type(field.type) for field in expected.schema]
+    assert list(map(_plain_type, actual.schema.types)) == list(map(_plain_type, expected.schema.types))
     assert len(actual) == len(expected)
     for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
         assert got == wanted or _close(got, wanted), f"{got} differs from {wanted}"
@@ -75,7 +76,9 @@ def assert_same_rows(actual, expected):
 def _plain_type(data_type):
     if pa.types.is_list(data_type) or pa.types.is_large_list(data_type):
         return [_plain_type(data_type.value_type)]
-    return "timestamp" if pa.types.is_timestamp(data_type) else str(data_type).removeprefix("large_").removesuffix("_view")
+    if pa.types.is_timestamp(data_type):
+        return "timestamp"
+    return str(data_type).removeprefix("large_").removesuffix("_view")
 
 
 def _sorted_rows(table):

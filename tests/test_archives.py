@@ -29,7 +29,8 @@ def numbered_posts(data_dir, prefixes, keep, schema):
 
 
 def test_scan(spark, any_data_dir):
-    expected = [(name, at, line) for name, lines in lines_by_file(any_data_dir).items() for at, line in enumerate(lines)]
+    files = lines_by_file(any_data_dir)
+    expected = [(name, at, line) for name, lines in files.items() for at, line in enumerate(lines)]
     assert tuples(ingest.scan_zst_lines(spark, any_data_dir)) == expected
 
 
@@ -58,7 +59,7 @@ def test_unfiltered_comment_months(spark, any_data_dir):
 
 
 def test_a_large_archive_is_read_in_batches_and_spread_over_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("threadloom.sources.archives.TASK_BYTES", 2_000)
+    monkeypatch.setattr("threadloom.sources.archives.MAX_TASK_BYTES", 2_000)
     monkeypatch.setattr("threadloom.sources.archives._BATCH_BYTES", 1_000)
     lines = [f"línea {at}" if at % 9_000 else "x" * 300_000 for at in range(20_000)]
     (tmp_path / "large.zst").write_bytes(compress("\n".join(lines).encode(), window_log=31))
@@ -94,7 +95,8 @@ def test_months_load_in_list_order_and_each_archive_once(spark, tmp_path, monkey
 
     def load():
         counts = load_archives(str(tmp_path), table, SUBMISSIONS, months=["2021-01", "2020-12"])
-        return [post for _, post in tuples(table.read().select("num", "id"))], tuples(counts.select("file_name", "kept"))
+        ids = [post for _, post in tuples(table.read().select("num", "id"))]
+        return ids, tuples(counts.select("file_name", "kept"))
 
     table = Table(spark, tmp_path / "table")
     download("RS_2020-12_a", "b", "c")

@@ -49,7 +49,8 @@ def assert_minimum_spanning_tree(tree, nums, points, min_samples):
 
 
 def assert_hierarchy(hierarchy, expected, max_size):
-    assert_same_rows(hierarchy.numbered_clusters().toArrow(), arrow_table(brute_force.hierarchy_rows(expected), HIERARCHY))
+    rows = arrow_table(brute_force.hierarchy_rows(expected), HIERARCHY)
+    assert_same_rows(hierarchy.numbered_clusters().toArrow(), rows)
     assert dict(tuples(label_points(hierarchy, max_size))) == brute_force.topics(expected[0], max_size)
 
 

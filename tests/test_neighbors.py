@@ -86,7 +86,8 @@ def test_nearest_target(spark, request, bounds):
     for fixture in bounds:
         request.getfixturevalue(fixture)
     (nums, targets), (query_nums, queries) = awkward_vectors(600), awkward_vectors(200)
-    found = NearestTarget(vector_frame(spark, nums, targets, POINTS)).find(vector_frame(spark, query_nums, queries, POINTS))
+    nearest = NearestTarget(vector_frame(spark, nums, targets, POINTS))
+    found = nearest.find(vector_frame(spark, query_nums, queries, POINTS))
     distances = brute_force.distance_matrix(queries, targets)
     assert tuples(found) == list(zip(query_nums, nums[distances.argmin(axis=1)], distances.min(axis=1)))
 

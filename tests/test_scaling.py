@@ -21,7 +21,8 @@ def largest_partition(rows):
 def test_numbers_run_on_across_ranges_and_a_hot_group_is_split(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     rows = spark.range(3_000).withColumn("group", F.when(F.col("id") < 2_000, -1).otherwise(F.col("id") % 10))
-    assert tuples(number_rows(rows, [F.desc("id")], "n", start=5).select("n", "id")) == list(enumerate(range(2_999, -1, -1), 5))
+    overall = number_rows(rows, [F.desc("id")], "n", start=5)
+    assert tuples(overall.select("n", "id")) == list(enumerate(range(2_999, -1, -1), 5))
     within = number_within(rows, "group", ["id"], "n")
     assert tuples(within.select("id", "n")) == [(at, at + 1 if at < 2_000 else at // 10 - 199) for at in range(3_000)]
     assert largest_partition(within) < 1_000

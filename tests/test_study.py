@@ -6,7 +6,6 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
-import pytest
 
 from tests import brute_force
 from tests.awkward_tables import compress, submission_line
@@ -38,17 +37,16 @@ def assert_clustered_exactly(result):
 
 def test_a_study_finds_planted_topics_and_redoes_only_what_it_must(spark, tmp_path, dying_write):
     rng = random.Random(0)
-    lines = [
-        submission_line(title=" ".join([theme] * 3 + [f"{theme}{rng.randrange(40)}" for _ in range(4)]), subreddit=theme)
-        for theme in THEMES * 60
-    ]
+    words = [[theme] * 3 + [f"{theme}{rng.randrange(40)}" for _ in range(4)] for theme in THEMES * 60]
+    lines = [submission_line(title=" ".join(title), subreddit=title[0]) for title in words]
     (tmp_path / "RS_2020-05.zst").write_bytes(compress("\n".join(lines).encode()))
     (tmp_path / "study.toml").write_text(SETTINGS.format(folder=tmp_path))
     study = Study(spark, cli.parse_study((tmp_path / "study.toml").read_text()))
     space = study.space
 
     def versions():
-        tables = (space.posts, space.vectors, space.coordinates, space.info, *map(space.table, ("summary", "keyword_report")))
+        tables = [space.posts, space.vectors, space.coordinates, space.info]
+        tables += [space.table("summary"), space.table("keyword_report")]
         return [table.version() for table in tables]
 
     with dying_write("assignments"):
@@ -76,21 +74,25 @@ def test_discovery_from_stored_vectors(spark, data_dir):
     result = discovery.discover_topics(spark, data_dir).toArrow()
     with_vector = set(read_table(data_dir, "submission_vectors")["num"].to_pylist())
     posts = read_table(data_dir, "submissions").select(["num", "title"]).sort_by("num").to_pylist()
-    assert result.select(["num", "title"]).sort_by("num").to_pylist() == [post for post in posts if post["num"] in with_vector]
+    expected = [post for post in posts if post["num"] in with_vector]
+    assert result.select(["num", "title"]).sort_by("num").to_pylist() == expected
     assert_clustered_exactly(result)
 
 
 def test_discovery_within_chosen_communities(spark, data_dir):
     result = discovery.discover_community_topics(spark, data_dir).toArrow()
-    chosen = {row["subreddit"] for row in read_table(data_dir, "community_lists").to_pylist() if row["list_name"] == "chosen"}
+    lists = read_table(data_dir, "community_lists").to_pylist()
+    chosen = {row["subreddit"] for row in lists if row["list_name"] == "chosen"}
     inside = {post["num"] for post in read_table(data_dir, "submissions").to_pylist() if post["subreddit"] in chosen}
-    assert sorted(result["num"].to_pylist()) == sorted(inside & set(read_table(data_dir, "submission_vectors")["num"].to_pylist()))
+    with_vector = set(read_table(data_dir, "submission_vectors")["num"].to_pylist())
+    assert sorted(result["num"].to_pylist()) == sorted(inside & with_vector)
     assert_clustered_exactly(result)
 
 
 def test_archives_to_described_topics(spark, data_dir):
     result = discovery.archive_to_topics(spark, data_dir)
-    assert tuples(result.select("num", "id", "title")) == tuples(ingest.ingest_months(spark, data_dir).select("num", "id", "title"))
+    loaded = ingest.ingest_months(spark, data_dir)
+    assert tuples(result.select("num", "id", "title")) == tuples(loaded.select("num", "id", "title"))
     assert_clustered_exactly(result.toArrow())
 
     _, vectors = nums_and_matrix(encode_posts(result, HashingEncoder()).toArrow(), "embedding")

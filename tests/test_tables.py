@@ -48,9 +48,9 @@ def test_a_missing_table_is_empty_only_with_a_schema(spark, tmp_path, table):
 
 
 def test_loads_report_their_lines_and_continue_the_numbering(table, lines):
-    assert loading.load_lines(lines, table, SUBMISSIONS) == LoadReport(rows_added=3, table_rows=3)
+    assert loading.load_lines(lines, table, SUBMISSIONS) == LoadReport(5, bad_lines=1, rows_added=3, table_rows=3)
     assert tuples(loading.loaded_files(table)) == [("a", 2, 1, 0, 1), ("b", 1, 0, 1, 0), ("c", 2, 2, 0, 0)]
-    assert loading.load_lines(lines, table, SUBMISSIONS) == LoadReport(rows_added=3, table_rows=6)
+    assert loading.load_lines(lines, table, SUBMISSIONS) == LoadReport(5, bad_lines=1, rows_added=3, table_rows=6)
     assert tuples(table.read().select("num", "id")) == list(enumerate("xyxxyx"))
 
 
@@ -71,7 +71,8 @@ def test_a_merge_is_all_or_nothing_and_repeatable(spark, table, lines, dying_wri
     assert tuples(table.read().select("score")) == [(1,), (2,), (3,)]
     for report in (MergeReport(rows_updated=2, rows_added=1), MergeReport(rows_updated=3, rows_added=0)):
         assert loading.merge_lines(lines, table, SUBMISSIONS) == report
-        assert tuples(table.read().select("num", "id", "score")) == [(3, "x", 99), (4, "x", 99), (7, None, 3), (8, "y", 21)]
+        merged = tuples(table.read().select("num", "id", "score"))
+        assert merged == [(3, "x", 99), (4, "x", 99), (7, None, 3), (8, "y", 21)]
 
 
 def test_bad_lines_are_quarantined_unchanged(spark, tmp_path, lines):
@@ -88,7 +89,8 @@ def test_parquet_columns_match_by_name(spark, tmp_path, table):
 
 
 def test_a_json_array_is_appended_by_name(tmp_path, table):
-    (tmp_path / "posts.json").write_text(json.dumps([{"score": "5", "num": 1}, {"num": 2, "score": "hidden"}], indent=1))
+    posts = [{"score": "5", "num": 1}, {"num": 2, "score": "hidden"}]
+    (tmp_path / "posts.json").write_text(json.dumps(posts, indent=1))
     assert loading.append_json(str(tmp_path / "posts.json"), table, multi_line=True) == 2
     assert tuples(table.read().select("num", "score", "title")) == [(1, 5, None), (2, None, None)]
 

@@ -39,21 +39,16 @@ def is_json_null(value: Column) -> Column:
     return F.when(value.isNotNull(), F.is_variant_null(value))
 
 
-def as_text(value: Column) -> Column:
-    """The value if it is a JSON string, else null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-
-
-def as_number(value: Column, data_type: str = "double") -> Column:
-    """The value if it is a number, quoted or not, that fits ``data_type``, else null."""
-    return F.regexp_extract(value.cast("string"), _NUMBER, 0).try_cast(data_type)
-
-
 def as_type(value: Column, data_type: str) -> Column:
-    """The value as a string, double, int or bigint, or null if it is not one. ``12.0`` is a whole number."""
+    """The value as a string, double, int or bigint, or null if it is not one.
+
+    Numbers may be quoted, and ``12.0`` is a whole number.
+    """
+    text = value.cast("string")
     if data_type == "string":
-        return as_text(value)
+        return F.when(F.schema_of_variant(value) == "STRING", text)
+    number = F.regexp_extract(text, _NUMBER, 0)
     if data_type == "double":
-        return as_number(value)
-    exact = as_number(value, "decimal(38,18)")
+        return number.try_cast(data_type)
+    exact = number.try_cast("decimal(38,18)")
     return F.when(exact == F.floor(exact), exact.try_cast(data_type))

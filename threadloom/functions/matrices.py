@@ -59,7 +59,11 @@ def squared_distances(queries: np.ndarray, targets: np.ndarray) -> Iterator[tupl
 
 def nearest_rows(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """For each query, the row of its nearest target."""
-    return np.concatenate([squared.argmin(axis=1) for _, squared, _ in squared_distances(queries, targets)])
+    origin = targets[0]
+    targets = targets - origin
+    half_norms = np.einsum("ij,ij->i", targets, targets) / 2
+    chunks = row_chunks(len(queries), max(targets.shape))
+    return np.concatenate([(half_norms - (queries[rows] - origin) @ targets.T).argmin(axis=1) for rows in chunks])
 
 
 def pair_distances(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, right_rows: np.ndarray) -> np.ndarray:

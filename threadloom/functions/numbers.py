@@ -19,11 +19,6 @@ def double_array(values: Iterable[float]) -> Column:
     return F.from_json(F.lit(json.dumps([float(value) for value in values])), "array<double>")
 
 
-def array_sum(values: Column) -> Column:
-    """The sum of an array, added from left to right."""
-    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
-
-
 def euclidean(left: Column, right: Column) -> Column:
     """The Euclidean distance between two arrays, in double precision."""
     gaps = F.zip_with(left, right, lambda a, b: a.cast("double") - b.cast("double"))

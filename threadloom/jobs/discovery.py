@@ -85,7 +85,11 @@ def reduce_posts(
 
 
 def cluster_posts(
-    space: Workspace, posts: DataFrame, coordinates: DataFrame, settings: ClusterSettings = ClusterSettings(), tag: str = ""
+    space: Workspace,
+    posts: DataFrame,
+    coordinates: DataFrame,
+    settings: ClusterSettings = ClusterSettings(),
+    tag: str = "",
 ) -> DataFrame:
     """Cluster all stored coordinates, replace the assignment and info tables, and return the latter."""
     coordinates = coordinates.select("num", "coords")

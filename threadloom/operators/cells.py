@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.matrices import nearest_rows, squared_distances, to_lists, to_matrix
-from threadloom.operators.groups import meet, per_cell
+from threadloom.operators.groups import in_one_cell, meet, per_cell
 from threadloom.operators.sampling import drawn_with_chance
 from threadloom.operators.skew import lookup_join
 from threadloom.runtime import checkpoint
@@ -63,7 +63,7 @@ class CellIndex:
 
     def locate(self, queries: DataFrame, query_count: int) -> DataFrame:
         """Add to ``(num, vector)`` rows the ``cell`` in which each would lie."""
-        located = queries.withColumn("cell", F.lit(0).cast("bigint"))
+        located = in_one_cell(queries)
         for branches in (self.top, *self.lower):
             located = _descend(located, branches, self.cells, query_count).drop("radius")
         return located
@@ -73,7 +73,7 @@ class CellIndex:
 
         Each visit carries that ``reach`` and the lower ``bound`` on the distance to the cell.
         """
-        visits = queries.withColumns({"cell": F.lit(0).cast("bigint"), "bound": F.lit(0.0)})
+        visits = in_one_cell(queries).withColumn("bound", F.lit(0.0))
         step = partial(_reachable_branches, reach=reach)
         added = "children array<bigint>, bounds array<double>, reaches array<double>"
         for branches in (self.top, *self.lower):
@@ -94,8 +94,9 @@ class CellIndex:
             return per_cell_rows.groupBy(child.alias("child")).agg(summary.alias(name))
 
         top = self.top.append_column(name, summarize(len(self.lower)).toArrow().sort_by("child")[name])
-        below = reversed(range(len(self.lower)))
-        return replace(self, top=top, lower=tuple(level.join(summarize(n), "child") for level, n in zip(self.lower, below)))
+        depth = len(self.lower)
+        lower = (level.join(summarize(depth - at), "child") for at, level in enumerate(self.lower, start=1))
+        return replace(self, top=top, lower=tuple(lower))
 
 
 def build_index(points: DataFrame, cell_rows: int, min_rows: int = 1, seed: int = SEED) -> CellIndex | None:
@@ -108,13 +109,18 @@ def build_index(points: DataFrame, cell_rows: int, min_rows: int = 1, seed: int
     if not size:
         return None
     sample_per_child = 4 * max(min_rows, 32)
+    cell_rows = max(cell_rows, 4 * min_rows)
     max_children = min(MAX_CHILDREN, max(2, SAMPLE_VALUES // (max(width, 64) * sample_per_child)))
-    children = min(max_children, max(math.ceil(size / cell_rows), min(MIN_CELLS, size // sample_per_child)))
     split = partial(_split, min_rows=min_rows, seed=seed)
 
-    points = points.withColumn("cell", F.lit(0).cast("bigint"))
-    sample = points.where(drawn_with_chance(children * sample_per_child / size, seed))
-    top = split(sample.select("num", "vector", "cell", F.lit(children).alias("children")).toArrow())
+    def sample(planned: DataFrame) -> DataFrame:
+        """Enough of each cell's points to fit its ``children``, given its ``size``."""
+        chance = F.col("children") * sample_per_child / F.col("size")
+        return planned.where(drawn_with_chance(chance, seed)).select("num", "vector", "cell", "children")
+
+    children = min(max_children, max(math.ceil(size / cell_rows), min(MIN_CELLS, size // sample_per_child)))
+    points = in_one_cell(points)
+    top = split(sample(points.withColumns({"children": F.lit(children), "size": F.lit(size)})).toArrow())
     points = checkpoint(_descend(points, top, children, size))
     extents = _extents(points)
     measured = extents.toArrow().sort_by("child")
@@ -122,16 +128,13 @@ def build_index(points: DataFrame, cell_rows: int, min_rows: int = 1, seed: int
     cells, largest = len(top), measured["size"].to_numpy().max()
 
     lower = []
-    while largest > OVERSIZE * max(cell_rows, min_rows) and len(lower) + 1 < MAX_LEVELS:
+    while largest > OVERSIZE * cell_rows and len(lower) + 1 < MAX_LEVELS:
         wanted = F.least(F.greatest(F.round(F.col("size") / cell_rows), F.lit(1)), F.lit(max_children)).cast("int")
         plan = extents.select(F.col("child").alias("cell"), "size", wanted.alias("children"))
-        chance = F.col("children") * sample_per_child / F.col("size")
-        sample = lookup_join(points, plan, "cell", ["num"]).where(drawn_with_chance(chance, seed))
-        branches = checkpoint(per_cell(sample.select("num", "vector", "cell", "children"), split, _BRANCHES, cells))
+        branches = checkpoint(per_cell(sample(lookup_join(points, plan, "cell", ["num"])), split, _BRANCHES, cells))
         points = checkpoint(_descend(points.drop("radius"), branches, cells, size))
-        extents = checkpoint(_extents(points))
+        extents, cells, largest = measured_checkpoint(_extents(points), F.count("*"), F.max("size"))
         lower.append(branches.join(extents.drop("size"), "child"))
-        cells, largest = extents.agg(F.count("*"), F.max("size")).collect()[0]
     return CellIndex(points.drop("radius"), size, cells, top, tuple(lower))
 
 
@@ -177,7 +180,8 @@ def _split(sample: pa.Table, min_rows: int, seed: int) -> pa.Table:
         centres, nearest = means, nearest_mean
     # Dropping a centre only adds points to the others, so those that remain keep their minimum.
     sizes = np.bincount(nearest, minlength=len(centres))
-    centres = centres[sizes >= min(min_rows, sizes.max())]
+    # Children are numbered by falling size, which evens out the tasks that they are dealt to in turn.
+    centres = centres[np.argsort(-sizes, kind="stable")[: max(1, np.count_nonzero(sizes >= min_rows))]]
     cell = np.full(len(centres), sample["cell"][0].as_py())
     return pa.table({"cell": cell, "child": cell * MAX_CHILDREN + np.arange(len(centres)), "centre": to_lists(centres)})
 

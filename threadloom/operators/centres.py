@@ -16,9 +16,11 @@ CENTRES = "topic int, centre array<double>"
 
 def topic_centres(members: DataFrame) -> DataFrame:
     """``(topic, centre)``: the mean ``embedding`` of each topic but noise."""
-    values = slice_posts(members, drop_noise=True).select("topic", F.posexplode("embedding").alias("dimension", "value"))
+    members = slice_posts(members, drop_noise=True)
+    values = members.select("topic", F.posexplode("embedding").alias("dimension", "value"))
     means = values.groupBy("topic", "dimension").agg(F.avg("value").alias("mean"))
-    return means.groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("dimension", "mean")))["mean"].alias("centre"))
+    in_order = F.sort_array(F.collect_list(F.struct("dimension", "mean")))
+    return means.groupBy("topic").agg(in_order["mean"].alias("centre"))
 
 
 def topic_exemplars(posts: DataFrame, vectors: DataFrame, count: int = 10) -> DataFrame:
@@ -27,7 +29,8 @@ def topic_exemplars(posts: DataFrame, vectors: DataFrame, count: int = 10) -> Da
     measured = lookup_join(spread(members), topic_centres(members), "topic", ["num"]).select(
         "topic", "num", "title", euclidean(F.col("embedding"), F.col("centre")).alias("distance")
     )
-    return top_per_group(measured, ["topic"], ["distance", "num"], count).select("topic", "rank", "num", "title", "distance")
+    nearest = top_per_group(measured, ["topic"], ["distance", "num"], count)
+    return nearest.select("topic", "rank", "num", "title", "distance")
 
 
 class NearestTopic:

@@ -5,18 +5,17 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.text import tokens
 from threadloom.operators.centres import NearestTopic, topic_centres
-from threadloom.operators.similarity import best_matches
+from threadloom.operators.groups import task_count
 from threadloom.operators.skew import lookup_join
-from threadloom.operators.terms import count_terms, counted_sizes
-from threadloom.runtime import checkpoint, spread
+from threadloom.operators.terms import count_terms
+from threadloom.runtime import measured_checkpoint
 
-# A topic's prior is stored as its weight for this term, which no token equals and every title is taken to hold.
-_PRIOR_TERM = ""
+_TITLES_PER_GROUP = 2048
 
 
 class Classifier(Protocol):
@@ -44,24 +43,40 @@ class TitleClassifier:
 
     Each topic's term frequencies are mixed with those of all topics, which get the share ``smoothing``. A term that
     a topic lacks then counts the same for every such topic, so the model needs only the pairs that were seen.
+
+    A term is a feature of a topic if the topic holds at least ``min_share`` of its occurrences. Terms spread thinly
+    over all topics say little, and without them the work per title does not grow with the number of topics.
     """
 
     stop_words: DataFrame
     smoothing: float = 0.7
+    min_share: float = 0.01
 
     def train(self, examples: DataFrame) -> DataFrame:
+        """``(topic, term, weight, prior)``, with an extra row without a term for every topic."""
         counts = count_terms(examples, self.stop_words)
-        seen = counts.where(F.col("term").isNotNull())
-        per_topic, per_term = (seen.groupBy(key).agg(F.sum("tf").alias(f"{key}_total")) for key in ("topic", "term"))
-        overall = F.col("term_total") / seen.agg(F.sum("tf")).scalar()
-        gain = (1 - self.smoothing) * F.col("tf") / F.col("topic_total") / (self.smoothing * overall)
-        weights = lookup_join(seen.join(per_term, "term"), per_topic, "topic", ["term"])
-        priors = counted_sizes(counts).select("topic", F.lit(_PRIOR_TERM), F.log1p("size"))
-        return weights.select("topic", "term", F.log1p(gain).alias("weight")).union(priors)
+        tf, is_term = F.col("tf"), F.col("term").isNotNull()
+        per_term = counts.where(is_term).groupBy("term").agg(F.sum(tf).alias("term_total"))
+        per_topic = counts.groupBy("topic").agg(
+            F.sum(F.when(is_term, tf)).alias("topic_total"), F.ln(F.sum(F.when(~is_term, tf))).alias("prior")
+        )
+        features = counts.join(per_term, "term", "left").where(~is_term | (tf >= self.min_share * F.col("term_total")))
+        overall = F.col("term_total") / counts.where(is_term).agg(F.sum(tf)).scalar()
+        gain = (1 - self.smoothing) * tf / F.col("topic_total") / (self.smoothing * overall)
+        features = lookup_join(features, per_topic, "topic", ["term"])
+        return features.select("topic", "term", F.log1p(gain).alias("weight"), "prior")
 
     def predict(self, model: DataFrame, rows: DataFrame) -> DataFrame:
-        term = F.explode(F.array_append(tokens(F.col("title")), _PRIOR_TERM)).alias("term")
-        occurrences = spread(rows.select("num", "title")).select(F.col("num").alias("query"), term)
-        titles = checkpoint(occurrences.groupBy("query", "term").agg(F.count("*").alias("weight")))
-        best = best_matches(titles, model.withColumnRenamed("topic", "target"), 1)
-        return best.select(F.col("query").alias("num"), F.col("target").alias("topic"))
+        def standing(score: Column) -> Column:
+            return F.struct((-score).alias("cost"), "topic")
+
+        # Equal titles are scored once, under the first of their numbers, and each within one partition.
+        titles, count = measured_checkpoint(rows.groupBy("title").agg(F.min("num").alias("first")), F.count("*"))
+        dealt = titles.repartition(task_count(rows, 1 + count // _TITLES_PER_GROUP), "first")
+        terms = dealt.select("first", F.explode(tokens(F.col("title"))).alias("term"))
+        evidence = lookup_join(terms, model, "term", ["first"])
+        scores = evidence.groupBy("first", "topic", "prior").agg(F.sum("weight").alias("gain"))
+        best = scores.groupBy("first").agg(F.min(standing(F.col("prior") + F.col("gain"))).alias("best"))
+        likeliest_without_terms = model.where(F.col("term").isNull()).agg(F.min(standing(F.col("prior")))).scalar()
+        scored = lookup_join(rows.select("num", "title"), titles.join(best, "first"), "title", ["num"], "left")
+        return scored.select("num", F.least("best", likeliest_without_terms)["topic"].alias("topic"))

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.operators.skew import lookup_join, top_per_group
+from threadloom.operators.skew import Lookup, lookup_join, top_per_group
 from threadloom.runtime import checkpoint, spread
 
 
@@ -33,15 +33,14 @@ class Copies:
 
 def set_copies_aside(rows: DataFrame, column: str, keep: int) -> Copies:
     """Keep the ``keep`` smallest numbers of every pile of equal vectors in ``column``; the smallest is the twin."""
-    points = checkpoint(spread(rows.select("num", F.col(column).alias("vector"))))
     # 128 bits tell vectors apart without shuffling them.
-    marked = points.withColumn("pile", F.array(F.xxhash64("vector"), F.xxhash64(F.lit(1), "vector")))
-    firsts = top_per_group(marked.select("pile", "num"), ["pile"], ["num"], keep + 1)
-    piles = firsts.groupBy("pile").agg(F.min("num").alias("twin"), F.max("num").alias("cut"), F.count("*").alias("seen"))
-    piles = checkpoint(piles.where(F.col("seen") > keep))
-    if piles.isEmpty():
-        return Copies(points, None)
-    marked = lookup_join(marked, piles, "pile", ["num"], "left")
-    marked = checkpoint(marked.select("num", "vector", F.when(F.col("num") >= F.col("cut"), F.col("twin")).alias("twin")))
-    is_surplus = F.col("twin").isNotNull()
-    return Copies(marked.where(~is_surplus).drop("twin"), marked.where(is_surplus).drop("vector"))
+    pile = F.struct(F.xxhash64("vector").alias("high"), F.xxhash64(F.lit(1), "vector").alias("low"))
+    points = checkpoint(spread(rows.select("num", F.col(column).alias("vector"))).withColumn("pile", pile))
+    firsts = top_per_group(points.select("pile", "num"), ["pile"], ["num"], keep + 1)
+    spans = firsts.groupBy("pile").agg(F.min("num").alias("twin"), F.max("num").alias("cut"), F.count("*").alias("n"))
+    piles = Lookup.of(spans.where(F.col("n") > keep))
+    if piles.is_empty:
+        return Copies(points.drop("pile"), None)
+    marked = piles.join_to(points, "pile", ["num"], "left")
+    is_kept = F.col("cut").isNull() | (F.col("num") < F.col("cut"))
+    return Copies(marked.where(is_kept).select("num", "vector"), marked.where(~is_kept).select("num", "twin"))

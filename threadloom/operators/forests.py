@@ -5,7 +5,7 @@ All take a number of Spark steps that is logarithmic in the size of the graph. N
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.numbers import floor_div
-from threadloom.operators.skew import lookup_join
-from threadloom.runtime import checkpoint
+from threadloom.operators.groups import in_one_cell, per_cell
+from threadloom.operators.skew import Lookup
+from threadloom.runtime import checkpoint, measured_checkpoint
 
 # Chains are first shortened inside blocks of this many consecutive node numbers.
 BLOCK_NODES = 1 << 16
@@ -22,6 +23,7 @@ BLOCK_NODES = 1 << 16
 # A graph that has shrunk to this many links is finished by one task.
 TASK_LINKS = 1 << 19
 
+_PATHS = "node bigint, root bigint, steps bigint, done boolean"
 _CONTRACTIONS = "step int, node bigint, root bigint, num_a bigint, num_b bigint, weight double"
 
 
@@ -32,68 +34,71 @@ def follow_to_roots(pointers: DataFrame, block_nodes: int | None = None) -> Data
     """
     block = floor_div(F.col("node"), block_nodes or BLOCK_NODES).alias("block")
     blocks = pointers.select("node", "parent", block).groupBy("block")
-    paths = checkpoint(blocks.applyInArrow(_shorten_block, "node bigint, root bigint, steps bigint, done boolean"))
-    finished, open_paths, open_count = [], paths, None
+    open_paths = checkpoint(blocks.applyInArrow(_shorten_block, _PATHS))
+    finished, open_count = [], None
     while True:
-        known = reduce(DataFrame.unionByName, finished, open_paths).toDF("root", "onward", "more_steps", "ends")
-        wanted = known.join(open_paths.select("root").distinct(), "root", "left_semi")
-        jumped = lookup_join(open_paths, wanted, "root", ["node"], "left").select(
+        known = reduce(DataFrame.unionByName, finished, open_paths)
+        wanted = known.toDF("root", "onward", "more_steps", "ends").join(open_paths.select("root").distinct(), "root")
+        onward = Lookup.of(wanted)
+        if onward.is_empty:
+            return known.drop("done")
+        jumped = onward.join_to(open_paths, "root", ["node"], "left").select(
             "node",
             F.coalesce("onward", "root").alias("root"),
             (F.col("steps") + F.coalesce("more_steps", F.lit(0))).alias("steps"),
             F.coalesce("ends", F.lit(True)).alias("done"),
         )
-        paths = checkpoint(jumped)
+        paths, still_open = measured_checkpoint(jumped, F.count_if(~F.col("done")))
         finished.append(paths.where("done"))
-        open_paths = paths.where(~F.col("done"))
-        before, open_count = open_count, open_paths.count()
         # The shortest open chain that has a root ends in every pass, so without progress only circles remain.
-        if open_count in (0, before):
+        if still_open in (0, open_count):
             return reduce(DataFrame.unionByName, finished).drop("done")
+        open_paths, open_count = paths.where(~F.col("done")), still_open
 
 
 def spanning_forest(links: DataFrame) -> DataFrame:
     """The ``(num_a, num_b, weight)`` links that connect all that can be connected at the least total weight."""
-    return contract(links).where(F.col("node") != F.col("root")).select("num_a", "num_b", "weight")
+    return merge_history(links).where(F.col("node") != F.col("root")).select("num_a", "num_b", "weight")
 
 
 def components(links: DataFrame) -> DataFrame:
     """``(node, root)`` for all nodes but one of each connected component: its root."""
-    absorbed = contract(links).where(F.col("node") != F.col("root"))
+    absorbed = merge_history(links).where(F.col("node") != F.col("root"))
     return follow_to_roots(absorbed.select("node", F.col("root").alias("parent"))).drop("steps")
 
 
-def contract(links: DataFrame) -> DataFrame:
+def merge_history(links: DataFrame) -> DataFrame:
     """The history of Boruvka's algorithm on ``(num_a, num_b, weight)`` links.
 
     At each ``step`` every remaining ``node`` picks its lightest link, and the nodes so joined merge into one of
     them, their ``root``. That at least halves the nodes. The links picked by all but the roots form the forest.
     """
     link = F.struct("weight", "num_a", "num_b").alias("link")
-    graph = checkpoint(links.select(F.col("num_a").alias("left"), F.col("num_b").alias("right"), link))
+    graph = links.select(F.col("num_a").alias("left"), F.col("num_b").alias("right"), link)
     history = []
-    while graph.count() > TASK_LINKS:
+    while True:
+        graph, size = measured_checkpoint(graph, F.count("*"))
+        if size <= TASK_LINKS:
+            break
         merges = checkpoint(_merge_along_lightest(graph))
         history.append(merges.select(F.lit(len(history)).alias("step"), "node", "root", "link.*"))
+        roots = Lookup.of(merges.select("node", "root"))
         for end in ("left", "right"):
-            renamed = merges.select(F.col("node").alias(end), "root")
-            graph = lookup_join(graph, renamed, end, ["link"]).drop(end).withColumnRenamed("root", end)
+            graph = roots.renamed(end, "root").join_to(graph, end, ["link"]).drop(end).withColumnRenamed("root", end)
         pairs = graph.where(F.col("left") != F.col("right")).groupBy(
             F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
         )
-        graph = checkpoint(pairs.agg(F.min("link").alias("link")))
-    first_step = len(history)
-    remainder = graph.select("left", "right", "link.*").groupBy()
-    rest = checkpoint(remainder.applyInArrow(lambda table: _contract_remainder(table, first_step), _CONTRACTIONS))
-    return reduce(DataFrame.unionByName, history, rest)
+        graph = pairs.agg(F.min("link").alias("link"))
+    remainder = in_one_cell(graph.select("left", "right", "link.*"))
+    last_steps = per_cell(remainder, partial(_contract_remainder, step=len(history)), _CONTRACTIONS, cells=1)
+    return reduce(DataFrame.unionByName, history, checkpoint(last_steps))
 
 
 def _merge_along_lightest(graph: DataFrame) -> DataFrame:
     """``(node, link, root)`` for one step."""
-    ends = graph.select(F.col("left").alias("node"), "link", F.col("right").alias("parent")).union(
-        graph.select("right", "link", "left")
-    )
-    picks = checkpoint(ends.groupBy("node").agg(F.min(F.struct("link", "parent")).alias("pick")).select("node", "pick.*"))
+    ends = graph.select("left", "link", "right").union(graph.select("right", "link", "left"))
+    lightest = ends.toDF("node", "link", "parent").groupBy("node").agg(F.min(F.struct("link", "parent")).alias("pick"))
+    picks = checkpoint(lightest.select("node", "pick.*"))
     # Two nodes that pick each other would form a circle; the smaller becomes the root.
     pointers = picks.groupBy(F.least("node", "parent"), F.greatest("node", "parent")).agg(
         F.max("node").alias("node"), F.min("parent").alias("parent")
@@ -130,7 +135,8 @@ def _contract_remainder(graph: pa.Table, step: int) -> pa.Table:
         while not np.array_equal(roots[roots], roots):
             roots = roots[roots]
         links = graph.take(rows[first // 2])
-        merges = {"step": np.full(len(live), step + len(history), np.int32), "node": nodes[live], "root": nodes[roots[live]]}
+        steps = np.full(len(live), step + len(history), np.int32)
+        merges = {"step": steps, "node": nodes[live], "root": nodes[roots[live]]}
         history.append(pa.table(merges | {name: links[name] for name in ("num_a", "num_b", "weight")}))
         ends = roots[ends]
         apart = ends[:, 0] != ends[:, 1]

@@ -20,6 +20,11 @@ _GROUPS_PER_TASK = 256
 _CONSECUTIVE_CELL_BITS = 10
 
 
+def in_one_cell(rows: DataFrame) -> DataFrame:
+    """Put all rows into cell 0."""
+    return rows.withColumn("cell", F.lit(0).cast("bigint"))
+
+
 def per_cell(
     rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str | StructType, cells: int
 ) -> DataFrame:

@@ -28,7 +28,7 @@ from threadloom.operators.cells import CellIndex, build_index
 from threadloom.operators.copies import set_copies_aside
 from threadloom.operators.groups import meet, per_cell, task_count
 from threadloom.operators.sampling import drawn_with_chance
-from threadloom.operators.skew import fits_broadcast, top_per_group
+from threadloom.operators.skew import Lookup, top_per_group
 from threadloom.runtime import checkpoint, spread
 from threadloom.settings import SEED
 from threadloom.sources.tables import empty_frame
@@ -71,11 +71,11 @@ def neighbor_edges(lists: DataFrame) -> DataFrame:
 def without_self(lists: DataFrame, count: int) -> DataFrame:
     """Shorten lists of ``count + 1`` to ``count`` by removing the row itself or, where it is absent, the last."""
     own = F.coalesce(F.nullifzero(F.array_position("neighbors", F.col("num"))), F.lit(count + 1)).cast("int")
-    at = F.col("_own")
-    return lists.withColumn("_own", own).select(
-        "num",
-        *(F.concat(F.slice(name, 1, at - 1), F.slice(name, at + 1, count)).alias(name) for name in ("neighbors", "distances")),
-    )
+
+    def without_own(name: str) -> Column:
+        return F.concat(F.slice(name, 1, F.col("own") - 1), F.slice(name, F.col("own") + 1, count)).alias(name)
+
+    return lists.withColumn("own", own).select("num", without_own("neighbors"), without_own("distances"))
 
 
 def search(
@@ -113,15 +113,15 @@ class NearestTarget:
     """
 
     def __init__(self, targets: DataFrame) -> None:
-        targets = checkpoint(targets)
+        stored = Lookup.of(targets)
         self._shared = self._index = None
-        if not fits_broadcast(targets):
-            self._index = build_index(set_copies_aside(targets, "vector", 1).kept, EXACT_CELL_ROWS)
-        elif len(table := targets.toArrow()):
-            self._shared = targets.sparkSession.sparkContext.broadcast(table)
+        if not stored.is_small:
+            self._index = build_index(set_copies_aside(stored.rows, "vector", 1).kept, EXACT_CELL_ROWS)
+        elif not stored.is_empty:
+            self._shared = targets.sparkSession.sparkContext.broadcast(stored.rows.toArrow())
 
     def find(self, queries: DataFrame) -> DataFrame:
-        """``(num, target, distance)`` for ``(num, vector)`` queries. Ties go to the smaller target; none gives nulls."""
+        """``(num, target, distance)`` for ``(num, vector)`` queries: the smaller target on ties, null without any."""
         shared = self._shared
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,6 +220,5 @@ def _shortest_lists(nums: np.ndarray, neighbors: np.ndarray, distances: np.ndarr
     order = np.lexsort((neighbors, distances, nums))
     order = order[positions_in_runs(nums[order]) < count]
     queries, lengths = np.unique(nums[order], return_counts=True)
-    return pa.table(
-        {"num": queries, "neighbors": to_lists(neighbors[order], lengths), "distances": to_lists(distances[order], lengths)}
-    )
+    lists = {"neighbors": to_lists(neighbors[order], lengths), "distances": to_lists(distances[order], lengths)}
+    return pa.table({"num": queries} | lists)

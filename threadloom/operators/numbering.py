@@ -35,7 +35,9 @@ def number_within(rows: DataFrame, group: str, order: Sequence[Column | str], na
     )
 
 
-def rank_rows(rows: DataFrame, order: Sequence[Column | str], group: str | None = None, name: str = "rank") -> DataFrame:
+def rank_rows(
+    rows: DataFrame, order: Sequence[Column | str], group: str | None = None, name: str = "rank"
+) -> DataFrame:
     """Add an ``int`` rank from 1, over all rows or within each group."""
     ranked = number_within(rows, group, order, name) if group else number_rows(rows, order, name)
     return ranked.withColumn(name, F.col(name).cast("int"))
@@ -47,4 +49,5 @@ def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     Range bounds come from a sample, so the result is checkpointed: every later reader must see the same ranges.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    return checkpoint(ordered.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}))
+    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    return checkpoint(ordered.withColumns(places))

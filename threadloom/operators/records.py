@@ -10,26 +10,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from threadloom import schemas
-from threadloom.functions.json_values import as_number, as_text, as_type, is_json_null, parse_object
+from threadloom.functions.json_values import as_type, is_json_null, parse_object
 from threadloom.runtime import spread
 from threadloom.settings import MIN_COMMENTS, MIN_SCORE, MIN_TEXT_LENGTH
 
 KEPT, FILTERED, BAD = "kept", "filtered", "bad"
 
-# A rule judges the JSON value of one key: true passes the line, false filters it and null makes it bad.
-Rule = Callable[[Column], Column]
+# A rule judges one key by its JSON value and by what would be stored of it.
+# True passes the line, false filters it and null makes it bad.
+Rule = Callable[[Column, Column], Column]
 
 
-def _long_text(value: Column) -> Column:
-    return F.length(as_text(value)) > MIN_TEXT_LENGTH
+def _long_text(value: Column, stored: Column) -> Column:
+    return F.length(stored) > MIN_TEXT_LENGTH
 
 
-def _present(value: Column) -> Column:
+def _present(value: Column, stored: Column) -> Column:
     return F.when(value.isNotNull(), True)
 
 
+def _null(value: Column, stored: Column) -> Column:
+    return is_json_null(value)
+
+
 def _above(threshold: int) -> Rule:
-    return lambda value: as_number(value) > threshold
+    return lambda value, stored: stored > threshold
 
 
 @dataclass(frozen=True)
@@ -51,11 +56,11 @@ SUBMISSIONS = RecordKind(
     text_key="title",
     quality_rules={
         "title": _long_text,
-        "media": is_json_null,
+        "media": _null,
         "score": _above(MIN_SCORE),
         "num_comments": _above(MIN_COMMENTS),
     },
-    basic_rules={"media": is_json_null},
+    basic_rules={"media": _null},
 )
 COMMENTS = RecordKind(
     name="comments",
@@ -81,17 +86,16 @@ def parse_lines(lines: DataFrame, kind: RecordKind, quality_filter: bool = True)
         for field in StructType.fromDDL(kind.schema)
         if field.name != "num"
     }
-    record = F.col("_record")
-    failure = F.coalesce(
-        _failure("json", _present(record)), *(_failure(key, rule(record[key])) for key, rule in rules.items())
-    )
-    post = F.struct(
-        *(as_type(record[key], field.dataType.simpleString()).alias(field.name) for key, field in fields.items())
-    )
+    record, post = F.col("_record"), F.col("_post")
+    typed = (as_type(record[key], field.dataType.simpleString()).alias(field.name) for key, field in fields.items())
+    stored = {key: post[field.name] for key, field in fields.items()}
+    verdicts = {"json": _present(record, post)}
+    verdicts |= {key: rule(record[key], stored.get(key, F.lit(None))) for key, rule in rules.items()}
     return (
         spread(lines)
         .select("*", parse_object(F.col("line"), {**fields, **rules}).alias("_record"))
-        .withColumn("_failure", failure)
+        .withColumn("_post", F.struct(*typed))
+        .withColumn("_failure", F.coalesce(*(_failure(reason, passed) for reason, passed in verdicts.items())))
         .select(
             *lines.columns,
             F.coalesce("_failure.status", F.lit(KEPT)).alias("status"),

@@ -51,7 +51,19 @@ def stride_sample(rows: DataFrame, start: int = 0, stop: int = 2_000_000, step:
         raise ValueError("start must not be negative and step must be positive")
     position = F.col("position")
     on_stride = (position >= start) & (position < stop) & ((position - start) % step == 0)
-    return number_rows(rows, ["num"], "position", start=0).where(on_stride)
+    return number_rows(_leading_stretch(rows, stop), ["num"], "position", start=0).where(on_stride)
+
+
+def _leading_stretch(rows: DataFrame, length: int) -> DataFrame:
+    """A range of numbers that holds the first ``length`` rows, so that the rows after it need not be sorted."""
+    total, low, high = rows.agg(F.count("*"), F.min("num"), F.max("num")).collect()[0]
+    span = 2 * length
+    while total > length and low + span < high:
+        stretch = rows.where(F.col("num") <= low + span)
+        if stretch.count() >= length:
+            return stretch
+        span *= 8
+    return rows
 
 
 def _lot(seed: int) -> Column:

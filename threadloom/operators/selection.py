@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.numbers import floor_div
 from threadloom.functions.times import within
+from threadloom.operators.skew import lookup_join
 from threadloom.settings import DELETED_AUTHOR, MIN_COMMENTS, MIN_SCORE, NOISE, EventWindow
 
 
@@ -43,14 +44,14 @@ def engaged(submissions: DataFrame, min_score: int = MIN_SCORE, min_comments: in
 def in_communities(posts: DataFrame, names: DataFrame | Sequence[str]) -> DataFrame:
     """The posts whose community is spelled exactly like one in a list, or in a table with a ``subreddit`` column."""
     if isinstance(names, DataFrame):
-        return posts.join(names, "subreddit", "left_semi").select(*posts.columns)
+        return lookup_join(posts, names, "subreddit", ["num"], "left_semi").select(*posts.columns)
     return posts.where(F.col("subreddit").isin(list(names)))
 
 
 def outside_communities(posts: DataFrame, names: DataFrame) -> DataFrame:
     """The posts whose lower-cased community is not in the ``subreddit`` column of ``names``, or is null."""
-    listed = names.select(F.col("subreddit").alias("_listed"))
-    return posts.join(listed, F.lower("subreddit") == F.col("_listed"), "left_anti")
+    lowered, listed = posts.withColumn("_name", F.lower("subreddit")), names.select(F.col("subreddit").alias("_name"))
+    return lookup_join(lowered, listed, "_name", ["num"], "left_anti").drop("_name")
 
 
 def rows_of(rows: DataFrame, posts: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadloom.operators.selection import slice_posts
-from threadloom.operators.skew import lookup_join, top_per_group
+from threadloom.operators.skew import Lookup, lookup_join, top_per_group
 from threadloom.runtime import checkpoint
 
 # Holders of a term that one lookup returns.
@@ -43,14 +43,14 @@ def best_matches(queries: DataFrame, targets: DataFrame, count: int) -> DataFram
     The inputs are stored ``(query, term, weight)`` rows and ``(target, term, weight)`` rows, with positive weights.
     Similarity is the sum of the weight products over shared terms.
     """
-    holders = checkpoint(targets.select("target", "term", F.col("weight").alias("strength")))
-    strongest = checkpoint(top_per_group(holders, ["term"], [F.desc("strength"), "target"], count + 1))
+    holders = Lookup.of(targets.select("target", "term", F.col("weight").alias("strength")))
+    strongest = checkpoint(top_per_group(holders.rows, ["term"], [F.desc("strength"), "target"], count + 1))
     seeds = lookup_join(queries, strongest.where(F.col("rank") <= count), "term", ["query"])
     provisional = checkpoint(_keep_best(_score(seeds, queries, holders), count))
 
     bars = provisional.where(F.col("rank") == count).select("query", (F.col("similarity") - _TOLERANCE).alias("bar"))
     ceilings = strongest.where(F.col("rank") > count).select("term", F.col("strength").alias("ceiling"))
-    challengers = _score(_challengers(queries.join(bars, "query"), holders, ceilings), queries, holders)
+    challengers = _score(_challengers(queries.join(bars, "query"), holders.rows, ceilings), queries, holders)
     return _keep_best(challengers.unionByName(provisional.drop("rank")).distinct(), count)
 
 
@@ -73,11 +73,11 @@ def _challengers(queries: DataFrame, holders: DataFrame, ceilings: DataFrame) ->
     return lookup_join(probes, paged, ["term", "page"], ["query"]).where(F.col("strength") >= F.col("needed"))
 
 
-def _score(candidates: DataFrame, queries: DataFrame, holders: DataFrame) -> DataFrame:
+def _score(candidates: DataFrame, queries: DataFrame, holders: Lookup) -> DataFrame:
     wanted = candidates.select("query", "target").distinct().join(queries, "query")
     units = (F.col("weight") * F.col("strength") / _UNIT + 0.5).cast("bigint")
     return (
-        lookup_join(wanted, holders, ["target", "term"], ["query"])
+        holders.join_to(wanted, ["target", "term"], ["query"])
         .groupBy("query", "target")
         .agg(F.count("*").cast("int").alias("shared_terms"), (F.sum(units) * _UNIT).alias("similarity"))
     )

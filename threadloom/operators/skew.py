@@ -3,32 +3,75 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from threadloom.runtime import checkpoint
+from threadloom.runtime import checkpoint, measured_checkpoint
 
 BROADCAST_BYTES = 32 << 20
-JOIN_SHARD_ROWS = 1 << 21
+JOIN_SHARD_ROWS = 1 << 19
 
 
-def top_per_group(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int, rank: str = "rank"
-) -> DataFrame:
-    """The first ``count`` rows of each group, ranked from 1.
+def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """The first ``count`` rows of each group, with a ``rank`` from 1.
 
-    Spark applies this limit in every input partition before the shuffle, so a large group is never gathered.
+    Spark applies a limit of up to 1,000 in every partition before the shuffle, so a large group is never gathered.
     """
-    ranked = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return ranked.where(F.col(rank) <= count)
+    ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return ranked.where(F.col("rank") <= count)
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """A stored table of measured size with a bounded number of rows per key, for other rows to be joined to."""
+
+    rows: DataFrame
+    size_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> Lookup:
+        stored, size = measured_checkpoint(rows, F.sum(_value_bytes(F.struct("*"), rows.schema)))
+        return cls(stored, size or 0)
+
+    @property
+    def is_empty(self) -> bool:
+        return self.size_bytes == 0
 
+    @property
+    def is_small(self) -> bool:
+        """Whether every executor can hold it."""
+        return self.size_bytes <= BROADCAST_BYTES
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure stored rows and say whether every executor can hold them."""
-    size = _value_bytes(F.struct(*rows.columns), rows.schema)
-    return (rows.agg(F.sum(size)).collect()[0][0] or 0) <= BROADCAST_BYTES
+    def renamed(self, *columns: str) -> Lookup:
+        return Lookup(self.rows.toDF(*columns), self.size_bytes)
+
+    def join_side(self) -> DataFrame:
+        """The rows, to be broadcast if they are small and shuffled if not, whatever the planner estimates."""
+        return self.rows.hint("broadcast" if self.is_small else "merge")
+
+    def join_to(
+        self, rows: DataFrame, on: str | Sequence[str], spread_by: Sequence[str], how: str = "inner"
+    ) -> DataFrame:
+        """Join ``rows`` to this table, however unevenly they use its keys.
+
+        If the join needs a shuffle, hot keys, null included, are salted by ``spread_by``: columns that tell apart
+        the rows of one key.
+        """
+        keys = [on] if isinstance(on, str) else list(on)
+        if self.is_small:
+            return rows.join(self.join_side(), keys, how)
+        rows, lookup = shard_hot_keys(checkpoint(rows), self.rows, keys, spread_by, JOIN_SHARD_ROWS)
+        return rows.join(lookup.hint("merge"), [*keys, "shard"], how).drop("shard")
+
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], spread_by: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:meth:`Lookup.join_to` for a table that is joined only once."""
+    return Lookup.of(lookup).join_to(rows, on, spread_by, how)
 
 
 def shard_hot_keys(
@@ -41,8 +84,7 @@ def shard_hot_keys(
     """
     key = F.struct(*keys)
     counts = rows.groupBy(key.alias("_hot")).agg(F.ceil(F.count("*") / shard_rows).alias("_shards"))
-    hot = checkpoint(counts.where(F.col("_shards") > 1))
-    hot = F.broadcast(hot) if fits_broadcast(hot) else hot.hint("merge")
+    hot = Lookup.of(counts.where(F.col("_shards") > 1)).join_side()
     shards = F.coalesce("_shards", F.lit(1))
 
     def with_shard(side: DataFrame, shard: Column) -> DataFrame:
@@ -54,22 +96,6 @@ def shard_hot_keys(
     )
 
 
-def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: str | Sequence[str], spread_by: Sequence[str], how: str = "inner"
-) -> DataFrame:
-    """Join ``rows`` to a table with a bounded number of rows per key, however unevenly ``rows`` use the keys.
-
-    The lookup is measured. A small one is broadcast; a large one is joined by a shuffle in which the hot keys,
-    null included, are salted by ``spread_by``: columns that tell apart the rows of one key.
-    """
-    keys = [on] if isinstance(on, str) else list(on)
-    lookup = checkpoint(lookup)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    rows, lookup = shard_hot_keys(checkpoint(rows), lookup, keys, spread_by, JOIN_SHARD_ROWS)
-    return rows.join(lookup.hint("merge"), [*keys, "shard"], how).drop("shard")
-
-
 def _value_bytes(value: Column, data_type: DataType) -> Column:
     """The size of a number, string, array of numbers or struct of those."""
     if isinstance(data_type, StructType):

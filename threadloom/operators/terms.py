@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from threadloom.functions.numbers import floor_div
 from threadloom.functions.text import tokens
 from threadloom.operators.numbering import number_rows
-from threadloom.operators.skew import lookup_join, top_per_group
+from threadloom.operators.skew import Lookup, lookup_join, top_per_group
 from threadloom.runtime import checkpoint, spread
 from threadloom.settings import TOP_TERMS
 
@@ -28,7 +28,7 @@ def english_stop_words(spark: SparkSession) -> DataFrame:
 
 def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The rows whose ``term`` is not a ``word`` of the stop list."""
-    return rows.join(stop_words, F.col("term") == F.col("word"), "left_anti")
+    return rows.join(Lookup.of(stop_words).join_side(), F.col("term") == F.col("word"), "left_anti")
 
 
 def term_occurrences(posts: DataFrame) -> DataFrame:

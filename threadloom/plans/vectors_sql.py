@@ -14,7 +14,8 @@ def _hashed_vectors(posts: str, keys: str) -> str:
         FROM {posts}
     ),
     sums AS (
-        SELECT {keys}, [coalesce(list_sum([s.sign FOR s IN slots IF s."at" = i]), 0)::DOUBLE FOR i IN range(384)] AS sums
+        SELECT {keys},
+               [coalesce(list_sum([s.sign FOR s IN slots IF s."at" = i]), 0)::DOUBLE FOR i IN range(384)] AS sums
         FROM slots
     )
     SELECT {keys}, [(x / length)::FLOAT FOR x IN sums] AS embedding

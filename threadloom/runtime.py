@@ -53,17 +53,27 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage.
+    """Compute ``rows`` once into the shared folder and cut their lineage."""
+    return measured_checkpoint(rows)[0]
+
+
+def measured_checkpoint(rows: DataFrame, *aggregates: Column) -> tuple:
+    """A :func:`checkpoint` of ``rows``, followed by numeric aggregates over them that cost no second pass.
 
     Spark's checkpoints inherit the planner's size estimate, which every join multiplies, until in a loop the
     arithmetic on it stalls planning. Once it has run away, the rows go through Parquet, which resets it.
     """
     spark = rows.sparkSession
     path = work_folder(spark, "step")
-    if not _RUNAWAY_ESTIMATE.search(rows._jdf.queryExecution().optimizedPlan().stats().toString()):
-        return rows.checkpoint()
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    watched = rows.observe("measures", *aggregates) if aggregates else rows
+    execution = watched._jdf.queryExecution()
+    if _RUNAWAY_ESTIMATE.search(execution.optimizedPlan().stats().toString()):
+        rows.write.parquet(path)
+        stored = spark.read.schema(rows.schema).parquet(path)
+        return stored, *(stored.agg(*aggregates).collect()[0] if aggregates else ())
+    stored = watched.checkpoint()
+    # Taken from the finished plan and not from a listener, whose events a busy cluster may drop.
+    return stored, *(execution.observedMetrics().apply("measures").get(at) for at in range(len(aggregates)))
 
 
 def parallelism(spark: SparkSession) -> int:
@@ -79,10 +89,10 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def in_parallel(spark: SparkSession, function: Callable, items: Iterable) -> list:
-    """Call a function that runs Spark jobs on several items at once, so that small jobs share the cluster."""
+def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:
+    """Call independent functions that run Spark jobs at the same time, and return their results in order."""
     with ThreadPoolExecutor(max_workers=4) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(function), item) for item in items]
+        calls = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
         return [call.result() for call in calls]
 
 

@@ -24,8 +24,9 @@ from threadloom.sources.files import Folder, arrow_location
 
 MAX_WINDOW_BYTES = 2**31
 
-# Compressed bytes that one task should parse. Lines of a larger archive are dealt out to many tasks.
-TASK_BYTES = 32 << 20
+# Bounds on the compressed bytes that one task should parse.
+MIN_TASK_BYTES = 1 << 20
+MAX_TASK_BYTES = 32 << 20
 
 _BATCH_BYTES = 8 << 20
 _FEED_BYTES = 8 << 10
@@ -67,11 +68,13 @@ def read_lines(spark: SparkSession, archives: Sequence[Archive]) -> DataFrame:
     A frame can only be decompressed from its start. So that a huge archive does not leave the much slower parsing
     to the same task, its lines are shuffled at once; the lines of small archives stay where they were read.
     """
-    small = [archive for archive in archives if archive.size <= TASK_BYTES]
-    large = [archive for archive in archives if archive.size > TASK_BYTES]
+    fair_share = sum(archive.size for archive in archives) / parallelism(spark)
+    task_bytes = min(max(fair_share, MIN_TASK_BYTES), MAX_TASK_BYTES)
+    small = [archive for archive in archives if archive.size <= task_bytes]
+    large = [archive for archive in archives if archive.size > task_bytes]
 
     def tasks_for(group: Sequence[Archive]) -> int:
-        return max(parallelism(spark), math.ceil(sum(archive.size for archive in group) / TASK_BYTES))
+        return max(parallelism(spark), math.ceil(sum(archive.size for archive in group) / task_bytes))
 
     lines = _raw_lines(spark, small, min(len(small), tasks_for(small)))
     if large:
@@ -105,8 +108,10 @@ def write_lines(lines: DataFrame, folder: str, level: int = 3) -> list[str]:
 
 
 def restore_files(archives: DataFrame, folder: str) -> None:
-    """Write archives that are kept as ``(file_name, zst_bytes)`` rows into a folder, from the executors."""
+    """Write archives that are kept as ``(file_name, zst_bytes)`` rows into a new folder, from the executors."""
     target = Folder(archives.sparkSession, folder)
+    if target.names():
+        raise FileExistsError(f"{folder} is not empty")
     target.create()
     uri = target.uri
 
@@ -133,10 +138,10 @@ def _open_unfinished(folder_uri: str, name: str) -> pa.NativeFile:
 
 def _raw_lines(spark: SparkSession, archives: Sequence[Archive], tasks: int) -> DataFrame:
     """Undecoded lines. Archives are dealt to the tasks in turn, largest first, to even out their load."""
-    by_size = enumerate(sorted(archives, key=lambda archive: -archive.size))
+    by_size = [(at, *archive) for at, archive in enumerate(sorted(archives, key=lambda archive: -archive.size))]
     # Built from a list, the table has no size estimate, so the planner never takes its lines for a small table.
-    listing = spark.createDataFrame([(at, name, uri) for at, (name, uri, _) in by_size], "at int, file_name string, uri string")
-    dealt = listing.repartitionById(max(tasks, 1), "at")
+    listing = spark.createDataFrame(by_size, "turn int, file_name string, uri string, size bigint")
+    dealt = listing.repartitionById(max(tasks, 1), "turn")
     return dealt.mapInArrow(_read_archives, "file_name string, line_no bigint, line binary")
 
 

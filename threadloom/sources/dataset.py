@@ -43,7 +43,7 @@ class Dataset:
 
     def or_empty(self, name: str) -> DataFrame:
         """The table, or no rows if it has not been loaded yet."""
-        exists = f"{name}.parquet" in Folder(self.spark, self.folder).names()
+        exists = Folder(self.spark, self.folder).has(f"{name}.parquet")
         return self[name] if exists else empty_frame(self.spark, TABLE_SCHEMAS[name])
 
     def labelled_submissions(self) -> DataFrame:

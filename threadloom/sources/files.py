@@ -15,7 +15,8 @@ class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._new_path = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._new_path(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -31,12 +32,18 @@ class Folder:
         """The sorted names of the entries; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # Joined in the JVM, as a call per entry would take minutes for the folders of a long-running stream.
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        joined = self._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+        return sorted(path.rsplit("/", 1)[1] for path in joined.split("\0") if path)
 
     def touch(self, name: str) -> None:
         """Create an empty file, which must not exist yet."""
         self._files.create(self._new_path(self._path, name), False).close()
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._new_path(self._path, name))
+
     def rename(self, name: str, new_name: str) -> None:
         """Move an entry; both names are relative to this folder."""
         if not self._files.rename(self._new_path(self._path, name), self._new_path(self._path, new_name)):

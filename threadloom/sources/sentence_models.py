@@ -80,5 +80,6 @@ class _OnnxSession:
         ids = np.zeros(mask.shape, np.int64)
         ids[mask] = np.concatenate(windows)
         offered = {"input_ids": ids, "attention_mask": mask.astype(np.int64), "token_type_ids": np.zeros_like(ids)}
-        vectors = self._network.run(None, {wanted.name: offered[wanted.name] for wanted in self._network.get_inputs()})[0]
+        inputs = {wanted.name: offered[wanted.name] for wanted in self._network.get_inputs()}
+        vectors = self._network.run(None, inputs)[0]
         return np.einsum("wtd,wt->wd", vectors, mask.astype(vectors.dtype))

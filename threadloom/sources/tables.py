@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from threadloom.runtime import work_folder
+from threadloom.runtime import in_parallel, work_folder
 from threadloom.sources.files import Folder
 
 
@@ -90,10 +91,11 @@ class Table:
     def read(self) -> DataFrame:
         return self._read(self.folders(), self.schema)
 
-    def read_attachment(self, name: str, schema: str) -> DataFrame:
-        """The attachments of that name, over all writes that have one."""
-        writes = [f"{self.path}/{write.name}" for write in self._current()]
-        return self._read([f"{write}/{name}" for write in writes if name in Folder(self.spark, write).names()], schema)
+    def read_attachment(self, name: str, schema: str, last_write_only: bool = False) -> DataFrame:
+        """The attachments of that name, over all the table's writes that have one."""
+        folder = Folder(self.spark, self.path)
+        wanted = [f"{write.name}/{name}" for write in self._current()[-1 if last_write_only else 0 :]]
+        return self._read([f"{self.path}/{attachment}" for attachment in wanted if folder.has(attachment)], schema)
 
     def create(self, tag: str = "") -> None:
         """Start the table afresh, with its schema and no rows."""
@@ -126,8 +128,9 @@ class Table:
         write = _Write(f"{len(earlier):010d}", mode, uuid.uuid4().hex[:12], tag)
         folder = f"{self.path}/{write.name}"
         rows = conform(rows, self.schema) if self.schema else rows
-        for name, content in {**attachments, "rows": rows}.items():
-            content.write.parquet(f"{folder}/{name}", compression="snappy")
+        parts = {f"{folder}/{name}": content for name, content in {**attachments, "rows": rows}.items()}
+        saves = [partial(content.write.parquet, path, compression="snappy") for path, content in parts.items()]
+        in_parallel(self.spark, saves)
         if self._writes() != earlier:
             raise RuntimeError(f"another job wrote to {self.path} at the same time; this write was not recorded")
         self._finished.touch(write.name)

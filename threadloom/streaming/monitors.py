@@ -75,9 +75,9 @@ class KeywordRanking:
             self._matches.upsert(changed)
             self._ranking.replace(rank_by_matches(self._matches.read()), tag)
 
-        matches = matching(posts, self._keywords).groupBy("topic")
+        matches, time = matching(posts, self._keywords).groupBy("topic"), F.col("created_utc")
         totals = matches.agg(
-            F.count("*").alias("matches"), F.min("created_utc").alias("first_utc"), F.max("created_utc").alias("last_utc")
+            F.count("*").alias("matches"), F.min(time).alias("first_utc"), F.max(time).alias("last_utc")
         )
         return each_batch(totals, progress, self._ranking, write, "update")
 

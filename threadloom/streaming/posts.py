@@ -25,7 +25,11 @@ def load_arriving(
     lines: DataFrame, progress: str, table: Table, kind: RecordKind, quality_filter: bool = True
 ) -> DataStreamWriter:
     """Append the posts among arriving lines to a table, numbered without gaps in order of arrival."""
-    return each_batch(lines, progress, table, lambda batch, tag: load_lines(batch, table, kind, quality_filter, tag=tag))
+
+    def write(batch: DataFrame, tag: str) -> None:
+        load_lines(batch, table, kind, quality_filter, tag=tag)
+
+    return each_batch(lines, progress, table, write)
 
 
 def encode_arriving(

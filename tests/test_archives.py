@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.awkward_tables import compress, submission_line
-from tests.support import arrow_table, assert_same_rows, frame, read_table, tuples
+from tests.support import arrow_table, assert_same_rows, final_plan, frame, read_table, tuples
 from threadloom import schemas
 from threadloom.jobs.loading import load_archives
 from threadloom.operators.records import SUBMISSIONS
@@ -59,7 +59,7 @@ def test_unfiltered_comment_months(spark, any_data_dir):
 
 
 def test_a_large_archive_is_read_in_batches_and_spread_over_tasks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("threadloom.sources.archives.MAX_TASK_BYTES", 2_000)
+    monkeypatch.setattr("threadloom.sources.archives.LARGE_ARCHIVE_BYTES", (0, 2_000))
     monkeypatch.setattr("threadloom.sources.archives._BATCH_BYTES", 1_000)
     lines = [f"línea {at}" if at % 9_000 else "x" * 300_000 for at in range(20_000)]
     (tmp_path / "large.zst").write_bytes(compress("\n".join(lines).encode(), window_log=31))
@@ -69,6 +69,13 @@ def test_a_large_archive_is_read_in_batches_and_spread_over_tasks(spark, tmp_pat
     assert max(size for _, size in tuples(found.groupBy(F.spark_partition_id()).count())) < len(lines) / 2
 
 
+def test_lines_are_never_broadcast_for_the_size_of_their_listing(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    (tmp_path / "a.zst").write_bytes(compress(b"one\n"))
+    lines = read_lines(spark, list_archives(spark, str(tmp_path)))
+    assert "Broadcast" not in final_plan(lines.join(lines, "line"))
+
+
 def test_a_cut_off_archive_fails(spark, tmp_path):
     (tmp_path / "cut.zst").write_bytes(compress(b"some line\n" * 100)[:-2])
     with pytest.raises(PythonException, match="cut off"):

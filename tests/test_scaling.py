@@ -102,7 +102,7 @@ def test_samples_are_uniform_and_follow_the_seed(spark, data_dir):
     assert len(set(tuples(random_sample(rows, 100, seed=1))) & set(tuples(random_sample(rows, 100, seed=2)))) < 25
 
 
-@pytest.mark.parametrize("start, stop, step", [(0, 100, 2), (3, 8, 1), (1, 9, 3)])
+@pytest.mark.parametrize("start, stop, step", [(0, 100, 2), (3, 8, 1), (1, 9, 3), (0, 4, 2), (0, 0, 1)])
 def test_strides_count_rows_not_numbers(spark, start, stop, step):
     nums = [at**3 for at in range(-2, 9)]
     sample = stride_sample(frame(spark, zip(reversed(nums)), "num bigint"), start, stop, step)

@@ -1,3 +1,5 @@
+from functools import partial
+
 import pytest
 
 from tests.awkward_tables import submission_line
@@ -10,7 +12,7 @@ from threadloom.sources.tables import Table
 from threadloom.streaming.monitors import DailyActivity, KeywordRanking, TopicTerms
 from threadloom.streaming.posts import load_arriving
 from threadloom.streaming.sinks import KeyedTable
-from threadloom.streaming.sources import arriving_files, catch_up
+from threadloom.streaming.sources import arriving_files, catch_up, replay
 
 POSTS = "topic int, created_utc bigint, author string, subreddit string, title string"
 
@@ -37,10 +39,7 @@ def test_streamed_submissions_are_each_stored_once(spark, any_data_dir):
 @pytest.mark.parametrize("recorded", [False, True])
 def test_loading_survives_a_stop_around_its_write(spark, tmp_path, deliver, dying_write, recorded):
     table = Table(spark, tmp_path / "table", schemas.SUBMISSIONS)
-
-    def job(lines, progress):
-        return load_arriving(lines, progress, table, SUBMISSIONS)
-
+    job = partial(load_arriving, table=table, kind=SUBMISSIONS)
     deliver(job, [("z", 0, submission_line(id="first"))], schemas.LINES)
     with dying_write(recorded=recorded):
         deliver(job, [("a", 0, submission_line(id="second")), ("z", 1, "")], schemas.LINES)
@@ -49,6 +48,14 @@ def test_loading_survives_a_stop_around_its_write(spark, tmp_path, deliver, dyin
     assert tuples(loaded_files(table)) == [("a", 1, 1, 0, 0), ("z", 2, 1, 0, 1)]
 
 
+def test_a_new_stream_is_not_mistaken_for_a_repeat_of_an_earlier_one(spark, tmp_path):
+    table = Table(spark, tmp_path, schemas.SUBMISSIONS)
+    for post in ("first", "second"):
+        lines = frame(spark, [("a", 0, submission_line(id=post))], schemas.LINES)
+        replay(lines, partial(load_arriving, table=table, kind=SUBMISSIONS))
+    assert tuples(table.read().select("num", "id")) == [(0, "first"), (1, "second")]
+
+
 @pytest.mark.parametrize("recorded", [False, True])
 def test_daily_counts_survive_a_stop_and_take_late_posts(spark, tmp_path, deliver, dying_write, recorded):
     activity = DailyActivity(spark, str(tmp_path / "days"))

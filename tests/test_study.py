@@ -6,6 +6,7 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 from tests import brute_force
 from tests.awkward_tables import compress, submission_line
@@ -68,6 +69,8 @@ def test_a_study_finds_planted_topics_and_redoes_only_what_it_must(spark, tmp_pa
     Study(spark, replace(study.settings, top_terms=2)).run(["cluster", "summarize"])
     assert [new == old for new, old in zip(versions(), finished)] == [True, True, True, True, False, True]
     assert space.table("summary").read().count() == 6
+    with pytest.raises(ValueError, match="quality_filter"):
+        Study(spark, replace(study.settings, quality_filter=False)).run()
 
 
 def test_discovery_from_stored_vectors(spark, data_dir):

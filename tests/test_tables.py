@@ -75,6 +75,13 @@ def test_a_merge_is_all_or_nothing_and_repeatable(spark, table, lines, dying_wri
         assert merged == [(3, "x", 99), (4, "x", 99), (7, None, 3), (8, "y", 21)]
 
 
+def test_a_merge_keeps_the_record_of_loaded_files_and_moves_the_next_number(spark, table, lines):
+    loading.resume_load(lines, table, SUBMISSIONS, max_files=1)
+    loading.merge_lines(frame(spark, [("z", 0, submission_line(id="z"))], schemas.LINES), table, SUBMISSIONS)
+    loading.resume_load(lines, table, SUBMISSIONS)
+    assert tuples(table.read().select("num", "id")) == list(enumerate("xzyx"))
+
+
 def test_bad_lines_are_quarantined_unchanged(spark, tmp_path, lines):
     quarantine = Table(spark, tmp_path)
     assert loading.quarantine_bad_lines(lines, quarantine, SUBMISSIONS).count() == 5

@@ -7,6 +7,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from threadloom import schemas
 from threadloom.jobs.vector_stores import replace_vectors
@@ -66,9 +67,14 @@ class Workspace:
 
 
 def fingerprint(*inputs: object) -> str:
-    """A tag for a result of these settings and DataFrames. A DataFrame is known by its files."""
-    described = [sorted(value.inputFiles()) if isinstance(value, DataFrame) else value for value in inputs]
-    return hashlib.sha256(repr(described).encode()).hexdigest()[:20]
+    """A tag for a result of these inputs: tables by their version, DataFrames by their rows, settings by ``repr``."""
+
+    def describe(value: object) -> object:
+        if isinstance(value, DataFrame):
+            return tuple(value.agg(F.count("*"), F.bit_xor(F.xxhash64("*"))).collect()[0])
+        return value.version() if isinstance(value, Table) else value
+
+    return hashlib.sha256(repr([describe(value) for value in inputs]).encode()).hexdigest()[:20]
 
 
 def embed_posts(space: Workspace, posts: DataFrame, encoder: Encoder) -> DataFrame:
@@ -114,24 +120,26 @@ def discover_topics(
     A stage whose stored result came from the same input and settings is not run again, so a run that was stopped
     during clustering goes on from the stored coordinates.
     """
-    ensure_layout(space, posts, vectors, layout)
-    return ensure_clusters(space, posts, clustering)
+    source = fingerprint(posts, vectors)
+    ensure_layout(space, posts, vectors, layout, source)
+    return ensure_clusters(space, posts, clustering, source)
 
 
-def ensure_layout(space: Workspace, posts: DataFrame, vectors: DataFrame, settings: LayoutSettings) -> None:
-    """:func:`reduce_posts`, unless the stored coordinates are already those."""
-    selection = posts.selectExpr("count(*)", "bit_xor(xxhash64(num))").collect()[0]
-    tag = fingerprint(*selection, vectors, settings)
-    if space.coordinates.has(tag) and vectors.inputFiles():
+def ensure_layout(
+    space: Workspace, posts: DataFrame, vectors: DataFrame, settings: LayoutSettings, source: str
+) -> None:
+    """:func:`reduce_posts`, unless it was done with these settings for the inputs whose fingerprint is ``source``."""
+    tag = fingerprint(source, settings)
+    if space.coordinates.has(tag):
         log.info("keeping the coordinates in %s", space.coordinates.path)
     else:
         reduce_posts(space, posts, vectors, settings, tag)
 
 
-def ensure_clusters(space: Workspace, posts: DataFrame, settings: ClusterSettings) -> DataFrame:
-    """:func:`cluster_posts` on the stored coordinates, unless the info table already came from them."""
-    tag = fingerprint(space.coordinates.version(), posts, settings)
-    if space.info.has(tag) and posts.inputFiles():
+def ensure_clusters(space: Workspace, posts: DataFrame, settings: ClusterSettings, source: str) -> DataFrame:
+    """:func:`cluster_posts` on the stored coordinates, unless it was done for them, these settings and ``source``."""
+    tag = fingerprint(source, space.coordinates, settings)
+    if space.info.has(tag):
         log.info("keeping the topics in %s", space.info.path)
         return space.info.read()
     return cluster_posts(space, posts, space.coordinates.read(), settings, tag)

@@ -24,7 +24,7 @@ from threadloom.functions.matrices import nearest_rows, squared_distances, to_li
 from threadloom.operators.groups import in_one_cell, meet, per_cell
 from threadloom.operators.sampling import drawn_with_chance
 from threadloom.operators.skew import lookup_join
-from threadloom.runtime import checkpoint
+from threadloom.runtime import checkpoint, measured_checkpoint
 from threadloom.settings import SEED
 
 # The children of cell c are numbered from c * MAX_CHILDREN, which fits six levels into a bigint.
@@ -78,12 +78,8 @@ class CellIndex:
         added = "children array<bigint>, bounds array<double>, reaches array<double>"
         for branches in (self.top, *self.lower):
             chosen = _apply_step(visits.drop("reach"), branches, step, added, self.cells, query_count)
-            visits = chosen.select("*", F.explode(F.arrays_zip("children", "bounds", "reaches")).alias("visit")).select(
-                *queries.columns,
-                F.col("visit.children").alias("cell"),
-                F.greatest("bound", "visit.bounds").alias("bound"),
-                F.col("visit.reaches").alias("reach"),
-            )
+            repeated = chosen.selectExpr("*", "inline(arrays_zip(children, bounds, reaches)) AS (child, gap, reach)")
+            visits = repeated.selectExpr(*queries.columns, "child AS cell", "greatest(bound, gap) AS bound", "reach")
         return visits
 
     def with_summary(self, per_cell_rows: DataFrame, name: str, summary: Column) -> CellIndex:
@@ -129,7 +125,7 @@ def build_index(points: DataFrame, cell_rows: int, min_rows: int = 1, seed: int
 
     lower = []
     while largest > OVERSIZE * cell_rows and len(lower) + 1 < MAX_LEVELS:
-        wanted = F.least(F.greatest(F.round(F.col("size") / cell_rows), F.lit(1)), F.lit(max_children)).cast("int")
+        wanted = F.least(F.ceil(F.col("size") / cell_rows), F.lit(max_children)).cast("int")
         plan = extents.select(F.col("child").alias("cell"), "size", wanted.alias("children"))
         branches = checkpoint(per_cell(sample(lookup_join(points, plan, "cell", ["num"])), split, _BRANCHES, cells))
         points = checkpoint(_descend(points.drop("radius"), branches, cells, size))

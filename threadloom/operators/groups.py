@@ -16,8 +16,8 @@ from threadloom.runtime import checkpoint, parallelism
 # Visitors that meet the residents of a cell in one call.
 VISITOR_ROWS = 1 << 15
 
-_GROUPS_PER_TASK = 256
-_CONSECUTIVE_CELL_BITS = 10
+_GROUPS_PER_TASK = 16
+_MAX_TASKS = 100_000
 
 
 def in_one_cell(rows: DataFrame) -> DataFrame:
@@ -25,20 +25,17 @@ def in_one_cell(rows: DataFrame) -> DataFrame:
     return rows.withColumn("cell", F.lit(0).cast("bigint"))
 
 
-def per_cell(
-    rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str | StructType, cells: int
-) -> DataFrame:
+def per_cell(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str, cells: int) -> DataFrame:
     """Call ``function`` on the rows of each cell. ``cells`` is about how many there are."""
-    grouped = _by_cell(rows.withColumn("shard", F.lit(0)), cells)
     columns = rows.columns
-    return grouped.applyInArrow(lambda group: function(group.select(columns)), schema)
+    return _by_cell(rows, cells).applyInArrow(lambda group: function(group.select(columns)), schema)
 
 
 def meet(
     visitors: DataFrame,
     residents: DataFrame,
     function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str | StructType,
+    schema: str,
     cells: int,
     most_visitors: int = 0,
 ) -> DataFrame:
@@ -49,34 +46,34 @@ def meet(
     """
     visitor_columns, resident_columns = visitors.columns, residents.columns
     if most_visitors > VISITOR_ROWS:
-        sides = shard_hot_keys(checkpoint(visitors), residents, ["cell"], ["num"], VISITOR_ROWS)
-    else:
-        sides = (side.withColumn("shard", F.lit(0)) for side in (visitors, residents))
-    left, right = (_by_cell(side, cells + most_visitors // VISITOR_ROWS) for side in sides)
-    nothing = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema).empty_table()
+        visitors, residents = shard_hot_keys(checkpoint(visitors), residents, ["cell"], ["num"], VISITOR_ROWS)
+    left, right = (_by_cell(side, cells + most_visitors // VISITOR_ROWS) for side in (visitors, residents))
+    fields = StructType.fromDDL(schema)
+    nothing = to_arrow_schema(fields).empty_table()
 
     def call(guests: pa.Table, hosts: pa.Table) -> pa.Table:
         if not len(guests) or not len(hosts):
             return nothing
         return function(guests.select(visitor_columns), hosts.select(resident_columns))
 
-    return left.cogroup(right).applyInArrow(call, schema)
+    return left.cogroup(right).applyInArrow(call, fields)
 
 
 def task_count(rows: DataFrame, groups: int) -> int:
     """How many tasks should share that many costly groups."""
-    return max(1, min(groups, max(parallelism(rows.sparkSession), groups // _GROUPS_PER_TASK)))
+    return max(1, min(groups, _MAX_TASKS, max(parallelism(rows.sparkSession), groups // _GROUPS_PER_TASK)))
 
 
 def _by_cell(rows: DataFrame, groups: int) -> GroupedData:
-    """Deal groups to tasks in turn.
+    """Deal groups to tasks in turn, so that each run of 1,024 consecutive cells is spread evenly.
 
     These groups are small in bytes but costly to process, so partitions sized by bytes would leave cores idle.
+    All columns are aliased, as the two sides of a cogroup may stem from one table.
     """
-    tasks = task_count(rows, groups)
-    first_task = F.hash(F.shiftright("cell", _CONSECUTIVE_CELL_BITS), "shard")
-    dealt = rows.select(
-        *(F.col(name).alias(name) for name in rows.columns),
-        F.pmod(first_task + F.col("cell"), F.lit(tasks)).cast("int").alias("task"),
+    tasks, shard = task_count(rows, groups), "shard" if "shard" in rows.columns else "0"
+    dealt = rows.selectExpr(
+        *(f"`{name}` AS `{name}`" for name in rows.columns if name != "shard"),
+        f"{shard} AS shard",
+        f"CAST(pmod(hash(cell div 1024, {shard}) + cell, {tasks}) AS int) AS task",
     )
     return dealt.repartitionById(tasks, "task").groupBy("task", "cell", "shard")

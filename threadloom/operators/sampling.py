@@ -57,7 +57,7 @@ def stride_sample(rows: DataFrame, start: int = 0, stop: int = 2_000_000, step:
 def _leading_stretch(rows: DataFrame, length: int) -> DataFrame:
     """A range of numbers that holds the first ``length`` rows, so that the rows after it need not be sorted."""
     total, low, high = rows.agg(F.count("*"), F.min("num"), F.max("num")).collect()[0]
-    span = 2 * length
+    span = max(2 * length, 1)
     while total > length and low + span < high:
         stretch = rows.where(F.col("num") <= low + span)
         if stretch.count() >= length:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from threadloom.runtime import checkpoint, measured_checkpoint
 
@@ -33,7 +33,7 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> Lookup:
-        stored, size = measured_checkpoint(rows, F.sum(_value_bytes(F.struct("*"), rows.schema)))
+        stored, size = measured_checkpoint(rows, F.expr(f"sum({_size_in_bytes(rows.schema)})"))
         return cls(stored, size or 0)
 
     @property
@@ -96,12 +96,15 @@ def shard_hot_keys(
     )
 
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
-    """The size of a number, string, array of numbers or struct of those."""
-    if isinstance(data_type, StructType):
-        return sum((_value_bytes(value[field.name], field.dataType) for field in data_type), F.lit(16))
-    if isinstance(data_type, StringType):
-        return F.coalesce(F.octet_length(value), F.lit(0)) + 16
-    if isinstance(data_type, ArrayType):
-        return F.coalesce(F.array_size(value), F.lit(0)) * 8 + 24
-    return F.lit(8)
+def _size_in_bytes(fields: StructType, prefix: str = "") -> str:
+    """SQL for the size of a row of numbers, strings, arrays of numbers and structs of those."""
+    sizes = [f"{16 + 8 * len(fields)}L"]
+    for field in fields:
+        value = f"{prefix}`{field.name}`"
+        if isinstance(field.dataType, StructType):
+            sizes.append(_size_in_bytes(field.dataType, f"{value}."))
+        elif isinstance(field.dataType, StringType):
+            sizes.append(f"coalesce(8 + octet_length({value}), 0)")
+        elif isinstance(field.dataType, ArrayType):
+            sizes.append(f"coalesce(16 + 8 * array_size({value}), 0)")
+    return " + ".join(sizes)

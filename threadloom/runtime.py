@@ -21,6 +21,8 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_ROW_GROUP_BYTES = 128 << 20
+
 # A size estimate of 1E+1000 bytes or more.
 _RUNAWAY_ESTIMATE = re.compile(r"E\+\d{4}")
 
@@ -32,7 +34,7 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors share, named by ``spark.checkpoint.dir``.
+    """The folder that all executors share, named by ``spark.checkpoint.dir``, made ready for checkpoints.
 
     Only a local session may go without the setting; it then gets a temporary folder.
     """
@@ -64,10 +66,11 @@ def measured_checkpoint(rows: DataFrame, *aggregates: Column) -> tuple:
     arithmetic on it stalls planning. Once it has run away, the rows go through Parquet, which resets it.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, "step")
+    shared_folder(spark)
     watched = rows.observe("measures", *aggregates) if aggregates else rows
     execution = watched._jdf.queryExecution()
     if _RUNAWAY_ESTIMATE.search(execution.optimizedPlan().stats().toString()):
+        path = work_folder(spark, "step")
         rows.write.parquet(path)
         stored = spark.read.schema(rows.schema).parquet(path)
         return stored, *(stored.agg(*aggregates).collect()[0] if aggregates else ())
@@ -82,11 +85,16 @@ def parallelism(spark: SparkSession) -> int:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Give every core a share of ``rows`` before costly per-row work, if they come from too few files for that."""
+    """Give every core a share of ``rows`` before costly per-row work, if their files are too few and too small.
+
+    Larger inputs are split well enough by the scan and are never shuffled for this.
+    """
     cores = parallelism(rows.sparkSession)
-    if not rows.isStreaming and 0 < len(rows.inputFiles()) < cores // 2:
-        return rows.repartition(cores)
-    return rows
+    if rows.isStreaming or not 0 < len(rows._jdf.inputFiles()) < cores // 2:
+        return rows
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    input_bytes = sum(scans.apply(at).stats().sizeInBytes() for at in range(scans.size()))
+    return rows.repartition(cores) if input_bytes < cores // 2 * _ROW_GROUP_BYTES else rows
 
 
 def in_parallel(spark: SparkSession, jobs: Iterable[Callable[[], object]]) -> list:

@@ -24,13 +24,14 @@ from threadloom.sources.files import Folder, arrow_location
 
 MAX_WINDOW_BYTES = 2**31
 
-# Bounds on the compressed bytes that one task should parse.
-MIN_TASK_BYTES = 1 << 20
-MAX_TASK_BYTES = 32 << 20
+# Compressed bytes that a task should parse, and bounds on the size from which an archive counts as large.
+TASK_BYTES = 32 << 20
+LARGE_ARCHIVE_BYTES = (1 << 20, 1 << 30)
 
 _BATCH_BYTES = 8 << 20
 _FEED_BYTES = 8 << 10
 _LINES_PER_RUN = 1024
+_RAW_LINES = "file_name string, line_no bigint, line binary"
 _UNFINISHED = "_unfinished"
 
 
@@ -65,16 +66,16 @@ def read_lines(spark: SparkSession, archives: Sequence[Archive]) -> DataFrame:
     Lines end at LF only, an unterminated last line counts, and a line that is not valid UTF-8 is null. An archive
     that ends inside a frame fails the job rather than loading in part.
 
-    A frame can only be decompressed from its start. So that a huge archive does not leave the much slower parsing
-    to the same task, its lines are shuffled at once; the lines of small archives stay where they were read.
+    A frame can only be decompressed from its start, by one task. If an archive is more than one core's share of the
+    work, its lines are shuffled at once so that all cores do the much slower parsing. Other lines stay in place.
     """
     fair_share = sum(archive.size for archive in archives) / parallelism(spark)
-    task_bytes = min(max(fair_share, MIN_TASK_BYTES), MAX_TASK_BYTES)
-    small = [archive for archive in archives if archive.size <= task_bytes]
-    large = [archive for archive in archives if archive.size > task_bytes]
+    limit = np.clip(fair_share, *LARGE_ARCHIVE_BYTES)
+    small = [archive for archive in archives if archive.size <= limit]
+    large = [archive for archive in archives if archive.size > limit]
 
     def tasks_for(group: Sequence[Archive]) -> int:
-        return max(parallelism(spark), math.ceil(sum(archive.size for archive in group) / task_bytes))
+        return max(parallelism(spark), math.ceil(sum(archive.size for archive in group) / TASK_BYTES))
 
     lines = _raw_lines(spark, small, min(len(small), tasks_for(small)))
     if large:
@@ -138,11 +139,11 @@ def _open_unfinished(folder_uri: str, name: str) -> pa.NativeFile:
 
 def _raw_lines(spark: SparkSession, archives: Sequence[Archive], tasks: int) -> DataFrame:
     """Undecoded lines. Archives are dealt to the tasks in turn, largest first, to even out their load."""
-    by_size = [(at, *archive) for at, archive in enumerate(sorted(archives, key=lambda archive: -archive.size))]
-    # Built from a list, the table has no size estimate, so the planner never takes its lines for a small table.
-    listing = spark.createDataFrame(by_size, "turn int, file_name string, uri string, size bigint")
-    dealt = listing.repartitionById(max(tasks, 1), "turn")
-    return dealt.mapInArrow(_read_archives, "file_name string, line_no bigint, line binary")
+    by_size = archive_table(spark, sorted(archives, key=lambda archive: -archive.size))
+    lines = by_size.repartitionById(max(tasks, 1), "position").mapInArrow(_read_archives, _RAW_LINES)
+    # The planner would take the lines to be as small as their listing, and broadcast them. An empty part of unknown
+    # size makes it wait for the true one.
+    return lines.union(spark.createDataFrame(spark.sparkContext.emptyRDD(), _RAW_LINES))
 
 
 def _read_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

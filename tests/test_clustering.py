@@ -79,6 +79,7 @@ def test_tree_is_exact_through_several_levels_of_cells(spark, deep_index, shape)
 @pytest.mark.parametrize("distinct_weights", [4, 25, 10**6])
 def test_bands_are_stitched_into_the_same_hierarchy(spark, monkeypatch, distinct_weights):
     monkeypatch.setattr("threadloom.operators.hierarchy.BAND_LINKS", 70)
+    monkeypatch.setattr("threadloom.operators.clustering.CLUSTERS_PER_BATCH", 4)
     rng = np.random.default_rng(distinct_weights)
     nums = rng.permutation(400).tolist()
     weights = (1 + rng.integers(distinct_weights, size=400)) ** 0.5

@@ -15,9 +15,7 @@ from threadloom.operators.records import KINDS
 from threadloom.plans import discovery, ingest, selection, streams, topics, vectors, vocabulary
 from threadloom.runtime import build_session
 from threadloom.settings import ClusterSettings, EventWindow, LayoutSettings
-from threadloom.sources.sentence_models import OnnxModel, TransformersModel
-
-_MODELS = {"onnx": OnnxModel, "transformers": TransformersModel}
+from threadloom.sources.sentence_models import OnnxModel
 
 
 def named_queries() -> dict[str, Callable]:
@@ -76,5 +74,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _encoder(section: dict) -> Encoder:
     options = dict(section)
-    kind = options.pop("type")
-    return HashingEncoder(**options) if kind == "hashing" else ModelEncoder(_MODELS[kind](**options))
+    match options.pop("type", None):
+        case "hashing":
+            return HashingEncoder(**options)
+        case "onnx":
+            return ModelEncoder(OnnxModel(**options))
+        case other:
+            raise ValueError(f"the encoder's type must be hashing or onnx, not {other!r}")

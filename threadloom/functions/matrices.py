@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # Entries of the largest temporary matrix that a task builds.
-CHUNK_VALUES = 1 << 19
+CHUNK_VALUES = 1 << 18
 
 
 def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -17,9 +17,9 @@ def flat_values(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return whole.flatten().to_numpy(zero_copy_only=False)
 
 
-def to_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type = np.float64) -> np.ndarray:
-    """A column of equally long lists as a new matrix with one row per list."""
-    return flat_values(lists).astype(dtype).reshape(len(lists), -1 if len(lists) else 0)
+def to_matrix(lists: pa.Array | pa.ChunkedArray, dtype: type | None = np.float64) -> np.ndarray:
+    """A column of equally long lists as a read-only matrix, one row per list. Without ``dtype`` it keeps its own."""
+    return np.asarray(flat_values(lists), dtype).reshape(len(lists), -1 if len(lists) else 0)
 
 
 def to_lists(values: np.ndarray, lengths: np.ndarray | None = None) -> pa.ListArray:
@@ -46,15 +46,15 @@ def squared_distances(queries: np.ndarray, targets: np.ndarray) -> Iterator[tupl
 
     Yields the chunk's rows, its distances, and a column that bounds the floating-point error in each row.
     """
-    origin = targets[0]
-    queries, targets = queries - origin, targets - origin
-    query_norms = np.einsum("ij,ij->i", queries, queries)[:, None]
-    target_norms = np.einsum("ij,ij->i", targets, targets)[:, None]
-    error = 8 * (queries.shape[1] + 4) * np.finfo(np.float64).eps * (query_norms + target_norms.max())
-    left = np.hstack([-2 * queries, query_norms, np.ones_like(query_norms)])
-    right = np.hstack([targets, np.ones_like(target_norms), target_norms]).T
-    for rows in row_chunks(len(queries), len(targets)):
-        yield rows, left[rows] @ right, error[rows]
+    origin, width = targets[0], targets.shape[1]
+    targets = targets - origin
+    target_norms = np.einsum("ij,ij->i", targets, targets)
+    right = np.vstack([-2 * targets.T, np.ones(len(targets)), target_norms])
+    for rows in row_chunks(len(queries), max(targets.shape)):
+        left = np.ones((rows.stop - rows.start, width + 2))
+        centred = np.subtract(queries[rows], origin, out=left[:, :width])
+        left[:, width] = norms = np.einsum("ij,ij->i", centred, centred)
+        yield rows, left @ right, 8 * (width + 4) * np.finfo(np.float64).eps * (norms[:, None] + target_norms.max())
 
 
 def nearest_rows(queries: np.ndarray, targets: np.ndarray) -> np.ndarray:
@@ -70,7 +70,7 @@ def pair_distances(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, r
     """Distances between the listed pairs of rows, from plain differences and so the same in both directions."""
     squared = np.empty(len(left_rows))
     for pairs in row_chunks(len(left_rows), 8 * left.shape[1]):
-        gaps = left[left_rows[pairs]]
-        gaps -= right[right_rows[pairs]]
+        gaps = right.take(right_rows[pairs], axis=0)
+        gaps -= left.take(left_rows[pairs], axis=0)
         squared[pairs] = np.einsum("ij,ij->i", gaps, gaps)
     return np.sqrt(squared)

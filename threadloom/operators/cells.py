@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.functions.matrices import nearest_rows, squared_distances, to_lists, to_matrix
-from threadloom.operators.groups import in_one_cell, meet, per_cell
+from threadloom.operators.groups import in_one_cell, meet, per_cell, ready_to_meet
 from threadloom.operators.sampling import drawn_with_chance
 from threadloom.operators.skew import lookup_join
 from threadloom.runtime import checkpoint, measured_checkpoint
@@ -65,7 +65,7 @@ class CellIndex:
         """Add to ``(num, vector)`` rows the ``cell`` in which each would lie."""
         located = in_one_cell(queries)
         for branches in (self.top, *self.lower):
-            located = _descend(located, branches, self.cells, query_count).drop("radius")
+            located = ready_to_meet(_descend(located, branches, self.cells, query_count).drop("radius"), query_count)
         return located
 
     def route(self, queries: DataFrame, query_count: int, reach: Reach) -> DataFrame:
@@ -78,6 +78,7 @@ class CellIndex:
         added = "children array<bigint>, bounds array<double>, reaches array<double>"
         for branches in (self.top, *self.lower):
             chosen = _apply_step(visits.drop("reach"), branches, step, added, self.cells, query_count)
+            chosen = ready_to_meet(chosen, query_count)
             repeated = chosen.selectExpr("*", "inline(arrays_zip(children, bounds, reaches)) AS (child, gap, reach)")
             visits = repeated.selectExpr(*queries.columns, "child AS cell", "greatest(bound, gap) AS bound", "reach")
         return visits

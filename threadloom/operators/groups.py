@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 import pyarrow as pa
@@ -42,11 +43,12 @@ def meet(
     """Call ``function(visitors, residents)`` for each cell that has both.
 
     A cell's residents are bounded, but up to ``most_visitors`` rows may visit it. If that is too many for one
-    call, the visitors of crowded cells are split by ``num`` and each share meets a copy of the residents.
+    call, the visitors of crowded cells are split by ``num`` and each share meets a copy of the residents. The
+    visitors are then read twice; see :func:`ready_to_meet`.
     """
     visitor_columns, resident_columns = visitors.columns, residents.columns
     if most_visitors > VISITOR_ROWS:
-        visitors, residents = shard_hot_keys(checkpoint(visitors), residents, ["cell"], ["num"], VISITOR_ROWS)
+        visitors, residents = shard_hot_keys(visitors, residents, ["cell"], ["num"], VISITOR_ROWS)
     left, right = (_by_cell(side, cells + most_visitors // VISITOR_ROWS) for side in (visitors, residents))
     fields = StructType.fromDDL(schema)
     nothing = to_arrow_schema(fields).empty_table()
@@ -59,9 +61,15 @@ def meet(
     return left.cogroup(right).applyInArrow(call, fields)
 
 
+def ready_to_meet(rows: DataFrame, count: int) -> DataFrame:
+    """Store ``count`` costly rows if :func:`meet` will read them twice."""
+    return checkpoint(rows) if count > VISITOR_ROWS else rows
+
+
 def task_count(rows: DataFrame, groups: int) -> int:
-    """How many tasks should share that many costly groups."""
-    return max(1, min(groups, _MAX_TASKS, max(parallelism(rows.sparkSession), groups // _GROUPS_PER_TASK)))
+    """How many tasks should share that many costly groups: whole waves of the cluster, so that none runs half idle."""
+    cores = parallelism(rows.sparkSession)
+    return max(1, min(groups, _MAX_TASKS, cores * math.ceil(groups / (cores * _GROUPS_PER_TASK))))
 
 
 def _by_cell(rows: DataFrame, groups: int) -> GroupedData:

@@ -184,7 +184,7 @@ def _search_cell(queries: pa.Table, points: pa.Table, count: int, limits: np.nda
 
     Matrix products shortlist the candidates with room for their error, and plain differences then rank them.
     """
-    query_nums, query_vectors = queries["num"].to_numpy(), to_matrix(queries["vector"])
+    query_nums, query_vectors = queries["num"].to_numpy(), to_matrix(queries["vector"], dtype=None)
     nums, vectors = points["num"].to_numpy(), to_matrix(points["vector"])
     cutoffs = np.full(len(queries), np.inf) if limits is None else limits**2
     lists = []
@@ -193,7 +193,7 @@ def _search_cell(queries: pa.Table, points: pa.Table, count: int, limits: np.nda
         plenty = np.count_nonzero(squared <= cutoff, axis=1) > count
         if plenty.any():
             cutoff[plenty] = np.partition(squared[plenty], count - 1, axis=1)[:, count - 1, None]
-        query, point = np.nonzero(squared <= cutoff + 2 * error)
+        query, point = np.divmod(np.flatnonzero(squared <= cutoff + 2 * error), len(points))
         distances = pair_distances(query_vectors[rows], query, vectors, point)
         lists.append(_shortest_lists(query_nums[rows][query], nums[point], distances, count))
     return pa.concat_tables(lists)

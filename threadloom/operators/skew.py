@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from threadloom.runtime import checkpoint, measured_checkpoint
+from threadloom.runtime import measured_checkpoint
 
 BROADCAST_BYTES = 32 << 20
 JOIN_SHARD_ROWS = 1 << 19
@@ -58,12 +58,12 @@ class Lookup:
         """Join ``rows`` to this table, however unevenly they use its keys.
 
         If the join needs a shuffle, hot keys, null included, are salted by ``spread_by``: columns that tell apart
-        the rows of one key.
+        the rows of one key. Finding them takes an extra pass over the keys of ``rows``.
         """
         keys = [on] if isinstance(on, str) else list(on)
         if self.is_small:
             return rows.join(self.join_side(), keys, how)
-        rows, lookup = shard_hot_keys(checkpoint(rows), self.rows, keys, spread_by, JOIN_SHARD_ROWS)
+        rows, lookup = shard_hot_keys(rows, self.rows, keys, spread_by, JOIN_SHARD_ROWS)
         return rows.join(lookup.hint("merge"), [*keys, "shard"], how).drop("shard")
 
 

@@ -1,7 +1,6 @@
 """Pretrained sentence models for :class:`threadloom.operators.encoders.ModelEncoder`.
 
-The loaders name a folder that every executor can read: a shared mount, or an archive shipped with ``--archives``.
-The libraries that run the models are optional and are imported only where a model is loaded.
+``onnxruntime`` and ``tokenizers`` are optional, and are imported only in the tasks that load a model.
 """
 
 from __future__ import annotations
@@ -20,7 +19,8 @@ class OnnxModel:
     """Loads a transformer exported as ``model.onnx`` (or ``onnx/model.onnx``) beside its ``tokenizer.json``.
 
     A text's vector is the mean of its token vectors, scaled to length 1. A text longer than ``window`` tokens is
-    read in several windows, so none of it is cut off. ``folder`` may also be a URI on shared storage.
+    read in several windows, so none of it is cut off. Every executor must be able to read ``folder``: a URI on shared
+    storage, a shared mount, or an archive shipped with ``--archives``.
     """
 
     folder: str
@@ -32,19 +32,6 @@ class OnnxModel:
         return _OnnxSession(self)
 
 
-@dataclass(frozen=True)
-class TransformersModel:
-    """Loads a ``sentence-transformers`` model, on a GPU if there is one. That library cuts off very long texts."""
-
-    folder: str
-    device: str | None = None
-
-    def __call__(self):
-        from sentence_transformers import SentenceTransformer
-
-        return SentenceTransformer(self.folder, device=self.device)
-
-
 class _OnnxSession:
     def __init__(self, model: OnnxModel) -> None:
         import onnxruntime

@@ -1,8 +1,8 @@
 """Streaming jobs that keep counts and rankings current.
 
 Running totals live in Spark's state store, and each batch writes only the totals that it changed. There are no
-watermarks: posts turn up days late and must still count. State therefore grows with the distinct keys, and large
-streams should set ``spark.sql.streaming.stateStore.providerClass`` to the RocksDB provider.
+watermarks: posts turn up days late and must still count. State therefore grows with the distinct keys, which is
+why :func:`threadloom.runtime.build_session` keeps it in RocksDB and not on the heap.
 
 A monitor's ``follow(stream, progress)`` returns a writer for the caller to start; ``read()`` gives the current result.
 """

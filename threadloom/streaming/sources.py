@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from threadloom.runtime import work_folder
+from threadloom.runtime import parallelism, work_folder
 from threadloom.sources.files import Folder
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def arriving_files(
     spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int | None = None
@@ -21,6 +24,20 @@ def arriving_files(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
+    """Limit the partitions of streams that are first started in this context.
+
+    Spark merges small partitions in batch jobs, but a stream keeps its own and commits each one in every batch.
+    """
+    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), at_most))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Run a streaming job until it has processed everything that has arrived, then stop it."""
     writer.trigger(availableNow=True).start().awaitTermination()
@@ -40,4 +57,6 @@ def replay(rows: DataFrame, job: Callable[[DataFrame, str], DataStreamWriter], d
     waiting = [name for name in Folder(spark, f"{path}/waiting").names() if name.startswith("delivery=")]
     for number, name in enumerate(waiting):
         Folder(spark, path).rename(f"waiting/{name}", f"arrived/{number}")
-        catch_up(job(arriving_files(spark, f"{path}/arrived/*", rows.schema), f"{path}/progress"))
+        files = len(Folder(spark, f"{path}/arrived/{number}").names())
+        with state_partitions(spark, at_most=max(files, parallelism(spark))):
+            catch_up(job(arriving_files(spark, f"{path}/arrived/*", rows.schema), f"{path}/progress"))

@@ -32,7 +32,7 @@ def learn_and_label(
 
     Rows whose number is a multiple of ``hold_out_every`` are kept out of training to measure accuracy.
     """
-    rows = rows.join(labels.select("num", "topic"), "num", "left")
+    rows = checkpoint(rows.select("num", classifier.feature).join(labels.select("num", "topic"), "num", "left"))
     trains = F.coalesce(F.col("topic") != NOISE, F.lit(False)) & (F.col("num") % hold_out_every != 0)
     saved = model.replace(classifier.train(rows.where(trains)))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import Protocol
+from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,10 @@ _TITLES_PER_GROUP = 2048
 
 
 class Classifier(Protocol):
+    """Predicts a topic from the one column that ``feature`` names."""
+
+    feature: ClassVar[str]
+
     def train(self, examples: DataFrame) -> DataFrame:
         """The model of rows that have a ``topic``."""
 
@@ -30,6 +34,8 @@ class Classifier(Protocol):
 class VectorClassifier:
     """Labels an ``embedding`` with the topic whose mean vector is nearest."""
 
+    feature: ClassVar[str] = "embedding"
+
     def train(self, examples: DataFrame) -> DataFrame:
         return topic_centres(examples)
 
@@ -48,6 +54,8 @@ class TitleClassifier:
     over all topics say little, and without them the work per title does not grow with the number of topics.
     """
 
+    feature: ClassVar[str] = "title"
+
     stop_words: DataFrame
     smoothing: float = 0.7
     min_share: float = 0.01

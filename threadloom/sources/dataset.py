@@ -14,14 +14,18 @@ from threadloom.sources.tables import empty_frame
 MAX_KEYWORDS = 10_000
 
 TABLE_SCHEMAS = {
+    # Raw input: whole archives, and the lines of archives that are unpacked but not loaded.
     "dump_files": schemas.ARCHIVE_FILES,
     "submission_lines": schemas.LINES,
     "comment_lines": schemas.LINES,
+    # Loaded posts. A submission opens a thread, and a comment replies in it.
     "submissions": schemas.SUBMISSIONS,
     "post_comments": schemas.COMMENTS,
+    # Results of earlier stages, each for any part of the posts.
     "submission_vectors": schemas.VECTORS,
     "submission_topics": schemas.LABELS,
     "comment_coords": schemas.COORDINATES,
+    # Short lists that the analyst keeps.
     "search_terms": schemas.KEYWORDS,
     "stop_words": schemas.STOP_WORDS,
     "community_lists": schemas.COMMUNITY_LISTS,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from threadloom.jobs.loading import load_archives, load_lines, merge_lines, quarantine_bad_lines, resume_load
 from threadloom.operators.records import COMMENTS, SUBMISSIONS, RecordKind, count_lines, kept_posts, parse_lines
 from threadloom.runtime import work_folder
-from threadloom.sources.archives import archive_table, list_archives, read_lines, write_lines
+from threadloom.sources.archives import Archive, archive_table, list_archives, read_lines, write_lines
 from threadloom.sources.dataset import Dataset
 from threadloom.sources.tables import Table
 
@@ -47,7 +47,7 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     comments = [archive for archive in archives if archive.file_name.startswith(COMMENTS.file_prefix)]
     submissions = [archive for archive in archives if not archive.file_name.startswith(COMMENTS.file_prefix)]
 
-    def audit(group: list, kind: RecordKind) -> DataFrame:
+    def audit(group: list[Archive], kind: RecordKind) -> DataFrame:
         return count_lines(parse_lines(read_lines(spark, group), kind), archive_table(spark, group))
 
     return audit(submissions, SUBMISSIONS).unionByName(audit(comments, COMMENTS))

@@ -56,6 +56,8 @@ class LayoutSettings:
             raise ValueError("passes must lie between 1 and the number of epochs")
         if self.sample_size is not None and self.sample_size < 1:
             raise ValueError("sample_size must be positive")
+        if self.seed < 0:
+            raise ValueError("seed must not be negative")
 
 
 @dataclass(frozen=True)

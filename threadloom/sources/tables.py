@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from functools import partial
 from typing import NamedTuple
@@ -13,6 +14,8 @@ from pyspark.sql.types import StructType
 from threadloom.runtime import in_parallel, work_folder
 from threadloom.sources.files import Folder
 
+_WRITE_NAME = re.compile(r"\d+-(append|replace)-")
+
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
     """Match columns to a schema by name. Absent columns become null and unknown ones are dropped."""
@@ -85,8 +88,9 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Replaced and unfinished writes, which the table's owner may delete while no job is running."""
-        used = {"_finished", *(write.name for write in self._current())}
-        return [f"{self.path}/{name}" for name in Folder(self.spark, self.path).names() if name not in used]
+        used = {write.name for write in self._current()}
+        written = (name for name in Folder(self.spark, self.path).names() if _WRITE_NAME.match(name))
+        return [f"{self.path}/{name}" for name in written if name not in used]
 
     def read(self) -> DataFrame:
         return self._read(self.folders(), self.schema)

@@ -39,6 +39,7 @@ ZONE_WORDS = {
     CONTENT: "article content entry main post story".split(),
 }
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 
 class Context(NamedTuple):
@@ -67,8 +68,8 @@ class Page:
     def parse(cls, html: str | None) -> Page:
         """Any string is a page. Character references are decoded, and white space within a block becomes one space."""
         parser = _BlockParser()
-        # The standard parser rejects unknown marked sections, which browsers read as comments.
-        parser.feed((html or "").replace("<![", "<! ["))
+        # The standard parser fails on unknown marked sections, which browsers read as comments, and on endless numbers.
+        parser.feed(_LONG_REFERENCE.sub(r"&#\1", (html or "").replace("<![", "<! [")))
         parser.close()
         return cls(parser.blocks)
 

@@ -58,6 +58,20 @@ def retention(vectors, coords, count=60):
     return (np.take_along_axis(by_vector, nearest_others(coords, count)[0], axis=1) <= limits).mean()
 
 
+def sampled_retention(vectors, coords, count=60, every=10):
+    """:func:`retention` over some of the points, for tables too large for a full matrix."""
+
+    def squared_gaps(points):
+        norms = (points**2).sum(axis=1)
+        squared = norms[::every, None] + norms - 2 * points[::every] @ points.T
+        squared[np.arange(len(squared)), np.arange(0, len(points), every)] = np.inf
+        return squared
+
+    by_vector = squared_gaps(vectors)
+    limits = np.partition(by_vector, count - 1)[:, count - 1, None] + 1e-9
+    return (np.take_along_axis(by_vector, np.argpartition(squared_gaps(coords), count)[:, :count], 1) <= limits).mean()
+
+
 def core_distances(points, min_samples):
     return np.sort(distance_matrix(points), axis=1)[:, min(min_samples, len(points)) - 1]
 

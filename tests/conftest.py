@@ -22,6 +22,11 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark, tmp_path_factory):
     return write_dataset(tmp_path_factory.mktemp("awkward"), awkward_tables())

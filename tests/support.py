@@ -51,9 +51,9 @@ def write_dataset(folder, tables):
     return str(folder)
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, tables=TABLE_SCHEMAS):
     with duckdb.connect() as database:
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return pa.table(database.sql(statement))
 

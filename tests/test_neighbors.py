@@ -1,9 +1,11 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.support import frame, nums_and_matrix, read_table, tuples, vector_frame
 from threadloom import schemas
+from threadloom.operators import descent
 from threadloom.operators.cells import build_index
 from threadloom.operators.copies import set_copies_aside
 from threadloom.operators.fuzzy_graph import fuzzy_graph
@@ -63,6 +65,18 @@ def test_cells_stay_bounded_around_a_very_dense_spot(spark, deep_index):
     assert 5 <= min(sizes) and max(sizes) <= 100
 
 
+def test_cells_that_the_last_level_cannot_split_are_dealt_by_hash(spark, monkeypatch):
+    monkeypatch.setattr("threadloom.operators.cells.MAX_LEVELS", 2)
+    monkeypatch.setattr("threadloom.operators.cells.MAX_CHILDREN", 8)
+    monkeypatch.setattr("threadloom.operators.neighbors.EXACT_CELL_ROWS", 20)
+    nums, vectors = np.arange(800), np.random.default_rng(0).integers(0, 99, (800, 3)).astype(float)
+    index = build_index(vector_frame(spark, nums, vectors, POINTS), cell_rows=20, min_rows=5)
+    assert index.lower[0].select("centre").distinct().count() < index.cells
+    assert max(size for _, size in tuples(index.points.groupBy("cell").count())) <= 80
+    lists = neighbor_lists(vector_frame(spark, nums, vectors, schemas.VECTORS), 4)
+    assert_exact_neighbors(neighbor_edges(lists), nums, vectors, 4)
+
+
 def test_only_the_first_of_a_pile_are_kept(spark):
     rows = [(5, [0.0]), (4, [-0.0]), (3, [0.0]), (2, [1.0]), (1, [1.0]), (9, [0.0])]
     copies = set_copies_aside(frame(spark, rows, POINTS), "vector", keep=2)
@@ -81,6 +95,27 @@ def test_recall_is_reached_on_vectors_without_structure(spark, deep_index):
     assert_good_approximation(neighbor_edges(lists), nums, vectors, 10)
 
 
+def test_pairs_compared_per_row_grow_far_slower_than_the_rows(spark, monkeypatch):
+    monkeypatch.setattr("threadloom.operators.neighbors.APPROXIMATE_CELL_ROWS", 100)
+    monkeypatch.setattr("threadloom.operators.neighbors.AFFORDABLE_VISITS", 2)
+    compared, gather = [], descent.with_member_vectors
+
+    def counting(circles, *rest):
+        compared[-1] += circles.agg(F.sum(F.size("members") ** 2)).first()[0]
+        return gather(circles, *rest)
+
+    monkeypatch.setattr(descent, "with_member_vectors", counting)
+    for rows in (2_000, 20_000):
+        compared.append(0)
+        vectors = np.random.default_rng(0).normal(size=(rows, 14)).astype(np.float32).astype(float)
+        lists = neighbor_lists(vector_frame(spark, range(rows), vectors, schemas.VECTORS), 20, recall=0.95)
+        _, distances = nums_and_matrix(lists.where("num < 300").toArrow(), "distances")
+        radii = np.sort(brute_force.distance_matrix(vectors[:300], vectors))[:, 20, None]
+        assert (distances <= radii + 1e-9).mean() >= 0.92
+        compared[-1] /= rows
+    assert 0 < compared[1] < 3 * compared[0]
+
+
 @pytest.mark.parametrize("bounds", [[], ["deep_index", "no_broadcasts"]], ids=["broadcast", "indexed"])
 def test_nearest_target(spark, request, bounds):
     for fixture in bounds:

@@ -70,7 +70,7 @@ def pair_distances(left: np.ndarray, left_rows: np.ndarray, right: np.ndarray, r
     """Distances between the listed pairs of rows, from plain differences and so the same in both directions."""
     squared = np.empty(len(left_rows))
     for pairs in row_chunks(len(left_rows), 8 * left.shape[1]):
-        gaps = right.take(right_rows[pairs], axis=0)
+        gaps = right.take(right_rows[pairs], axis=0).astype(np.float64, copy=False)
         gaps -= left.take(left_rows[pairs], axis=0)
         squared[pairs] = np.einsum("ij,ij->i", gaps, gaps)
     return np.sqrt(squared)

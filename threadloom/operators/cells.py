@@ -2,7 +2,8 @@
 
 The cells are the leaves of a k-means tree. Its first level is fitted on a bounded sample and broadcast. Cells that
 are still too large are split again on the executors, and those deeper levels stay distributed, so neither a cell
-nor a broadcast grows with the table.
+nor a broadcast grows with the table. A cell that the last levels could not split by k-means is dealt by hash to
+children with one and the same centre, so that searches visit them all.
 
 Every point belongs to its nearest centre at each level. That gives a lower bound on the distance from any vector
 to all points of a cell, which lets searches skip most cells and still be exact.
@@ -17,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pandas.util import hash_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -113,11 +115,12 @@ def build_index(points: DataFrame, cell_rows: int, min_rows: int = 1, seed: int
     def sample(planned: DataFrame) -> DataFrame:
         """Enough of each cell's points to fit its ``children``, given its ``size``."""
         chance = F.col("children") * sample_per_child / F.col("size")
-        return planned.where(drawn_with_chance(chance, seed)).select("num", "vector", "cell", "children")
+        return planned.where(drawn_with_chance(chance, seed)).select("num", "vector", "cell", "children", "by_hash")
 
     children = min(max_children, max(math.ceil(size / cell_rows), min(MIN_CELLS, size // sample_per_child)))
     points = in_one_cell(points)
-    top = split(sample(points.withColumns({"children": F.lit(children), "size": F.lit(size)})).toArrow())
+    whole = {"children": F.lit(children), "size": F.lit(size), "by_hash": F.lit(False)}
+    top = split(sample(points.withColumns(whole)).toArrow())
     points = checkpoint(_descend(points, top, children, size))
     extents = _extents(points)
     measured = extents.toArrow().sort_by("child")
@@ -127,7 +130,8 @@ def build_index(points: DataFrame, cell_rows: int, min_rows: int = 1, seed: int
     lower = []
     while largest > OVERSIZE * cell_rows and len(lower) + 1 < MAX_LEVELS:
         wanted = F.least(F.ceil(F.col("size") / cell_rows), F.lit(max_children)).cast("int")
-        plan = extents.select(F.col("child").alias("cell"), "size", wanted.alias("children"))
+        by_hash = F.col("size") > float(OVERSIZE * cell_rows * max_children ** (MAX_LEVELS - len(lower) - 2))
+        plan = extents.select(F.col("child").alias("cell"), "size", wanted.alias("children"), by_hash.alias("by_hash"))
         branches = checkpoint(per_cell(sample(lookup_join(points, plan, "cell", ["num"])), split, _BRANCHES, cells))
         points = checkpoint(_descend(points.drop("radius"), branches, cells, size))
         extents, cells, largest = measured_checkpoint(_extents(points), F.count("*"), F.max("size"))
@@ -162,9 +166,18 @@ def _apply_step(
 
 
 def _split(sample: pa.Table, min_rows: int, seed: int) -> pa.Table:
-    """Fit the children of a cell to a sample of its points by k-means."""
+    """Fit the children of a cell to a sample of its points."""
     vectors = to_matrix(sample.sort_by("num")["vector"])
     children = min(sample["children"][0].as_py(), len(vectors))
+    if sample["by_hash"][0].as_py():
+        centres = np.tile(vectors.mean(axis=0), (children, 1))
+    else:
+        centres = _k_means(vectors, children, min_rows, seed)
+    cell = np.full(len(centres), sample["cell"][0].as_py())
+    return pa.table({"cell": cell, "child": cell * MAX_CHILDREN + np.arange(len(centres)), "centre": to_lists(centres)})
+
+
+def _k_means(vectors: np.ndarray, children: int, min_rows: int, seed: int) -> np.ndarray:
     centres = np.random.default_rng(seed).choice(vectors, children, replace=False)
     nearest = nearest_rows(vectors, centres)
     # Outliers can draw the centres out of a dense spot and leave it whole, so refining stops when balance suffers.
@@ -178,21 +191,22 @@ def _split(sample: pa.Table, min_rows: int, seed: int) -> pa.Table:
     # Dropping a centre only adds points to the others, so those that remain keep their minimum.
     sizes = np.bincount(nearest, minlength=len(centres))
     # Children are numbered by falling size, which evens out the tasks that they are dealt to in turn.
-    centres = centres[np.argsort(-sizes, kind="stable")[: max(1, np.count_nonzero(sizes >= min_rows))]]
-    cell = np.full(len(centres), sample["cell"][0].as_py())
-    return pa.table({"cell": cell, "child": cell * MAX_CHILDREN + np.arange(len(centres)), "centre": to_lists(centres)})
+    return centres[np.argsort(-sizes, kind="stable")[: max(1, np.count_nonzero(sizes >= min_rows))]]
 
 
 def _nearest_branch(rows: pa.Table, branches: pa.Table) -> pa.Table:
     vectors, centres = to_matrix(rows["vector"]), to_matrix(branches["centre"])
-    nearest = nearest_rows(vectors, centres)
+    if (centres == centres[0]).all():
+        nearest = (hash_array(rows["num"].to_numpy()) % len(centres)).astype(np.int64)
+    else:
+        nearest = nearest_rows(vectors, centres)
     radius = np.linalg.norm(vectors - centres[nearest], axis=1)
     return rows.append_column("child", branches["child"].take(nearest)).append_column("radius", pa.array(radius))
 
 
 def _reachable_branches(queries: pa.Table, branches: pa.Table, reach: Reach) -> pa.Table:
     reaches = np.broadcast_to(reach(queries, branches), (len(queries), len(branches)))
-    bounds = _lower_bounds(to_matrix(queries["vector"]), to_matrix(branches["centre"]), branches["radius"].to_numpy())
+    bounds = lower_bounds(to_matrix(queries["vector"]), to_matrix(branches["centre"]), branches["radius"].to_numpy())
     chosen = bounds <= reaches
     children = np.broadcast_to(branches["child"].to_numpy(), chosen.shape)
     for name, values in (("children", children), ("bounds", bounds), ("reaches", reaches)):
@@ -200,7 +214,7 @@ def _reachable_branches(queries: pa.Table, branches: pa.Table, reach: Reach) ->
     return queries
 
 
-def _lower_bounds(vectors: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
+def lower_bounds(vectors: np.ndarray, centres: np.ndarray, radii: np.ndarray) -> np.ndarray:
     """How near each vector can be to any point of each branch.
 
     A branch's points lie within its radius, and beyond the plane halfway between its centre and the centre

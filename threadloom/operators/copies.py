@@ -30,6 +30,13 @@ class Copies:
         of_twins = results.withColumnRenamed("num", "twin").join(self.surplus.select("twin").distinct(), "twin")
         return results.unionByName(lookup_join(self.surplus, of_twins, "twin", ["num"]).drop("twin"))
 
+    def with_masses(self, rows: DataFrame) -> DataFrame:
+        """Add to rows of kept numbers their ``mass``: how many rows each stands for, itself included."""
+        if self.surplus is None:
+            return rows.withColumn("mass", F.lit(1))
+        masses = self.surplus.groupBy(F.col("twin").alias("num")).agg((F.count("*") + 1).alias("mass"))
+        return rows.join(Lookup.of(masses).join_side(), "num", "left").fillna({"mass": 1})
+
 
 def set_copies_aside(rows: DataFrame, column: str, keep: int) -> Copies:
     """Keep the ``keep`` smallest numbers of every pile of equal vectors in ``column``; the smallest is the twin."""

@@ -1,35 +1,34 @@
 """Nearest-neighbour search by Euclidean distance, exact or to a measured recall.
 
-A query first searches its own cell, which tells how far away its neighbours can be at most. It then visits only
-the other cells whose lower bound lies within that distance, and the partial lists are merged. An approximate search
-looks only a fraction as far; the fraction is the smallest that gives the wanted recall on a few exact trial queries.
+A query first searches its own cell, which tells how far away its neighbours can be at most. Its task then fetches the
+other cells whose lower bound lies within that distance from the shared folder, so nothing is shuffled per visit.
+
+An approximate search looks only a fraction as far, chosen on a few exact trial queries. Where cells part the vectors
+poorly, even that would mean visiting most of them. The search then visits a few, and NN-descent finds the rest.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.functions.matrices import (
-    flat_values,
-    pair_distances,
-    positions_in_runs,
-    squared_distances,
-    to_lists,
-    to_matrix,
-)
+from threadloom.functions.matrices import to_matrix
+from threadloom.functions.neighbor_lists import NEIGHBOR_LISTS, merge_lists, nearest_in_cell
 from threadloom.operators.cells import CellIndex, build_index
 from threadloom.operators.copies import set_copies_aside
-from threadloom.operators.groups import meet, per_cell, task_count
+from threadloom.operators.descent import descend
+from threadloom.operators.groups import meet, per_cell
 from threadloom.operators.sampling import drawn_with_chance
 from threadloom.operators.skew import Lookup, top_per_group
-from threadloom.runtime import checkpoint, spread
+from threadloom.operators.stored_cells import StoredCells
+from threadloom.runtime import checkpoint, measured_checkpoint, spread
 from threadloom.settings import SEED
 from threadloom.sources.tables import empty_frame
 
@@ -40,21 +39,33 @@ APPROXIMATE_CELL_ROWS = 2048
 DEFAULT_RECALL = 0.96
 TRIAL_QUERIES = 400
 
-NEIGHBOR_LISTS = "num bigint, neighbors array<bigint>, distances array<double>"
+# Other cells that the average point visits at most in an approximate search for its own neighbours.
+AFFORDABLE_VISITS = 8
+
+_INFINITY = float("inf")
 
 
 def neighbor_lists(
-    vectors: DataFrame, count: int, column: str = "embedding", recall: float = 1.0, seed: int = SEED
+    vectors: DataFrame,
+    count: int,
+    column: str = "embedding",
+    recall: float = 1.0,
+    seed: int = SEED,
+    asking: Column | None = None,
 ) -> DataFrame:
     """``(num, neighbors, distances)``: each row's ``count`` nearest other rows, by distance and then number.
 
-    With a ``recall`` below 1 about that share of them are the true ones; distances are always exact.
+    With a ``recall`` below 1 about that share of them are the true ones; distances are always exact. With the
+    condition ``asking``, only the rows that meet it get a list.
     """
     copies = set_copies_aside(vectors, column, count + 1)
     index = build_index(copies.kept, EXACT_CELL_ROWS if recall >= 1 else APPROXIMATE_CELL_ROWS, count + 1, seed)
     if index is None:
         return empty_frame(vectors.sparkSession, NEIGHBOR_LISTS)
-    return without_self(copies.extend(search(index, count + 1, recall=recall, seed=seed)), count)
+    if asking is None:
+        return without_self(copies.extend(search(index, count + 1, recall=recall, seed=seed)), count)
+    queries = checkpoint(vectors.where(asking).select("num", F.col(column).alias("vector")))
+    return without_self(search(index, count + 1, queries, recall, seed), count)
 
 
 def neighbor_edges(lists: DataFrame) -> DataFrame:
@@ -98,12 +109,15 @@ def search(
     if index.cells == 1:
         return at_home.drop("vector", "home")
 
+    visit = partial(_visit_cells, StoredCells.of(index), count)
+    if recall >= 1:
+        return at_home.mapInArrow(partial(visit, 1.0), NEIGHBOR_LISTS)
     at_home = checkpoint(at_home)
-    fraction = 1.0 if recall >= 1 else _fraction_for_recall(index, at_home, query_count, count, recall, seed)
-    away = _search_away(index, at_home, query_count, count, fraction)
-    partial_lists = at_home.drop("vector", "home").unionByName(away.drop("needed"))
-    together = partial_lists.repartition(task_count(away, 1 + query_count // 512), "num").sortWithinPartitions("num")
-    return together.mapInArrow(lambda batches: _merge_lists(batches, count), NEIGHBOR_LISTS)
+    trial = _Trial.run(index, at_home, query_count, count, recall, seed)
+    if queries is not None or trial.sufficient <= trial.affordable:
+        return at_home.mapInArrow(partial(visit, trial.sufficient), NEIGHBOR_LISTS)
+    first_lists = at_home.mapInArrow(partial(visit, trial.affordable), NEIGHBOR_LISTS)
+    return descend(first_lists, index, count, partial(trial.recall, count=count), recall, seed)
 
 
 class NearestTarget:
@@ -126,7 +140,7 @@ class NearestTarget:
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield from _search_cell(pa.Table.from_batches([batch]), shared.value, 1).to_batches()
+                yield from nearest_in_cell(pa.Table.from_batches([batch]), shared.value, 1).to_batches()
 
         if shared is not None:
             lists = spread(queries).mapInArrow(scan, NEIGHBOR_LISTS)
@@ -137,88 +151,87 @@ class NearestTarget:
         return lists.select("num", F.get("neighbors", 0).alias("target"), F.get("distances", 0).alias("distance"))
 
 
-def _search_away(index: CellIndex, at_home: DataFrame, query_count: int, count: int, fraction: float) -> DataFrame:
-    """Partial lists from other cells, each with the smallest fraction ``needed`` to visit that cell."""
-    limit = F.coalesce(F.get("distances", count - 1), F.lit(float("inf")))
-    queries = at_home.select("num", "vector", "home", limit.alias("limit"))
-    visits = index.route(queries, query_count, lambda rows, _: fraction * rows["limit"].to_numpy()[:, None])
-    return meet(
-        visits.where(F.col("cell") != F.col("home")).drop("home", "reach"),
-        index.points.select("num", "vector", "cell"),
-        partial(_search_visited, count=count),
-        f"{NEIGHBOR_LISTS}, needed double",
-        index.cells,
-        query_count,
-    )
+@dataclass(frozen=True)
+class _Trial:
+    """What an exact search for a few queries shows.
+
+    Looking the ``sufficient`` fraction as far gives the wanted recall, and the ``affordable`` one costs
+    :data:`AFFORDABLE_VISITS`. ``radii`` holds the distance of each query's last true neighbour.
+    """
+
+    sufficient: float
+    affordable: float
+    radii: DataFrame
+
+    @classmethod
+    def run(
+        cls, index: CellIndex, at_home: DataFrame, query_count: int, count: int, recall: float, seed: int
+    ) -> _Trial:
+        size = min(query_count, TRIAL_QUERIES)
+        trial = at_home.where(drawn_with_chance(TRIAL_QUERIES / max(query_count, 1), seed + 1))
+        queries = trial.select(
+            "num", "vector", "home", F.coalesce(F.get("distances", count - 1), F.lit(_INFINITY)).alias("limit")
+        )
+        visits = index.route(queries, size, lambda rows, _: rows["limit"].to_numpy()[:, None]).where("cell != home")
+        visits = visits.select(
+            "num", "vector", "cell", "limit", F.coalesce(F.try_divide("bound", "limit"), F.lit(0.0)).alias("needed")
+        )
+        visits, visit_count = measured_checkpoint(visits, F.count("*"))
+
+        points, schema = index.points.select("num", "vector", "cell"), f"{NEIGHBOR_LISTS}, needed double"
+        away = meet(visits, points, partial(_search_visited, count=count), schema, index.cells, size)
+        lists = away.unionByName(trial.drop("vector", "home").withColumn("needed", F.lit(0.0)))
+        found = lists.select("num", "needed", F.explode("distances").alias("distance"))
+        true_neighbors = top_per_group(found, ["num"], ["distance", "needed"], count)
+        true_neighbors, sufficient = measured_checkpoint(true_neighbors, F.percentile("needed", recall))
 
+        budget = AFFORDABLE_VISITS * size
+        affordable = 1.0
+        if visit_count > budget:
+            affordable = visits.agg(F.percentile("needed", budget / visit_count)).first()[0]
+        radii = true_neighbors.groupBy("num").agg(F.max("distance").alias("radius"), F.count("*").alias("wanted"))
+        # Fractions stay positive so that a query whose own cell is too small still looks everywhere.
+        return cls(max(sufficient or 0.0, 1e-6), max(affordable, 1e-6), radii)
 
-def _fraction_for_recall(
-    index: CellIndex, at_home: DataFrame, query_count: int, count: int, recall: float, seed: int
-) -> float:
-    """Search exactly for a few queries, and see how far they had to look for that share of their neighbours."""
-    trial = at_home.where(drawn_with_chance(TRIAL_QUERIES / max(query_count, 1), seed + 1))
-    away = _search_away(index, trial, min(query_count, TRIAL_QUERIES), count, 1.0)
-    lists = away.unionByName(trial.drop("vector", "home").withColumn("needed", F.lit(0.0)))
-    found = lists.select("num", "needed", F.explode("distances").alias("distance"))
-    true_neighbors = top_per_group(found, ["num"], ["distance", "needed"], count)
-    fraction = true_neighbors.agg(F.percentile("needed", recall)).collect()[0][0]
-    # The fraction stays positive so that a query whose own cell is too small still looks everywhere.
-    return max(fraction or 0.0, 1e-6)
+    def recall(self, lists: DataFrame, count: int) -> float:
+        near = F.filter(F.slice("distances", 1, count), lambda distance: distance <= F.col("radius") * (1 + 1e-6))
+        return lists.join(F.broadcast(self.radii), "num").agg(F.sum(F.size(near)) / F.sum("wanted")).first()[0]
 
 
 def _search_home(queries: pa.Table, points: pa.Table, count: int) -> pa.Table:
     queries = queries.sort_by("num")
-    lists = _search_cell(queries, points, count)
+    lists = nearest_in_cell(queries, points, count)
     return lists.append_column("vector", queries["vector"]).append_column("home", queries["cell"])
 
 
 def _search_visited(visitors: pa.Table, points: pa.Table, count: int) -> pa.Table:
-    limits = visitors["limit"].to_numpy()
-    lists = _search_cell(visitors, points, count, limits)
-    needed = pa.array(visitors["bound"].to_numpy() / np.maximum(limits, np.finfo(np.float64).tiny))
-    return lists.append_column("needed", needed.take(pc.index_in(lists["num"], visitors["num"])))
+    lists = nearest_in_cell(visitors, points, count, visitors["limit"].to_numpy())
+    return lists.append_column("needed", visitors["needed"].take(pc.index_in(lists["num"], visitors["num"])))
 
 
-def _search_cell(queries: pa.Table, points: pa.Table, count: int, limits: np.ndarray | None = None) -> pa.Table:
-    """Lists of the nearest points within each query's limit, in query order; queries without any get no row.
+def _visit_cells(
+    cells: StoredCells, count: int, fraction: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Complete the lists from the home cell with the cells within that fraction of their last distance."""
+
+    def last_distances(lists: pa.Table) -> np.ndarray:
+        last = pc.list_flatten(pc.list_slice(lists["distances"], count - 1, count, return_fixed_size_list=True))
+        return last.fill_null(_INFINITY).to_numpy()
 
-    Matrix products shortlist the candidates with room for their error, and plain differences then rank them.
-    """
-    query_nums, query_vectors = queries["num"].to_numpy(), to_matrix(queries["vector"], dtype=None)
-    nums, vectors = points["num"].to_numpy(), to_matrix(points["vector"])
-    cutoffs = np.full(len(queries), np.inf) if limits is None else limits**2
-    lists = []
-    for rows, squared, error in squared_distances(query_vectors, vectors):
-        cutoff = cutoffs[rows, None]
-        plenty = np.count_nonzero(squared <= cutoff, axis=1) > count
-        if plenty.any():
-            cutoff[plenty] = np.partition(squared[plenty], count - 1, axis=1)[:, count - 1, None]
-        query, point = np.divmod(np.flatnonzero(squared <= cutoff + 2 * error), len(points))
-        distances = pair_distances(query_vectors[rows], query, vectors, point)
-        lists.append(_shortest_lists(query_nums[rows][query], nums[point], distances, count))
-    return pa.concat_tables(lists)
-
-
-def _merge_lists(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
-    """Merge partial lists that are sorted by ``num``. The last query of a batch may continue in the next."""
-    unfinished = []
     for batch in batches:
-        parts = [*unfinished, batch]
-        merged = _shortest_lists(
-            np.concatenate([np.repeat(part["num"].to_numpy(), part["neighbors"].value_lengths()) for part in parts]),
-            np.concatenate([flat_values(part["neighbors"]) for part in parts]),
-            np.concatenate([flat_values(part["distances"]) for part in parts]),
-            count,
-        )
-        yield from merged[:-1].to_batches()
-        unfinished = merged[-1:].to_batches()
-    yield from unfinished
-
-
-def _shortest_lists(nums: np.ndarray, neighbors: np.ndarray, distances: np.ndarray, count: int) -> pa.Table:
-    """Turn candidate pairs into one list per ``num``, sorted by ``num``."""
-    order = np.lexsort((neighbors, distances, nums))
-    order = order[positions_in_runs(nums[order]) < count]
-    queries, lengths = np.unique(nums[order], return_counts=True)
-    lists = {"neighbors": to_lists(neighbors[order], lengths), "distances": to_lists(distances[order], lengths)}
-    return pa.table({"num": queries} | lists)
+        queries = pa.Table.from_batches([batch]).sort_by("num")
+        homes, limits = queries["home"].to_numpy(), last_distances(queries)
+        parts, waiting = [queries], 0
+        for cell, rows in cells.within_reach(to_matrix(queries["vector"]), fraction * limits):
+            if len(rows := rows[homes[rows] != cell]):
+                parts.append(
+                    nearest_in_cell(
+                        queries.select(["num", "vector"]).take(rows), cells.points(cell), count, limits[rows]
+                    )
+                )
+                waiting += len(pc.list_flatten(parts[-1]["neighbors"]))
+            # Merging now and then bounds the memory, and tightens the limits for the cells to come.
+            if waiting > len(queries) * count:
+                parts, waiting = [merge_lists(parts, count)], 0
+                limits = last_distances(parts[0])
+        yield from merge_lists(parts, count).to_batches()

@@ -14,12 +14,19 @@ from threadloom.runtime import measured_checkpoint
 BROADCAST_BYTES = 32 << 20
 JOIN_SHARD_ROWS = 1 << 19
 
+_PUSHED_LIMIT = 1000
+_GROUP_PARTS = 4096
+
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with a ``rank`` from 1.
 
     Spark applies a limit of up to 1,000 in every partition before the shuffle, so a large group is never gathered.
+    A larger limit is first applied to hashed parts of each group.
     """
+    if count > _PUSHED_LIMIT:
+        part = Window.partitionBy(*group, F.pmod(F.xxhash64(*rows.columns), F.lit(_GROUP_PARTS)))
+        rows = rows.withColumn("rank", F.row_number().over(part.orderBy(*order))).where(F.col("rank") <= count)
     ranked = rows.withColumn("rank", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return ranked.where(F.col("rank") <= count)
 

@@ -5,17 +5,26 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import ClassVar, Protocol
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadloom.functions.matrices import flat_values
 from threadloom.functions.text import tokens
 from threadloom.operators.centres import NearestTopic, topic_centres
-from threadloom.operators.groups import task_count
+from threadloom.operators.groups import meet
 from threadloom.operators.skew import lookup_join
 from threadloom.operators.terms import count_terms
 from threadloom.runtime import measured_checkpoint
 
-_TITLES_PER_GROUP = 2048
+# Terms of titles and topics of the model that are scored against each other in one call.
+GROUP_TERMS = 1 << 15
+BLOCK_TOPICS = 512
+
+# A term that every title is taken to hold once. Its weights are the priors.
+_EVERY_TITLE = ""
 
 
 class Classifier(Protocol):
@@ -49,16 +58,12 @@ class TitleClassifier:
 
     Each topic's term frequencies are mixed with those of all topics, which get the share ``smoothing``. A term that
     a topic lacks then counts the same for every such topic, so the model needs only the pairs that were seen.
-
-    A term is a feature of a topic if the topic holds at least ``min_share`` of its occurrences. Terms spread thinly
-    over all topics say little, and without them the work per title does not grow with the number of topics.
     """
 
     feature: ClassVar[str] = "title"
 
     stop_words: DataFrame
     smoothing: float = 0.7
-    min_share: float = 0.01
 
     def train(self, examples: DataFrame) -> DataFrame:
         """``(topic, term, weight, prior)``, with an extra row without a term for every topic."""
@@ -68,23 +73,41 @@ class TitleClassifier:
         per_topic = counts.groupBy("topic").agg(
             F.sum(F.when(is_term, tf)).alias("topic_total"), F.ln(F.sum(F.when(~is_term, tf))).alias("prior")
         )
-        features = counts.join(per_term, "term", "left").where(~is_term | (tf >= self.min_share * F.col("term_total")))
         overall = F.col("term_total") / counts.where(is_term).agg(F.sum(tf)).scalar()
         gain = (1 - self.smoothing) * tf / F.col("topic_total") / (self.smoothing * overall)
-        features = lookup_join(features, per_topic, "topic", ["term"])
+        features = lookup_join(counts.join(per_term, "term", "left"), per_topic, "topic", ["term"])
         return features.select("topic", "term", F.log1p(gain).alias("weight"), "prior")
 
     def predict(self, model: DataFrame, rows: DataFrame) -> DataFrame:
-        def standing(score: Column) -> Column:
-            return F.struct((-score).alias("cost"), "topic")
-
-        # Equal titles are scored once, under the first of their numbers, and each within one partition.
-        titles, count = measured_checkpoint(rows.groupBy("title").agg(F.min("num").alias("first")), F.count("*"))
-        dealt = titles.repartition(task_count(rows, 1 + count // _TITLES_PER_GROUP), "first")
-        terms = dealt.select("first", F.explode(tokens(F.col("title"))).alias("term"))
-        evidence = lookup_join(terms, model, "term", ["first"])
-        scores = evidence.groupBy("first", "topic", "prior").agg(F.sum("weight").alias("gain"))
-        best = scores.groupBy("first").agg(F.min(standing(F.col("prior") + F.col("gain"))).alias("best"))
-        likeliest_without_terms = model.where(F.col("term").isNull()).agg(F.min(standing(F.col("prior")))).scalar()
-        scored = lookup_join(rows.select("num", "title"), titles.join(best, "first"), "title", ["num"], "left")
-        return scored.select("num", F.least("best", likeliest_without_terms)["topic"].alias("topic"))
+        """Every group of distinct titles meets every block of topics, and is sent only the weights of its own terms."""
+        titles = rows.groupBy("title").agg(F.min("num").alias("first"))
+        titles = titles.withColumn("terms", F.array_append(tokens(F.col("title")), _EVERY_TITLE))
+        titles, term_count = measured_checkpoint(titles, F.sum(F.size("terms")))
+        groups = 1 + (term_count or 0) // GROUP_TERMS
+        blocks = 1 + model.where(F.col("term").isNull()).count() // BLOCK_TOPICS
+
+        asking = titles.select("first", "terms", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
+        asking = asking.withColumn("cell", F.pmod(F.xxhash64("first"), F.lit(groups)) * blocks + F.col("block"))
+        block, term = F.pmod(F.hash("topic"), F.lit(blocks)), F.coalesce("term", F.lit(_EVERY_TITLE))
+        entries = F.collect_list(F.struct("topic", F.coalesce("weight", "prior").alias("weight")))
+        weights = model.groupBy(block.alias("block"), term.alias("term")).agg(
+            entries["topic"].alias("topics"), entries["weight"].alias("weights")
+        )
+        needed = asking.select("cell", "block", F.explode("terms").alias("term")).distinct()
+        sent = lookup_join(needed, weights, ["block", "term"], ["cell"])
+        leaders = meet(asking, sent, _likeliest_topics, "first bigint, cost double, topic int", groups * blocks)
+        best = leaders.groupBy("first").agg(F.min(F.struct("cost", "topic"))["topic"].alias("topic"))
+        labelled = titles.join(best, "first").select(F.struct("title").alias("title"), "topic")
+        keyed = rows.select("num", F.struct("title").alias("title"))
+        return lookup_join(keyed, labelled, "title", ["num"]).drop("title")
+
+
+def _likeliest_topics(titles: pa.Table, model: pa.Table) -> pa.Table:
+    """Each title's best topic of one block, the smaller on ties. The last row of the matrix is for unknown terms."""
+    topics, columns = np.unique(flat_values(model["topics"]), return_inverse=True)
+    weights = np.zeros((len(model) + 1, len(topics)))
+    weights[pc.list_parent_indices(model["topics"].combine_chunks()), columns] = flat_values(model["weights"])
+    terms = titles["terms"].combine_chunks()
+    rows = pc.index_in(terms.flatten(), model["term"].combine_chunks()).fill_null(len(model)).to_numpy()
+    scores = np.array([weights[own].sum(axis=0) for own in np.split(rows, np.cumsum(terms.value_lengths())[:-1])])
+    return pa.table({"first": titles["first"], "cost": -scores.max(axis=1), "topic": topics[scores.argmax(axis=1)]})

@@ -2,17 +2,25 @@
 
 Each query is first scored against the few strongest holders of each of its terms. That sets a bar, and further
 targets are looked up only under terms that could still lift them over it (the MaxScore rule of Turtle and Flood,
-1995). Widespread terms are the first to be ruled out.
+1995). Widespread terms are the first to be ruled out. Under the remaining ones, queries meet whole pages of holders
+inside a task, and only their best matches leave it.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from threadloom.functions.matrices import flat_values
+from threadloom.operators.groups import meet
 from threadloom.operators.selection import slice_posts
 from threadloom.operators.skew import Lookup, lookup_join, top_per_group
-from threadloom.runtime import checkpoint
+from threadloom.runtime import checkpoint, measured_checkpoint
 
 # Holders of a term that one lookup returns.
 HOLDERS_PER_PAGE = 4096
@@ -20,6 +28,7 @@ HOLDERS_PER_PAGE = 4096
 # Products are added as whole multiples of this unit, so that equal sums tie exactly in any order.
 _UNIT = 2.0**-40
 _TOLERANCE = 1e-8
+_MATCHES = "query bigint, target bigint, shared_terms bigint, units bigint"
 
 
 def similar_topics(top_terms: DataFrame, count: int = 5) -> DataFrame:
@@ -50,12 +59,14 @@ def best_matches(queries: DataFrame, targets: DataFrame, count: int) -> DataFram
 
     bars = provisional.where(F.col("rank") == count).select("query", (F.col("similarity") - _TOLERANCE).alias("bar"))
     ceilings = strongest.where(F.col("rank") > count).select("term", F.col("strength").alias("ceiling"))
-    challengers = _score(_challengers(queries.join(bars, "query"), holders.rows, ceilings), queries, holders)
-    return _keep_best(challengers.unionByName(provisional.drop("rank")).distinct(), count)
+    challengers = _challengers(queries.join(bars, "query"), holders.rows, ceilings, count)
+    known = provisional.drop("rank")
+    typed = challengers.select(*(F.col(name).cast(data_type) for name, data_type in known.dtypes))
+    return _keep_best(known.union(typed).distinct(), count)
 
 
-def _challengers(queries: DataFrame, holders: DataFrame, ceilings: DataFrame) -> DataFrame:
-    """Pairs that might reach the query's ``bar``, each found under the rarest term that the two share.
+def _challengers(queries: DataFrame, holders: DataFrame, ceilings: DataFrame, count: int) -> DataFrame:
+    """The best targets under each term that could be the rarest shared one of a pair that reaches the query's ``bar``.
 
     No target that is still unscored holds a term more strongly than that term's ``ceiling``.
     """
@@ -67,10 +78,41 @@ def _challengers(queries: DataFrame, holders: DataFrame, ceilings: DataFrame) ->
         lookup_join(queries, spans, "term", ["query"])
         .withColumn("needed", (F.col("bar") - most_from_commoner) / F.col("weight"))
         .where(F.col("ceiling") >= F.col("needed"))
-        .select("query", "term", "needed", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)).alias("page"))
+        .select("query", "term", F.explode(F.sequence(F.lit(0), F.col("pages") - 1)).alias("page"))
+    )
+    cell = F.shiftright(F.xxhash64("term", "page"), 2).alias("cell")
+    probes, visits = measured_checkpoint(probes.select(F.col("query").alias("num"), cell), F.count("*"))
+    paged = holders.join(spans, "term").withColumn("page", F.pmod(F.xxhash64("target"), "pages"))
+    probed = paged.select(F.col("target").alias("num"), cell).join(probes.select("cell").distinct(), "cell")
+
+    def bags(rows: DataFrame, owner: str, weight: str) -> DataFrame:
+        entries = F.collect_list(F.struct("term", weight))
+        return rows.groupBy(F.col(owner).alias("num")).agg(
+            entries["term"].alias("terms"), entries[weight].alias("weights")
+        )
+
+    asking, held = probes.join(bags(queries, "query", "weight"), "num"), probed.join(
+        bags(holders, "target", "strength"), "num"
+    )
+    matches = meet(asking, held, partial(_best_of_page, count=count), _MATCHES, 1 + visits // HOLDERS_PER_PAGE, visits)
+    return matches.withColumn("similarity", F.col("units") * _UNIT)
+
+
+def _best_of_page(queries: pa.Table, page: pa.Table, count: int) -> pa.Table:
+    targets, held = page["num"].to_numpy(), pc.list_flatten(page["terms"]).combine_chunks().dictionary_encode()
+    codes, strengths = held.indices.to_numpy(), flat_values(page["weights"])
+    starts = np.cumsum([0, *pc.list_value_length(page["terms"]).to_numpy()[:-1]])
+    matches = []
+    for query, terms, weights in zip(queries["num"].to_numpy(), queries["terms"], queries["weights"].to_numpy()):
+        own = np.append(weights, 0)[pc.index_in(held.dictionary, terms.values).fill_null(-1).to_numpy()][codes]
+        units = np.add.reduceat((own * strengths / _UNIT + 0.5).astype(np.int64), starts)
+        shared = np.add.reduceat(own > 0, starts, dtype=np.int64)
+        matches += [
+            (query, targets[at], shared[at], units[at]) for at in np.lexsort((targets, -units))[:count] if shared[at]
+        ]
+    return pa.table(
+        dict(zip(("query", "target", "shared_terms", "units"), np.array(matches, np.int64).reshape(-1, 4).T))
     )
-    paged = holders.join(spans, "term").select(*holders.columns, F.pmod(F.xxhash64("target"), "pages").alias("page"))
-    return lookup_join(probes, paged, ["term", "page"], ["query"]).where(F.col("strength") >= F.col("needed"))
 
 
 def _score(candidates: DataFrame, queries: DataFrame, holders: Lookup) -> DataFrame:

@@ -141,6 +141,7 @@ def awkward_tables():
         "submission_topics": labels,
         "submission_vectors": [(num, [2.0, *(vector(10) if num % 3 else [0.0] * 10)]) for num in [*nums[:230], 705]],
         "comment_coords": [(num * 5_000, vector(5) if num % 3 else [1.0] * 5) for num in range(240)],
+        "comment_vectors": [(num * 5_000, vector(7) if num % 4 else [0.5] * 7) for num in range(10, 270)],
         "search_terms": zip(["protest", "protest", "sit_in", "bridge%closed", "k\\s", "dockers' m", ".*"]),
         "stop_words": [("the",), ("and",), ("of",)],
         "community_lists": [

@@ -94,6 +94,16 @@ def test_restored_files_cannot_leave_their_folder(spark, tmp_path):
         restore_files(frame(spark, [("../outside.zst", b"")], schemas.ARCHIVE_FILES), str(tmp_path / "inside"))
 
 
+def test_a_stopped_load_keeps_the_writes_before(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"RS_2020-05_{name}.zst").write_bytes(compress(submission_line(id=name).encode()))
+    (tmp_path / "RS_2020-06.zst").write_bytes(compress(submission_line().encode())[:-5])
+    table = Table(spark, tmp_path / "table")
+    with pytest.raises(PythonException):
+        load_archives(str(tmp_path), table, SUBMISSIONS, bytes_per_core=1)
+    assert tuples(table.read().select("num", "id")) == [(0, "a"), (1, "b")]
+
+
 def test_months_load_in_list_order_and_each_archive_once(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("threadloom.jobs.loading.FILES_PER_WRITE", 2)
 

@@ -2,12 +2,22 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import arrow_table, assert_same_rows, frame, nums_and_matrix, read_table, tuples, vector_frame
+from tests.support import (
+    arrow_table,
+    assert_same_rows,
+    frame,
+    nums_and_matrix,
+    read_table,
+    run_sql,
+    tuples,
+    vector_frame,
+    write_dataset,
+)
 from threadloom import schemas
 from threadloom.operators.clustering import cluster_hierarchy, density_clusters, label_points
 from threadloom.operators.hierarchy import condense
 from threadloom.operators.reachability import TREE, measure_densities
-from threadloom.plans import discovery
+from threadloom.plans import discovery, vocabulary_sql
 from threadloom.settings import ClusterSettings
 
 HIERARCHY = "node int, parent int, first_num bigint, size bigint, birth_weight double, stability double"
@@ -128,7 +138,7 @@ def test_stored_labels(spark, data_dir, stored_hierarchy):
     assert max(labels.values()) > 0
 
 
-def test_labelled_comments_and_their_summary(spark, data_dir, stored_hierarchy):
+def test_labelled_comments_and_their_summary(spark, data_dir, stored_hierarchy, tmp_path):
     labels = brute_force.topics(stored_hierarchy[0], 10_000)
     coords = {row["num"]: row["coords"] for row in read_table(data_dir, "comment_coords").to_pylist()}
     comments = [row for row in read_table(data_dir, "post_comments").to_pylist() if row["num"] in coords]
@@ -136,8 +146,10 @@ def test_labelled_comments_and_their_summary(spark, data_dir, stored_hierarchy):
     schema = f"{schemas.COMMENTS}, coords array<double>, topic int"
     assert_same_rows(discovery.cluster_posts(spark, data_dir).toArrow(), arrow_table(expected, schema))
 
-    sizes = discovery.comment_topic_summary(spark, data_dir).where("rank = 50").select("topic", "size")
-    assert tuples(sizes) == list(zip(*np.unique([row["topic"] for row in expected], return_counts=True)))
+    as_submissions = {"submissions": expected, "submission_topics": expected}
+    folder = write_dataset(tmp_path, as_submissions | {"stop_words": read_table(data_dir, "stop_words").to_pylist()})
+    summary = discovery.comment_topic_summary(spark, data_dir).toArrow()
+    assert_same_rows(summary, run_sql(vocabulary_sql.TOPIC_SUMMARY, folder))
 
 
 def test_sweep_equals_separate_clusterings(spark, data_dir, stored_points, stored_hierarchy):

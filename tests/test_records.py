@@ -25,6 +25,15 @@ SUBMISSION_CASES = [
     (submission_line(score=MISSING), "bad", "score", "kept"),
     (submission_line(num_comments=10.0), "filtered", "num_comments", "kept"),
     (submission_line(media={}), "filtered", "media", "filtered"),
+    ('{"media": {"a": 1, "a": 2}, ' + submission_line(media=MISSING)[1:], "filtered", "media", "filtered"),
+    (
+        '{"media": {"b": [{"a": 1, "a": 2}], "title": 0}, ' + submission_line(media=MISSING)[1:],
+        "filtered",
+        "media",
+        "filtered",
+    ),
+    (" { } ", "bad", "title", "bad"),
+    (submission_line(media="null"), "filtered", "media", "filtered"),
     (submission_line(media=False), "filtered", "media", "filtered"),
     (submission_line(media=MISSING), "bad", "media", "bad"),
     (submission_line(media=MISSING, title="short"), "filtered", "title", "bad"),

@@ -7,11 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, final_plan, frame, read_table, run_sql, tuples
-from threadloom.operators.numbering import number_rows, number_within
+from threadloom.operators.numbering import in_line_order, number_lines, number_rows, number_within
 from threadloom.operators.sampling import fit_sample_size, random_sample, stride_sample
-from threadloom.operators.skew import lookup_join, shard_hot_keys
+from threadloom.operators.skew import lookup_join, shard_hot_keys, top_per_group
 from threadloom.plans import ingest, ingest_sql, selection, topics, topics_sql, vocabulary, vocabulary_sql
 from threadloom.runtime import checkpoint, shared_folder
+from threadloom.sources.archives import list_archives
+from threadloom.sources.dataset import Dataset
 
 
 def largest_partition(rows):
@@ -28,6 +30,33 @@ def test_numbers_run_on_across_ranges_and_a_hot_group_is_split(spark, configure)
     assert largest_partition(within) < 1_000
 
 
+@pytest.mark.parametrize("interleaved", [False, True])
+def test_lines_are_numbered_in_place_unless_partitions_interleave(spark, interleaved):
+    lines = spark.range(30_000, numPartitions=7).selectExpr(
+        "id", "string(2 - id div 10000) file_name", "id % 10000 line_no", "id % 3 > 0 kept"
+    )
+    stored = checkpoint(in_line_order(lines.repartition(3) if interleaved else lines, "kept"))
+    numbered = number_lines(stored.where("kept"), [F.desc("file_name")], "num", start=5).select("num", "id")
+    assert tuples(numbered) == list(enumerate((at for at in range(30_000) if at % 3), 5))
+    assert final_plan(numbered).count("partitioning(") == interleaved
+
+
+def test_the_timeline_does_not_shuffle_its_sorted_posts_again(spark, data_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(topics.cumulative_timeline(spark, data_dir))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_only_the_wanted_archives_are_restored(spark, awkward_dir):
+    folder = Dataset(spark, awkward_dir).archive_folder(["RS_2020-06", "RC_"])
+    assert [archive.file_name for archive in list_archives(spark, folder)] == ["RC_2020-06_0.zst", "RS_2020-06_0.zst"]
+
+
+def test_a_long_top_list_of_a_hot_group(spark):
+    rows = spark.range(5_000).withColumn("group", F.lit(0))
+    assert tuples(top_per_group(rows, ["group"], ["id"], 1_500).drop("group")) == [(at, at + 1) for at in range(1_500)]
+
+
 def test_hot_keys_are_cut_into_bounded_shards(spark):
     rows = spark.range(3_000).withColumn("key", F.when(F.col("id") < 1_000, 0).when(F.col("id") < 2_000, F.col("id")))
     sharded, lookup = shard_hot_keys(rows, spark.range(2).toDF("key"), ["key"], ["id"], shard_rows=100)

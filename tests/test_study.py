@@ -1,8 +1,11 @@
 """Whole studies, their restarts and the command line. The posts written here are made up for the tests."""
 
 import random
+import subprocess
+import sys
 from collections import Counter
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,12 +13,14 @@ import pytest
 
 from tests import brute_force
 from tests.awkward_tables import compress, submission_line
-from tests.support import nums_and_matrix, read_table, tuples
+from tests.support import frame, nums_and_matrix, read_table, tuples
 from threadloom import cli
 from threadloom.jobs.study import Study, StudySettings
-from threadloom.operators.encoders import HashingEncoder, ModelEncoder, encode_posts
-from threadloom.operators.terms import summarize_topics
+from threadloom.operators.encoders import HashingEncoder, ModelEncoder, encode_posts, identity_of
+from threadloom.operators.selection import select_posts
+from threadloom.operators.terms import read_stop_words, summarize_topics
 from threadloom.plans import discovery, ingest
+from threadloom.settings import Selection
 from threadloom.sources.dataset import Dataset
 from threadloom.sources.sentence_models import OnnxModel
 
@@ -25,6 +30,7 @@ archives = "{folder}"
 output = "{folder}/study"
 keywords = ["ferry"]
 community = "ferry"
+profile_topics = [1, 2]
 layout = {{ neighbors = 10, dimensions = 2, epochs = 100, passes = 2 }}
 clustering = {{ min_samples = 5, min_size = 35 }}
 """
@@ -36,6 +42,22 @@ def assert_clustered_exactly(result):
     assert dict(zip(result["num"].to_pylist(), result["topic"].to_pylist())) == expected
 
 
+def assert_neighbours_kept(result, data_dir):
+    found_nums, coords = nums_and_matrix(result, "coords")
+    nums, vectors = nums_and_matrix(read_table(data_dir, "submission_vectors"), "embedding")
+    vectors = vectors[np.isin(nums, found_nums)]
+    baseline = brute_force.sampled_retention(vectors, brute_force.principal_projection(vectors, 5), every=1)
+    assert brute_force.sampled_retention(vectors, coords, every=1) >= baseline + 0.03
+
+
+def load_constant_model(value):
+    class ConstantModel:
+        def encode(self, texts):
+            return [[value]] * len(texts)
+
+    return ConstantModel()
+
+
 def test_a_study_finds_planted_topics_and_redoes_only_what_it_must(spark, tmp_path, dying_write):
     rng = random.Random(0)
     words = [[theme] * 3 + [f"{theme}{rng.randrange(40)}" for _ in range(4)] for theme in THEMES * 60]
@@ -62,6 +84,8 @@ def test_a_study_finds_planted_topics_and_redoes_only_what_it_must(spark, tmp_pa
         (topic, theme, 60) for topic, theme in enumerate(THEMES)
     ]
     assert tuples(space.table("topic_0_communities").read()) == [(1, "ferry", 60)]
+    profiles = space.table("topic_profiles").read().where("section = 'communities'").drop("section")
+    assert tuples(profiles) == [(1, 1, "garden", 60), (1, 2, "chess", 60)]
     assert tuples(space.table("size_ranks_all").read()) == [(0, 1, 60), (1, 2, 60), (2, 3, 60)]
 
     study.run()
@@ -80,16 +104,107 @@ def test_discovery_from_stored_vectors(spark, data_dir):
     expected = [post for post in posts if post["num"] in with_vector]
     assert result.select(["num", "title"]).sort_by("num").to_pylist() == expected
     assert_clustered_exactly(result)
+    assert_neighbours_kept(result, data_dir)
 
 
-def test_discovery_within_chosen_communities(spark, data_dir):
-    result = discovery.discover_community_topics(spark, data_dir).toArrow()
-    lists = read_table(data_dir, "community_lists").to_pylist()
+def test_discovery_within_chosen_communities(spark, large_dir):
+    result = discovery.discover_community_topics(spark, large_dir).toArrow()
+    lists = read_table(large_dir, "community_lists").to_pylist()
     chosen = {row["subreddit"] for row in lists if row["list_name"] == "chosen"}
-    inside = {post["num"] for post in read_table(data_dir, "submissions").to_pylist() if post["subreddit"] in chosen}
-    with_vector = set(read_table(data_dir, "submission_vectors")["num"].to_pylist())
+    inside = {post["num"] for post in read_table(large_dir, "submissions").to_pylist() if post["subreddit"] in chosen}
+    with_vector = set(read_table(large_dir, "submission_vectors")["num"].to_pylist())
     assert sorted(result["num"].to_pylist()) == sorted(inside & with_vector)
+    assert len(result) >= 2_000 and max(result["topic"].to_pylist()) >= 1
     assert_clustered_exactly(result)
+    assert_neighbours_kept(result, large_dir)
+
+
+def test_a_study_of_engaged_posts(spark, any_data_dir):
+    result = discovery.engaged_study(spark, any_data_dir)
+    rows = sorted(result.collect())
+    with_vector = set(read_table(any_data_dir, "submission_vectors")["num"].to_pylist())
+    assert [row[:4] for row in rows] == sorted(
+        (post["num"], post["subreddit"], post["author"], post["created_utc"])
+        for post in read_table(any_data_dir, "submissions").to_pylist()
+        if post["num"] in with_vector and (post["score"] or 0) > 20 and (post["num_comments"] or 0) > 10
+    )
+    if rows:
+        assert_clustered_exactly(result.toArrow())
+    posts = Dataset(spark, any_data_dir)["submissions"].join(result.select("num", "topic"), "num")
+    leads = summarize_topics(posts, Dataset(spark, any_data_dir)["stop_words"], count=1).select("topic", "size", "term")
+    assert {(row.topic, row.size, row.lead_term) for row in rows} == set(tuples(leads))
+
+    def alike(row, key):
+        return [] if key(row) is None else [
+            other for other in rows if (other.topic, key(other)) == (row.topic, key(row))
+        ]
+
+    for row in rows[::7]:
+        keys = (
+            lambda post: post.author,
+            lambda post: post.subreddit,
+            lambda post: post.created_utc and post.created_utc // 86_400,
+        )
+        groups = [alike(row, key) for key in keys]
+        authors = len({post.author for post in groups[2]} - {None}) if groups[2] else None
+        assert row[-4:] == (*(len(group) or None for group in groups), authors)
+
+
+@pytest.mark.parametrize(
+    "selection, expected",
+    [
+        (Selection(), [0, 1, 4, 9, 16, 25]),
+        (Selection(engaged=True), [4, 9, 16, 25]),
+        (Selection(engaged=True, start=1, step=2), [9, 25]),
+        (Selection(stop=2), [0, 1]),
+    ],
+)
+def test_selections(spark, selection, expected):
+    posts = frame(spark, [(at**2, 19 + at, 11) for at in range(6)], "num bigint, score int, num_comments int")
+    assert [row[0] for row in tuples(select_posts(posts, selection))] == expected
+
+
+def test_a_stop_list_can_be_a_text_file(spark, tmp_path):
+    (tmp_path / "stop.txt").write_text("The\r\n\nof and\nthe")
+    assert tuples(read_stop_words(spark, str(tmp_path / "stop.txt"))) == [("and",), ("of",), ("the",)]
+
+
+def test_a_model_from_a_function_has_the_same_identity_in_another_process():
+    source = "ModelEncoder(partial(load_constant_model, 1.0))"
+    program = f"from {__name__} import *; print(identity_of({source}))"
+    elsewhere = subprocess.check_output(
+        [sys.executable, "-c", program], cwd=Path(__file__).parents[1], text=True
+    ).strip()
+    same, other = (identity_of(ModelEncoder(partial(load_constant_model, value))) for value in (1.0, 2.0))
+    assert elsewhere == same != other
+
+
+def test_an_exported_model_is_known_by_its_files_and_not_by_its_batch_size(tmp_path):
+    for name in ("model.onnx", "tokenizer.json"):
+        (tmp_path / name).write_text("first")
+    model = OnnxModel(str(tmp_path))
+    first = identity_of(ModelEncoder(model))
+    assert identity_of(ModelEncoder(replace(model, batch_size=1))) == first
+    (tmp_path / "model.onnx").write_text("second")
+    assert identity_of(ModelEncoder(model)) != first
+
+
+def test_a_stopped_encoding_keeps_its_writes_and_only_a_new_model_replaces_them(spark, tmp_path):
+    def encode(name, value, fails_on=None):
+        class Model:
+            def encode(self, texts):
+                if fails_on in texts:
+                    raise OSError("the machine is gone")
+                return [[value]] * len(texts)
+
+        study = Study(spark, StudySettings("", str(tmp_path), encoder=ModelEncoder(Model, name)), posts)
+        return [vector for _, vector in tuples(study.run(["encode"]).vectors.read())]
+
+    posts = frame(spark, [(0, "early"), (39_000_000, "late")], "num bigint, title string")
+    with pytest.raises(Exception, match="the machine is gone"):
+        encode("first", 1, fails_on="late")
+    assert encode("first", 2) == [[1], [2]]
+    assert encode("second", 3) == [[3], [3]]
 
 
 def test_archives_to_described_topics(spark, data_dir):

@@ -14,7 +14,7 @@ from threadloom.operators.encoders import Encoder, HashingEncoder, ModelEncoder
 from threadloom.operators.records import KINDS
 from threadloom.plans import discovery, ingest, selection, streams, topics, vectors, vocabulary
 from threadloom.runtime import build_session
-from threadloom.settings import ClusterSettings, EventWindow, LayoutSettings
+from threadloom.settings import ClusterSettings, EventWindow, LayoutSettings, Selection
 from threadloom.sources.sentence_models import OnnxModel
 
 
@@ -33,6 +33,8 @@ def parse_study(text: str) -> StudySettings:
     readers = {
         "kind": KINDS.__getitem__,
         "encoder": _encoder,
+        "selection": lambda section: Selection(**section),
+        "profile_topics": lambda topics: topics if topics == "all" else tuple(topics),
         "layout": lambda section: LayoutSettings(**section),
         "clustering": lambda section: ClusterSettings(**section),
         "event": lambda section: EventWindow(**section),

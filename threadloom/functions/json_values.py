@@ -5,7 +5,7 @@ Fields are read as variants, which keep apart a missing key (SQL null), a JSON n
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,22 +14,34 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"\A-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 
 
-def parse_object(line: Column, keys: Iterable[str]) -> Column:
+def parse_object(line: Column, keys: Collection[str], as_text: Collection[str] = ()) -> Column:
     """A struct of the given top-level keys, or null unless the line is exactly one JSON object.
 
     Spark's parser ignores whatever follows the first value. So the line is parsed as the first element of an
     array whose second element holds the line's own hash: only a line that ends with its object leaves that
     element in place.
 
+    A variant cannot hold an object that repeats a key, so the values of the further keys ``as_text`` become strings
+    unless they are null. To tell a missing one from a null, the object is given the hash as their first value.
+
     The result is a generator of exactly one row, to be used at the top level of a ``select``. Filters cannot be
     pushed through it, so the line is parsed once however many fields are tested.
     """
     seal = F.xxhash64(line)
-    sealed = F.concat(F.lit("["), line, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    fields = ", ".join(f"`{key}` variant" for key in (*keys, "_seal"))
+    mark = seal.cast("string")
+    for key in as_text:
+        first_member = F.concat(F.lit(f'"{key}":'), mark, F.when(line.contains('"'), ",").otherwise(""))
+        line = F.overlay(line, first_member, F.instr(line, "{") + 1, 0)
+    sealed = F.concat(F.lit("["), line, F.lit(',{"_seal":'), mark, F.lit("}]"))
+    fields = ", ".join([*(f"`{key}` variant" for key in (*keys, "_seal")), *(f"`{key}` string" for key in as_text)])
 
     def unseal(values: Column) -> Column:
-        return F.when(F.try_variant_get(F.get(values, 1)["_seal"], "$", "bigint") == seal, F.get(values, 0))
+        record = F.get(values, 0)
+        for key in as_text:
+            text = F.get(values, 0)[key]
+            value = F.when(text.isNull(), F.parse_json(F.lit("null"))).when(text != mark, text.cast("variant"))
+            record = record.withField(key, value)
+        return F.when(F.try_variant_get(F.get(values, 1)["_seal"], "$", "bigint") == seal, record)
 
     return F.explode(F.transform(F.array(F.from_json(sealed, f"array<struct<{fields}>>", _STRICT)), unseal))
 

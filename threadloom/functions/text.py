@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import json
+import operator
 import re
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,6 +14,9 @@ from pyspark.sql import functions as F
 # A token is a run of two or more Unicode letters, numbers or underscores.
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
+# Up to this many keywords are compiled into the query. A longer list is looped over as one constant.
+COMPILED_KEYWORDS = 64
+
 
 def tokens(text: Column) -> Column:
     """The lower-cased tokens of the whole text, in order and with repeats. Null text has none."""
@@ -22,18 +28,30 @@ def mentions(text: Column, keyword: str) -> Column:
 
     ``%`` stands for any run of characters and ``_`` for any one; everything else is literal.
     """
-    literals = re.split("[%_]", keyword)
-    found = text.contains(max(literals, key=len))
-    if len(literals) == 1:
-        return found
+    literal, pattern = _search_forms(keyword)
     # The substring test spares most texts the far slower pattern match.
-    return found & text.like("%" + keyword.replace("\\", "\\\\") + "%")
+    return text.contains(literal) if literal == keyword else text.contains(literal) & text.like(pattern)
+
+
+def mentioned(text: Column, keywords: Sequence[str]) -> Column:
+    """An array of those keywords that the text :func:`mentions`, each once."""
+    keywords = sorted(set(keywords))
+    if 0 < len(keywords) <= COMPILED_KEYWORDS:
+        return F.array_compact(F.array(*(F.when(mentions(text, keyword), keyword) for keyword in keywords)))
+    forms = F.from_json(
+        F.lit(json.dumps([[keyword, *_search_forms(keyword)] for keyword in keywords])), "array<array<string>>"
+    )
+    found = F.filter(forms, lambda form: text.contains(form[1]) & ((form[0] == form[1]) | F.like(text, form[2])))
+    return F.transform(found, lambda form: form[0])
 
 
 def mentions_any(text: Column, keywords: Sequence[str]) -> Column:
-    """Whether the text :func:`mentions` any of the keywords. An empty list matches nothing."""
-    if len(keywords) <= 1:
-        return mentions(text, keywords[0]) if keywords else F.lit(False)
-    # Halving keeps the expression shallow however long the list is.
-    middle = len(keywords) // 2
-    return mentions_any(text, keywords[:middle]) | mentions_any(text, keywords[middle:])
+    """Whether the text :func:`mentions` any of the keywords, however many. An empty list matches nothing."""
+    if len(keywords) > COMPILED_KEYWORDS:
+        return F.size(mentioned(text, keywords)) > 0
+    return reduce(operator.or_, (mentions(text, keyword) for keyword in keywords), F.lit(False))
+
+
+def _search_forms(keyword: str) -> tuple[str, str]:
+    """A keyword's longest stretch without wildcards, and its ``LIKE`` pattern."""
+    return max(re.split("[%_]", keyword), key=len), "%" + keyword.replace("\\", "\\\\") + "%"

@@ -10,10 +10,18 @@ from threadloom.settings import EventWindow
 
 SECONDS_PER_DAY = 86_400
 
+# The first second of the year 1 and the last of the year 9999.
+_CALENDAR = (-62_135_596_800, 253_402_300_799)
+
+
+def valid_time(seconds: Column) -> Column:
+    """The instant, or null if no calendar holds it, as with a time given in microseconds."""
+    return F.when(seconds.between(*_CALENDAR), seconds)
+
 
 def utc_day(seconds: Column) -> Column:
-    """The UTC date of an instant."""
-    return F.date_from_unix_date(floor_div(seconds, SECONDS_PER_DAY).cast("int"))
+    """The UTC date of a :func:`valid_time`."""
+    return F.date_from_unix_date(floor_div(valid_time(seconds), SECONDS_PER_DAY).cast("int"))
 
 
 def within(seconds: Column, window: EventWindow) -> Column:

@@ -13,11 +13,13 @@ from threadloom import schemas
 from threadloom.jobs.vector_stores import replace_vectors
 from threadloom.operators.clustering import density_clusters
 from threadloom.operators.encoders import Encoder
-from threadloom.operators.layout import lay_out
+from threadloom.operators.layout import Layout, lay_out
+from threadloom.operators.neighbors import NearestTarget
 from threadloom.operators.records import SUBMISSIONS, RecordKind
 from threadloom.operators.selection import rows_of
-from threadloom.runtime import work_folder
-from threadloom.settings import ClusterSettings, LayoutSettings
+from threadloom.operators.skew import lookup_join
+from threadloom.runtime import checkpoint, work_folder
+from threadloom.settings import NOISE, ClusterSettings, LayoutSettings
 from threadloom.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -62,6 +64,11 @@ class Workspace:
         """The labelled posts, which all reports read."""
         return self.table("info")
 
+    @property
+    def placed(self) -> Table:
+        """``(num, coords, topic)`` of the posts that came after the study."""
+        return Table(self.spark, self.table("placed").path, f"{schemas.COORDINATES}, topic int")
+
     def table(self, name: str) -> Table:
         return Table(self.spark, f"{self.folder}/{self.kind.name}/studies/{self.name}/{name}")
 
@@ -125,6 +132,30 @@ def discover_topics(
     return ensure_clusters(space, posts, clustering, source)
 
 
+def place_new_posts(space: Workspace, vectors: DataFrame, settings: LayoutSettings = LayoutSettings()) -> DataFrame:
+    """Give the vectors that a stored study lacks a place in its layout and the topic of the nearest stored point.
+
+    They are appended to ``space.placed`` and returned; the study stays as it is, and no post is placed twice. If the
+    study has no vector with coordinates, the new posts have none either and are noise.
+    """
+    assignments = space.assignments.read()
+    # Places in an earlier layout mean nothing in this one.
+    if not space.placed.has(tag := fingerprint(space.assignments)):
+        space.placed.create(tag)
+    new = vectors.join(assignments.select("num").union(space.placed.read().select("num")), "num", "left_anti")
+    layout = Layout.stored(space.vectors.read(), assignments, settings)
+    if layout.index is None:
+        return space.placed.append(new.select("num", F.lit(NOISE).alias("topic")))
+    placed = checkpoint(layout.place(new))
+    nearest = NearestTarget(assignments.select("num", F.col("coords").alias("vector"))).find(
+        placed.toDF("num", "vector")
+    )
+    topics = lookup_join(
+        checkpoint(nearest), assignments.select(F.col("num").alias("target"), "topic"), "target", ["num"]
+    )
+    return space.placed.append(placed.join(topics, "num"))
+
+
 def ensure_layout(
     space: Workspace, posts: DataFrame, vectors: DataFrame, settings: LayoutSettings, source: str
 ) -> None:

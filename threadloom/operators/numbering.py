@@ -9,7 +9,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from threadloom.runtime import checkpoint
+from threadloom.functions.numbers import floor_div
+from threadloom.operators.skew import Lookup
+from threadloom.runtime import checkpoint, measured_checkpoint
+from threadloom.sources.archives import LINES_PER_RUN
+
+# An upper bound on the size of one run's offset, apart from the name of its group.
+_OFFSET_BYTES = 96
 
 
 def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start: int = 1) -> DataFrame:
@@ -17,7 +23,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
 
     The rows are sorted into ranges, and only one count per range is collected to offset them.
     """
-    ranges = _sorted_ranges(rows, order)
+    ranges = checkpoint(_sorted_ranges(rows, order))
     runs = {row[0]: row[1:] for row in ranges.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()}
     counts, firsts = zip(*(runs.get(part, (0, 0)) for part in range(max(runs, default=0) + 1)))
     shifts = np.array([before - first for before, first in zip(accumulate(counts, initial=start), firsts)])
@@ -26,15 +32,54 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
 
 def number_within(rows: DataFrame, group: str, order: Sequence[Column | str], name: str) -> DataFrame:
     """Number the rows of each non-null group from 1. A large group spans many ranges, each offset by those before."""
-    ranges = _sorted_ranges(rows, [group, *order])
+    extent = F.approx_count_distinct(F.xxhash64(group, "_range")), F.max(F.octet_length(F.col(group).cast("string")))
+    ranges, run_count, longest = measured_checkpoint(_sorted_ranges(rows, [group, *order]), *extent)
     runs = ranges.groupBy(group, "_range").agg(F.count("*").alias("_rows"), F.max("_serial").alias("_last"))
     so_far = F.sum("_rows").over(Window.partitionBy(group).orderBy("_range"))
     shifts = runs.select(group, "_range", (so_far - F.col("_last")).alias("_shift"))
+    shifts = Lookup(shifts, run_count * (_OFFSET_BYTES + (longest or 0))).join_side()
     return ranges.join(shifts, [group, "_range"]).select(
         *rows.columns, (F.col("_serial") + F.col("_shift")).alias(name)
     )
 
 
+def in_line_order(lines: DataFrame, apart_by: str) -> DataFrame:
+    """Sort each partition by ``apart_by``, ``file_name`` and ``line_no``, and mark each row's place in it."""
+    return _with_places(lines.sortWithinPartitions(apart_by, "file_name", "line_no"))
+
+
+def number_lines(lines: DataFrame, file_order: Sequence[Column | str], name: str, start: int) -> DataFrame:
+    """Number, by file and line, the stored rows of :func:`in_line_order` that have one value of ``apart_by``.
+
+    Only the counts of runs of lines are sorted and summed up, and the rows stay where they are. If partitions hold
+    interleaved lines, as they do not when read from archives, the rows of each run are brought together first.
+    """
+    lines = lines.withColumn("_run", F.struct("file_name", floor_div(F.col("line_no"), LINES_PER_RUN).alias("number")))
+    runs = lines.groupBy("_range", "file_name", "_run").agg(
+        F.count("*").alias("rows"),
+        F.min("_serial").alias("serial"),
+        F.min("line_no").alias("low"),
+        F.max("line_no").alias("high"),
+    )
+    so_far = Window.orderBy(*file_order, "_run", "low", "_range").rowsBetween(Window.unboundedPreceding, 0)
+    same_run = Window.partitionBy("_run").orderBy("low", "_range")
+    offsets = runs.withColumn("first", F.sum("rows").over(so_far) - F.col("rows") + start).select(
+        "_range",
+        "_run",
+        (F.col("first") - F.col("serial")).alias("_shift"),
+        F.first("first").over(same_run).alias("_run_start"),
+        (F.lag("high").over(same_run) > F.col("low")).alias("_interleaved"),
+    )
+    size = F.sum(_OFFSET_BYTES + F.octet_length("_run.file_name"))
+    offsets, size, interleaved = measured_checkpoint(offsets, size, F.count_if("_interleaved"))
+    if interleaved:
+        number = F.col("_run_start") + F.row_number().over(Window.partitionBy("_run").orderBy("line_no")) - 1
+    else:
+        number = F.col("_serial") + F.col("_shift")
+    numbered = lines.join(Lookup(offsets, size or 0).join_side(), ["_range", "_run"]).withColumn(name, number)
+    return numbered.drop("_serial", *offsets.columns)
+
+
 def rank_rows(
     rows: DataFrame, order: Sequence[Column | str], group: str | None = None, name: str = "rank"
 ) -> DataFrame:
@@ -46,8 +91,10 @@ def rank_rows(
 def _sorted_ranges(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Rows with their range and a serial number that is consecutive within it.
 
-    Range bounds come from a sample, so the result is checkpointed: every later reader must see the same ranges.
+    Range bounds come from a sample, so the result must be stored: every later reader must see the same ranges.
     """
-    ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    places = {"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    return checkpoint(ordered.withColumns(places))
+    return _with_places(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    return rows.withColumns({"_range": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()})

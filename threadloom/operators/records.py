@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from threadloom import schemas
 from threadloom.functions.json_values import as_type, is_json_null, parse_object
 from threadloom.runtime import spread
-from threadloom.settings import MIN_COMMENTS, MIN_SCORE, MIN_TEXT_LENGTH
+from threadloom.settings import MIN_COMMENTS, MIN_SCORE, MIN_TEXT_LENGTH, MONTHS
 
 KEPT, FILTERED, BAD = "kept", "filtered", "bad"
 
@@ -48,6 +48,10 @@ class RecordKind:
     quality_rules: Mapping[str, Rule]
     basic_rules: Mapping[str, Rule]
 
+    def file_prefixes(self, months: Sequence[str] = MONTHS) -> list[str]:
+        """How the names of the archives of these ``yyyy-mm`` months begin."""
+        return [self.file_prefix + month for month in months]
+
 
 SUBMISSIONS = RecordKind(
     name="submissions",
@@ -93,7 +97,7 @@ def parse_lines(lines: DataFrame, kind: RecordKind, quality_filter: bool = True)
     verdicts |= {key: rule(record[key], stored.get(key, F.lit(None))) for key, rule in rules.items()}
     return (
         spread(lines)
-        .select("*", parse_object(F.col("line"), {**fields, **rules}).alias("_record"))
+        .select("*", parse_object(F.col("line"), fields, sorted(rules.keys() - fields)).alias("_record"))
         .withColumn("_post", F.struct(*typed))
         .withColumn("_failure", F.coalesce(*(_failure(reason, passed) for reason, passed in verdicts.items())))
         .select(

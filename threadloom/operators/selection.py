@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.numbers import floor_div
 from threadloom.functions.times import within
+from threadloom.operators.sampling import stride_sample
 from threadloom.operators.skew import lookup_join
-from threadloom.settings import DELETED_AUTHOR, MIN_COMMENTS, MIN_SCORE, NOISE, EventWindow
+from threadloom.settings import DELETED_AUTHOR, MIN_COMMENTS, MIN_SCORE, NOISE, EventWindow, Selection
 
 
 def slice_posts(
@@ -41,6 +43,15 @@ def engaged(submissions: DataFrame, min_score: int = MIN_SCORE, min_comments: in
     return submissions.where((F.col("score") > min_score) & (F.col("num_comments") > min_comments))
 
 
+def select_posts(posts: DataFrame, selection: Selection) -> DataFrame:
+    """The posts of a :class:`Selection`. Only submissions can be engaged."""
+    posts = engaged(posts) if selection.engaged else posts
+    if selection == Selection(selection.engaged):
+        return posts
+    stop = sys.maxsize if selection.stop is None else selection.stop
+    return rows_of(posts, stride_sample(posts.select("num"), selection.start, stop, selection.step))
+
+
 def in_communities(posts: DataFrame, names: DataFrame | Sequence[str]) -> DataFrame:
     """The posts whose community is spelled exactly like one in a list, or in a table with a ``subreddit`` column."""
     if isinstance(names, DataFrame):

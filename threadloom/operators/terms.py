@@ -13,6 +13,7 @@ from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from threadloom import schemas
 from threadloom.functions.numbers import floor_div
 from threadloom.functions.text import tokens
 from threadloom.operators.numbering import number_rows
@@ -26,6 +27,15 @@ def english_stop_words(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(F.explode(F.lit(StopWordsRemover.loadDefaultStopWords("english"))).alias("word"))
 
 
+def read_stop_words(spark: SparkSession, path: str) -> DataFrame:
+    """A stop list from a ``.txt`` file of words, or else from a Parquet table with a ``word`` column."""
+    if not path.endswith(".txt"):
+        return spark.read.schema(schemas.STOP_WORDS).parquet(path)
+    return spark.read.text(path).select(
+        F.explode(F.regexp_extract_all(F.lower("value"), F.lit(r"\S+"), 0)).alias("word")
+    ).distinct()
+
+
 def without_stop_words(rows: DataFrame, stop_words: DataFrame) -> DataFrame:
     """The rows whose ``term`` is not a ``word`` of the stop list."""
     return rows.join(Lookup.of(stop_words).join_side(), F.col("term") == F.col("word"), "left_anti")
@@ -61,7 +71,7 @@ def tfidf_matrix(counts: DataFrame) -> DataFrame:
 
 def top_terms(counts: DataFrame, count: int = TOP_TERMS) -> DataFrame:
     """``(topic, rank, term, score)``: each topic's best terms, ties in code point order."""
-    weights = _weigh(counts, _vocabulary(counts))
+    weights = checkpoint(_weigh(counts, _vocabulary(counts)).select("topic", "term", "weight"))
     best = top_per_group(weights, ["topic"], [F.desc("weight"), "term"], count)
     return best.join(_lengths(weights), "topic").select(
         "topic", "rank", "term", (F.col("weight") / F.col("length")).alias("score")

@@ -9,16 +9,17 @@ from threadloom.jobs import discovery
 from threadloom.jobs.discovery import Workspace
 from threadloom.jobs.learning import learn_and_label
 from threadloom.jobs.study import Study, StudySettings
-from threadloom.operators import clustering, reachability
+from threadloom.operators import clustering, reachability, retention
+from threadloom.operators.activity import with_topic_counts
 from threadloom.operators.classifiers import TitleClassifier, VectorClassifier
 from threadloom.operators.layout import lay_out
-from threadloom.operators.records import COMMENTS
+from threadloom.operators.records import COMMENTS, SUBMISSIONS
 from threadloom.operators.sampling import fit_sample_size
 from threadloom.operators.selection import in_communities, rows_of
 from threadloom.operators.skew import lookup_join
 from threadloom.operators.terms import summarize_topics
 from threadloom.runtime import work_folder
-from threadloom.settings import PCA_COMPONENTS, ClusterSettings, LayoutSettings
+from threadloom.settings import PCA_COMPONENTS, ClusterSettings, LayoutSettings, Selection
 from threadloom.sources.dataset import Dataset
 from threadloom.sources.tables import Table
 
@@ -47,6 +48,21 @@ def reduce_posts_after_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return Workspace.temporary(spark).coordinates.replace(coordinates)
 
 
+def layout_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of every comment's true neighbours that the stored layout kept, to judge it before clustering."""
+    data = Dataset(spark, data_dir)
+    return retention.layout_retention(data["comment_vectors"], data["comment_coords"])
+
+
+def place_new_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the study of the comments, then give those that came after it a place and a topic without fitting again."""
+    data, space = Dataset(spark, data_dir), Workspace.temporary(spark, COMMENTS)
+    vectors, coordinates = data["comment_vectors"], data["comment_coords"]
+    space.vectors.replace(rows_of(vectors, coordinates))
+    space.assignments.replace(coordinates.join(clustering.density_clusters(coordinates), "num"))
+    return discovery.place_new_posts(space, vectors)
+
+
 def core_distances(spark: SparkSession, data_dir: str) -> DataFrame:
     """How isolated every comment is in the layout."""
     return reachability.core_distances(Dataset(spark, data_dir)["comment_coords"], ClusterSettings.min_samples)
@@ -103,17 +119,32 @@ def archive_to_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run a whole study on the archives, and return each post with its topic's size and leading term."""
     data = Dataset(spark, data_dir)
     settings = StudySettings(
-        archives=data.archive_folder(),
+        archives=data.archive_folder(SUBMISSIONS.file_prefixes()),
         output=work_folder(spark, "study"),
         stop_words=data.path("stop_words"),
         keywords=tuple(data.keywords()),
     )
-    space = Study(spark, settings).run()
-    leads = space.table("summary").read().where(F.col("rank") <= 1).withColumnRenamed("term", "lead_term")
-    described = lookup_join(space.info.read(), leads.select("topic", "size", "lead_term"), "topic", ["num"])
+    described = _described_posts(Study(spark, settings).run())
     return described.select("num", "id", "title", "coords", "topic", "size", "lead_term")
 
 
+def engaged_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Study the engaged submissions from stored vectors and without keywords, and profile every topic."""
+    data = Dataset(spark, data_dir)
+    settings = StudySettings(
+        archives=data_dir,
+        output=work_folder(spark, "study"),
+        name="engaged",
+        selection=Selection(engaged=True),
+        stop_words=data.path("stop_words"),
+        profile_topics="all",
+    )
+    study = Study(spark, settings, data["submissions"], data["submission_vectors"])
+    posts = _described_posts(study.run(["layout", "cluster", "summarize", "report"]))
+    columns = ["num", "subreddit", "author", "created_utc", "coords", "topic", "size", "lead_term"]
+    return with_topic_counts(posts.select(columns))
+
+
 def topic_from_title(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the known topics from titles, and label every submission that was not trained on."""
     data = Dataset(spark, data_dir)
@@ -126,3 +157,9 @@ def topic_from_vector(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     model = Table.temporary(spark, "vector_model")
     return learn_and_label(data["submission_vectors"], data["submission_topics"], VectorClassifier(), model).predictions
+
+
+def _described_posts(space: Workspace) -> DataFrame:
+    """A study's labelled posts with the ``size`` and ``lead_term`` of their topics."""
+    leads = space.table("summary").read().where(F.col("rank") <= 1).withColumnRenamed("term", "lead_term")
+    return lookup_join(space.info.read(), leads.select("topic", "size", "lead_term"), "topic", ["num"])

@@ -56,14 +56,15 @@ def ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the studied months of submission archives into a new table, with the quality filter on."""
     table = Table.temporary(spark, "submissions", SUBMISSIONS.schema)
-    load_archives(Dataset(spark, data_dir).archive_folder(), table, SUBMISSIONS)
+    load_archives(Dataset(spark, data_dir).archive_folder(SUBMISSIONS.file_prefixes()), table, SUBMISSIONS)
     return table.read()
 
 
 def ingest_comment_months_unfiltered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the studied months of comment archives in full into a new table."""
     table = Table.temporary(spark, "comments", COMMENTS.schema)
-    load_archives(Dataset(spark, data_dir).archive_folder(), table, COMMENTS, quality_filter=False)
+    folder = Dataset(spark, data_dir).archive_folder(COMMENTS.file_prefixes())
+    load_archives(folder, table, COMMENTS, quality_filter=False)
     return table.read()
 
 

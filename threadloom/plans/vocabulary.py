@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from threadloom.jobs.discovery import Workspace
 from threadloom.jobs.reports import focus_topic, keyword_report, write_topic_profile
-from threadloom.operators import keywords, similarity, terms
+from threadloom.operators import coherence, keywords, similarity, terms
 from threadloom.operators.selection import slice_posts
 from threadloom.settings import STUDIED_COMMUNITY, EventWindow
 from threadloom.sources.dataset import Dataset
@@ -38,6 +38,12 @@ def similar_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.similar_topics(top_terms(spark, data_dir))
 
 
+def topic_coherence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often every topic's ten best terms occur together, which tells real discussions from mixed clusters."""
+    data = Dataset(spark, data_dir)
+    return coherence.topic_coherence(data.labelled_submissions(), data["stop_words"])
+
+
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A quick estimate of every topic's most frequent terms."""
     data = Dataset(spark, data_dir)

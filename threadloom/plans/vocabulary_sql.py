@@ -37,6 +37,26 @@ TOPIC_SUMMARY = f"""
 SELECT topic, coalesce(rank, 0) AS rank, size, term, score
 FROM ({topics_sql.TOPIC_SIZES}) LEFT JOIN ({TOP_TERMS}) USING (topic)"""
 
+TOPIC_COHERENCE = f"""
+WITH {POSTS},
+best AS (SELECT topic, term FROM ({TOP_TERMS}) WHERE rank <= 10),
+holding AS (FROM (SELECT DISTINCT num, unnest({TITLE_TOKENS}) AS term FROM posts) SEMI JOIN best USING (term)),
+shares AS (
+    SELECT x.term AS a, y.term AS b, count(*) / (SELECT count(*) FROM posts) AS p
+    FROM holding x JOIN holding y USING (num) GROUP BY ALL
+),
+scored AS (
+    SELECT x.topic, count_if(ab.p IS NULL) AS unseen,
+           avg(CASE WHEN ab.p IS NULL THEN -1 WHEN ab.p = 1 THEN 1
+                    ELSE ln(ab.p / (aa.p * bb.p)) / -ln(ab.p) END) AS mean
+    FROM best x JOIN best y ON x.topic = y.topic AND x.term < y.term
+    JOIN shares aa ON aa.a = x.term AND aa.b = x.term JOIN shares bb ON bb.a = y.term AND bb.b = y.term
+    LEFT JOIN shares ab ON ab.a = x.term AND ab.b = y.term GROUP BY x.topic
+)
+SELECT topic, (SELECT count(*) FROM best WHERE best.topic = topics.topic)::INT AS terms,
+       coalesce(unseen, 0)::INT AS unseen_pairs, mean AS coherence
+FROM (SELECT DISTINCT topic FROM posts) topics LEFT JOIN scored USING (topic)"""
+
 SIMILAR_TOPICS = f"""
 WITH kept AS (SELECT * FROM ({TOP_TERMS}) WHERE topic <> -1),
 pairs AS (

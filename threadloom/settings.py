@@ -31,6 +31,16 @@ class EventWindow:
     before: int = 1592006399
 
 
+@dataclass(frozen=True)
+class Selection:
+    """Which posts a study looks at: all or the ``engaged`` ones, and of those a slice in order of their numbers."""
+
+    engaged: bool = False
+    start: int = 0
+    stop: int | None = None
+    step: int = 1
+
+
 @dataclass(frozen=True)
 class LayoutSettings:
     """How vectors are laid out by UMAP.

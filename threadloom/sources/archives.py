@@ -28,9 +28,11 @@ MAX_WINDOW_BYTES = 2**31
 TASK_BYTES = 32 << 20
 LARGE_ARCHIVE_BYTES = (1 << 20, 1 << 30)
 
+# Consecutive lines that stay together when a large archive is dealt out.
+LINES_PER_RUN = 4096
+
 _BATCH_BYTES = 8 << 20
 _FEED_BYTES = 8 << 10
-_LINES_PER_RUN = 1024
 _RAW_LINES = "file_name string, line_no bigint, line binary"
 _UNFINISHED = "_unfinished"
 
@@ -79,8 +81,9 @@ def read_lines(spark: SparkSession, archives: Sequence[Archive]) -> DataFrame:
 
     lines = _raw_lines(spark, small, min(len(small), tasks_for(small)))
     if large:
-        run = F.floor(F.col("line_no") / _LINES_PER_RUN)
-        lines = lines.unionByName(_raw_lines(spark, large, len(large)).repartition(tasks_for(large), "file_name", run))
+        tasks = tasks_for(large)
+        task = F.pmod(F.hash("file_name") + F.floor(F.col("line_no") / LINES_PER_RUN), F.lit(tasks)).cast("int")
+        lines = lines.unionByName(_raw_lines(spark, large, len(large)).repartitionById(tasks, task))
     return lines.withColumn("line", F.try_validate_utf8(F.col("line").cast("string")))
 
 

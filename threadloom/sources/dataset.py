@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import operator
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom import schemas
-from threadloom.runtime import collect_values, work_folder
+from threadloom.runtime import work_folder
 from threadloom.sources.archives import restore_files
 from threadloom.sources.files import Folder
 from threadloom.sources.tables import empty_frame
 
-MAX_KEYWORDS = 10_000
-
 TABLE_SCHEMAS = {
     # Raw input: whole archives, and the lines of archives that are unpacked but not loaded.
     "dump_files": schemas.ARCHIVE_FILES,
@@ -24,6 +26,7 @@ TABLE_SCHEMAS = {
     # Results of earlier stages, each for any part of the posts.
     "submission_vectors": schemas.VECTORS,
     "submission_topics": schemas.LABELS,
+    "comment_vectors": schemas.VECTORS,
     "comment_coords": schemas.COORDINATES,
     # Short lists that the analyst keeps.
     "search_terms": schemas.KEYWORDS,
@@ -56,14 +59,15 @@ class Dataset:
 
     def keywords(self) -> list[str]:
         """The analyst's keywords, each once."""
-        return collect_values(self["search_terms"], MAX_KEYWORDS)
+        return sorted(row.term for row in self["search_terms"].dropna().distinct().collect())
 
     def community_list(self, name: str) -> DataFrame:
         """The ``subreddit`` names on one hand-kept list."""
         return self["community_lists"].where(F.col("list_name") == name).select("subreddit")
 
-    def archive_folder(self) -> str:
-        """A new shared folder that holds the rows of ``dump_files`` as the files they were downloaded as."""
+    def archive_folder(self, prefixes: Sequence[str] = ("",)) -> str:
+        """A new shared folder with those rows of ``dump_files`` whose names start so, each as a file."""
         folder = work_folder(self.spark, "archives")
-        restore_files(self["dump_files"], folder)
+        wanted = reduce(operator.or_, (F.col("file_name").startswith(prefix) for prefix in prefixes), F.lit(False))
+        restore_files(self["dump_files"].where(wanted), folder)
         return folder

@@ -5,6 +5,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,6 +32,14 @@ class OnnxModel:
     def __call__(self) -> _OnnxSession:
         return _OnnxSession(self)
 
+    def files(self) -> tuple[bytes, bytes]:
+        """The tokenizer and the network."""
+        return read_first(self.folder, "tokenizer.json"), read_first(self.folder, "model.onnx", "onnx/model.onnx")
+
+    def identity(self) -> str:
+        """What decides the vectors: the content of the files and the window, but not where or how fast they run."""
+        return "-".join([*(hashlib.sha256(content).hexdigest() for content in self.files()), str(self.window)])
+
 
 class _OnnxSession:
     def __init__(self, model: OnnxModel) -> None:
@@ -38,14 +47,14 @@ class _OnnxSession:
         from tokenizers import Tokenizer
 
         self._batch_size = model.batch_size
-        self._tokenizer = Tokenizer.from_buffer(read_first(model.folder, "tokenizer.json"))
+        tokenizer, network = model.files()
+        self._tokenizer = Tokenizer.from_buffer(tokenizer)
         self._tokenizer.no_padding()
         self._tokenizer.enable_truncation(model.window)
 
         task = TaskContext.get()
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = task.cpus() if task else 1
-        network = read_first(model.folder, "model.onnx", "onnx/model.onnx")
         providers = [name for name in model.providers if name in onnxruntime.get_available_providers()]
         self._network = onnxruntime.InferenceSession(network, options, providers)
 

@@ -3,16 +3,16 @@ from functools import partial
 import pytest
 
 from tests.awkward_tables import submission_line
-from tests.support import assert_same_rows, frame, run_sql, tuples
+from tests.support import assert_same_rows, final_plan, frame, run_sql, tuples
 from threadloom import schemas
 from threadloom.jobs.loading import loaded_files
 from threadloom.operators.records import SUBMISSIONS
 from threadloom.plans import ingest_sql, streams
 from threadloom.sources.tables import Table
 from threadloom.streaming.monitors import DailyActivity, KeywordRanking, TopicTerms
-from threadloom.streaming.posts import load_arriving
+from threadloom.streaming.posts import label_arriving, labels_of, load_arriving
 from threadloom.streaming.sinks import KeyedTable
-from threadloom.streaming.sources import arriving_files, catch_up, replay
+from threadloom.streaming.sources import arriving_files, catch_up, replay, stream_session
 
 POSTS = "topic int, created_utc bigint, author string, subreddit string, title string"
 
@@ -84,6 +84,38 @@ def test_top_terms_are_current_after_each_batch(spark, tmp_path, deliver):
     assert tuples(terms.read()) == [(1, 1, "crane", 0.8)]
 
 
+def test_a_batch_reads_only_its_range_of_the_labels(spark, tmp_path, deliver, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    spark.range(100).selectExpr("id num", "int(id % 3) topic").write.parquet(str(tmp_path / "labels"))
+    labels, outbox = spark.read.parquet(str(tmp_path / "labels")), str(tmp_path / "outbox")
+    for rows in ([(97,), (100,)], [], [(5,)]):
+        deliver(partial(label_arriving, outbox=outbox, labels=labels), rows, "num bigint")
+    assert tuples(spark.read.parquet(f"{outbox}/*")) == [(5, 2), (97, 1)]
+    plan = final_plan(labels_of(frame(spark, [(90,), (95,)], "num bigint"), labels))
+    assert "GreaterThanOrEqual(num,90), LessThanOrEqual(num,95)" in plan
+
+
+def test_streams_get_settings_of_their_own(spark, configure):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    own, partitions = stream_session(spark, 2).conf, "spark.sql.shuffle.partitions"
+    assert own.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert (own.get(partitions), spark.conf.get(partitions)) == ("2", "8")
+
+
+def test_appended_batches_are_compacted(spark, tmp_path, deliver, monkeypatch):
+    monkeypatch.setattr("threadloom.streaming.sinks.COMPACT_AFTER", 2)
+    table = Table(spark, tmp_path / "table", schemas.SUBMISSIONS)
+    for line, post in enumerate("abcde"):
+        deliver(
+            partial(load_arriving, table=table, kind=SUBMISSIONS),
+            [("z", line, submission_line(id=post))],
+            schemas.LINES,
+        )
+    assert tuples(table.read().select("num", "id")) == list(enumerate("abcde"))
+    assert tuples(loaded_files(table)) == [("z", 5, 5, 0, 0)]
+    assert (len(table.folders()), len(table.unused_folders())) == (2, 6)
+
+
 def test_upserts_survive_compaction(spark, tmp_path, monkeypatch):
     monkeypatch.setattr("threadloom.streaming.sinks.COMPACT_AFTER", 2)
     table = KeyedTable(spark, str(tmp_path), "key string, value int", ["key"])

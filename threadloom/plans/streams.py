@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter
 
 from threadloom.operators.centres import topic_centres
 from threadloom.operators.encoders import HashingEncoder
@@ -13,8 +14,15 @@ from threadloom.runtime import work_folder
 from threadloom.sources.dataset import Dataset
 from threadloom.sources.tables import Table
 from threadloom.streaming.monitors import DailyActivity, KeywordRanking, LineAudit, TopicTerms
-from threadloom.streaming.posts import ASSIGNED_TOPICS, LINE_VECTORS, assign_arriving, encode_arriving, load_arriving
-from threadloom.streaming.sources import replay
+from threadloom.streaming.posts import (
+    ASSIGNED_TOPICS,
+    LINE_VECTORS,
+    assign_arriving,
+    encode_arriving,
+    label_arriving,
+    load_arriving,
+)
+from threadloom.streaming.sources import arriving_files, catch_up, replay
 
 
 def stream_ingest_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +75,11 @@ def stream_topic_terms(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _monitor_submissions(data: Dataset, monitor: DailyActivity | KeywordRanking | TopicTerms) -> DataFrame:
-    labels = data["submission_topics"]
-    replay(data["submissions"], lambda posts, progress: monitor.follow(posts.join(labels, "num"), progress))
+    outbox, schema = work_folder(data.spark, "labelled"), data.labelled_submissions().schema
+
+    def label_and_follow(posts: DataFrame, progress: str) -> DataStreamWriter:
+        catch_up(label_arriving(posts, f"{progress}/labels", outbox, data["submission_topics"]))
+        return monitor.follow(arriving_files(posts.sparkSession, f"{outbox}/*", schema), f"{progress}/monitor")
+
+    replay(data["submissions"], label_and_follow)
     return monitor.read()

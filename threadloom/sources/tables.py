@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 from threadloom.runtime import in_parallel, work_folder
 from threadloom.sources.files import Folder
 
-_WRITE_NAME = re.compile(r"\d+-(append|replace)-")
+_WRITE_NAME = re.compile(r"\d+-(append|replace|merge)-")
 
 
 def conform(rows: DataFrame, schema: str) -> DataFrame:
@@ -80,17 +80,19 @@ class Table:
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag is part of the table."""
-        return any(write.tag == tag for write in self._current())
+        return any(write.tag == tag and write.mode != "merge" for write in self._current())
 
     def folders(self) -> list[str]:
         """The Parquet folders that make up the table now, for any tool to read."""
-        return [f"{self.path}/{write.name}/rows" for write in self._current()]
+        return [f"{self.path}/{write.name}/rows" for write, _ in self._holding_rows()]
 
     def unused_folders(self) -> list[str]:
-        """Replaced and unfinished writes, which the table's owner may delete while no job is running."""
+        """Replaced, merged and unfinished writes, which the table's owner may delete while no job is running."""
         used = {write.name for write in self._current()}
+        merged = used - {write.name for write, _ in self._holding_rows()}
         written = (name for name in Folder(self.spark, self.path).names() if _WRITE_NAME.match(name))
-        return [f"{self.path}/{name}" for name in written if name not in used]
+        unused = [name for name in written if name not in used] + [f"{name}/rows" for name in sorted(merged)]
+        return [f"{self.path}/{name}" for name in unused]
 
     def read(self) -> DataFrame:
         return self._read(self.folders(), self.schema)
@@ -98,7 +100,8 @@ class Table:
     def read_attachment(self, name: str, schema: str, last_write_only: bool = False) -> DataFrame:
         """The attachments of that name, over all the table's writes that have one."""
         folder = Folder(self.spark, self.path)
-        wanted = [f"{write.name}/{name}" for write in self._current()[-1 if last_write_only else 0 :]]
+        writes = [write for write in self._current() if write.mode != "merge"]
+        wanted = [f"{write.name}/{name}" for write in writes[-1 if last_write_only else 0 :]]
         return self._read([f"{self.path}/{attachment}" for attachment in wanted if folder.has(attachment)], schema)
 
     def create(self, tag: str = "") -> None:
@@ -113,6 +116,23 @@ class Table:
         """Make ``rows`` the whole table, whatever it held before, and return it as stored."""
         return self._write("replace", rows, tag, attachments)
 
+    def compact(self, fan_in: int) -> None:
+        """Rewrite the last ``fan_in`` folders as one while they each stand for the same number of writes.
+
+        Called after every append, this keeps the folders, and the times that a row is rewritten, logarithmic in the
+        writes.
+        """
+        while len(last := self._holding_rows()[-fan_in:]) == fan_in and last[0][1] <= last[-1][1]:
+            self._write("merge", self._read(self.folders()[-fan_in:], self.schema), str(fan_in), {})
+
+    def _holding_rows(self) -> list[tuple[_Write, int]]:
+        """The writes whose rows count, each with the number of writes merged into it. A merge's tag is its fan-in."""
+        stack = []
+        for write in self._current():
+            merged = [stack.pop()[1] for _ in range(int(write.tag))] if write.mode == "merge" else [1]
+            stack.append((write, sum(merged)))
+        return stack
+
     def _writes(self) -> list[_Write]:
         return [_Write(*name.split("-", 3)) for name in self._finished.names()]
 

@@ -5,6 +5,8 @@ Each returns a writer for the caller to start, and keeps its progress in the sha
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -13,9 +15,11 @@ from threadloom.jobs.loading import load_lines
 from threadloom.operators.centres import NearestTopic
 from threadloom.operators.encoders import Encoder, encode_posts
 from threadloom.operators.records import RecordKind, count_lines, kept_posts, parse_lines
+from threadloom.operators.skew import Lookup
 from threadloom.runtime import checkpoint
+from threadloom.sources.files import Folder
 from threadloom.sources.tables import Table
-from threadloom.streaming.sinks import each_batch
+from threadloom.streaming.sinks import batch_tag, each_batch
 
 LINE_VECTORS = "file_name string, line_no bigint, id string, embedding array<float>"
 ASSIGNED_TOPICS = "num bigint, topic int, distance double"
@@ -52,9 +56,30 @@ def assign_arriving(
     nearest = NearestTopic(centres)
 
     def write(batch: DataFrame, tag: str) -> None:
-        # New posts have high numbers, so their range spares the scan most of the known labels.
-        low, high = batch.agg(F.min("num"), F.max("num")).collect()[0]
-        unlabelled = batch.join(known_labels.where(F.col("num").between(low, high)), "num", "left_anti")
-        table.append(nearest.assign(unlabelled), tag)
+        table.append(nearest.assign(batch.join(labels_of(batch, known_labels), "num", "left_anti")), tag)
 
     return each_batch(vectors, progress, table, write)
+
+
+def label_arriving(posts: DataFrame, progress: str, outbox: str, labels: DataFrame) -> DataStreamWriter:
+    """Hand the arriving posts that have a label on to ``<outbox>/*``, where any number of monitors can follow them.
+
+    Joining the stream itself to the labels would read all of them for every batch. Each batch is written out of sight
+    and then moved in under its tag, so that it appears once and whole.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        folder, tag = Folder(batch.sparkSession, outbox), batch_tag(batch, batch_id)
+        if not folder.has(tag):
+            attempt = f"_unfinished/_{uuid.uuid4().hex}"
+            batch.join(labels_of(batch, labels), "num").write.parquet(f"{outbox}/{attempt}")
+            folder.rename(attempt, tag)
+
+    return posts.writeStream.option("checkpointLocation", progress).foreachBatch(write)
+
+
+def labels_of(batch: DataFrame, labels: DataFrame) -> DataFrame:
+    """The labels of a batch's numbers. New posts have high numbers, so their range spares the scan most labels."""
+    nums = Lookup.of(batch.select("num"))
+    low, high = nums.rows.agg(F.min("num"), F.max("num")).collect()[0]
+    return labels.where(F.col("num").between(low, high)).join(nums.join_side(), "num", "left_semi")

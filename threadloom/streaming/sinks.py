@@ -15,10 +15,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from threadloom.runtime import checkpoint
 from threadloom.sources.tables import Table
 
-# Upserts that pile up before a keyed table is rewritten as one.
+# Appends or upserts that pile up before they are rewritten as one.
 COMPACT_AFTER = 32
 
 
+def batch_tag(batch: DataFrame, batch_id: int) -> str:
+    """A name that a batch keeps when it is repeated, and that no batch of another stream has."""
+    return f"{batch.sparkSession.sparkContext.getLocalProperty('sql.streaming.queryId')}-{batch_id}"
+
+
 def each_batch(
     stream: DataFrame, progress: str, table: Table, write: Callable[[DataFrame, str], object], mode: str = "append"
 ) -> DataStreamWriter:
@@ -29,12 +34,13 @@ def each_batch(
     """
 
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        tag = f"{stream_id}-{batch_id}"
+        tag = batch_tag(batch, batch_id)
         # A batch of updates advances the stream's state as it is computed: exactly once, even if it is not written.
         rows = checkpoint(batch) if mode == "update" else batch
         if not table.has(tag):
             write(rows, tag)
+        if mode == "append":
+            table.compact(COMPACT_AFTER)
 
     return stream.writeStream.outputMode(mode).option("checkpointLocation", progress).foreachBatch(write_once)
 

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,18 +23,17 @@ def arriving_files(
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(path)
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, at_most: int) -> Iterator[None]:
-    """Limit the partitions of streams that are first started in this context.
+def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A copy of the session with at most that many partitions, which leaves the settings of other jobs alone.
 
     Spark merges small partitions in batch jobs, but a stream keeps its own and commits each one in every batch.
     """
-    configured = spark.conf.get(_SHUFFLE_PARTITIONS)
-    spark.conf.set(_SHUFFLE_PARTITIONS, min(int(configured), at_most))
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_PARTITIONS, configured)
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set(_SHUFFLE_PARTITIONS, min(int(spark.conf.get(_SHUFFLE_PARTITIONS)), state_partitions))
+    return session
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -58,5 +56,5 @@ def replay(rows: DataFrame, job: Callable[[DataFrame, str], DataStreamWriter], d
     for number, name in enumerate(waiting):
         Folder(spark, path).rename(f"waiting/{name}", f"arrived/{number}")
         files = len(Folder(spark, f"{path}/arrived/{number}").names())
-        with state_partitions(spark, at_most=max(files, parallelism(spark))):
-            catch_up(job(arriving_files(spark, f"{path}/arrived/*", rows.schema), f"{path}/progress"))
+        session = stream_session(spark, max(files, parallelism(spark)))
+        catch_up(job(arriving_files(session, f"{path}/arrived/*", rows.schema), f"{path}/progress"))

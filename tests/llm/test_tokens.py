@@ -48,7 +48,15 @@ def test_a_tokenizer_that_marks_the_start_of_a_text_gets_whole_texts():
 
 @pytest.mark.parametrize(
     "ids",
-    [[], [7], [3] * 1_001, [1, 2, 3] * 500, [61_000, 5] * 99, [65_535, 0] * 99, np.random.default_rng(0).zipf(1.3, 50_000) % 99_991],
+    [
+        [],
+        [7],
+        [3] * 1_001,
+        [1, 2, 3] * 500,
+        [61_000, 5] * 99,
+        [65_535, 0] * 99,
+        np.random.default_rng(0).zipf(1.3, 50_000) % 99_991,
+    ],
     ids=["empty", "single", "run", "cycle", "narrow", "wide", "skewed"],
 )
 def test_a_grammar_gives_back_any_range(ids):
@@ -80,14 +88,18 @@ def test_stored_documents_come_back_from_their_files(spark, data_dir):
 
 
 def test_odd_rows_in_many_parts_and_shards_and_read_by_range(spark, odd_docs, tmp_path, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
+    configure(
+        {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.execution.arrow.maxRecordsPerBatch": "1"}
+    )
     store = TokenStore(spark, str(tmp_path))
     store.write(odd_docs, tokenizer_file(STORE_TOKENIZER), 2, shard_tokens=100)
     doc_ids, starts, lengths, ids = zip(*store.read().orderBy("start").collect())
     assert doc_ids == (-4, 1, 2, 3, 5, 5, 5, 6, 2**62, None, None)
     assert starts == tuple(accumulate(lengths[:-1], initial=0))
     odd_ids, texts, _ = zip(*odd_rows())
-    assert in_order(zip(doc_ids, map(unpacked, ids))) == in_order(zip(odd_ids, brute_force.token_ids(STORE_TOKENIZER, texts, 2)))
+    assert in_order(zip(doc_ids, map(unpacked, ids))) == in_order(
+        zip(odd_ids, brute_force.token_ids(STORE_TOKENIZER, texts, 2))
+    )
     some = b"".join(row.ids for row in store.read(17, 5_000).orderBy("start").collect())
     assert unpacked(some) == unpacked(b"".join(ids))[17:5_000]
 
@@ -139,6 +151,12 @@ def test_many_groups_and_one_that_identical_rows_overfill(spark):
     assert assert_packed(pieces.collect(), rows, 128) < 0.15
 
 
+def test_a_document_and_its_repeat_share_no_sequence(spark):
+    docs = documents(spark, [(number, prose(number, 10)) for number in range(200)] * 2)
+    pieces = pack_documents(docs, tokenizer_file(PACK_TOKENIZER), 1)
+    assert pieces.select("doc_id", "sequence_id").distinct().count() == 400
+
+
 def test_sequences_are_padded_unless_they_end_at_a_power_of_two(spark):
     docs = documents(spark, [(1, " a" * 9), (2, " b" * 3), (3, " c" * 7)])
     pieces = pack_documents(docs, tokenizer_file(PACK_TOKENIZER), 1, capacity=16)

@@ -37,7 +37,8 @@ def pack_documents(
 
     Returns one row per piece: where it ``start``s among the ``doc_tokens`` ids of its document, its ``length``, its
     ``sequence_id``, its gapless ``offset`` there, and its ``ids`` as little-endian 32-bit integers. An empty text is
-    the end id alone. Every input row is packed, also if its ``doc_id`` is null or repeated; ``row_id`` tells them apart.
+    the end id alone. Every input row is packed, also if its ``doc_id`` is null or repeated; ``row_id`` tells them
+    apart.
     """
     if capacity < 1:
         raise ValueError("a sequence must hold at least one id")
@@ -56,7 +57,7 @@ def pack_documents(
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = 2048) -> DataFrame:
-    """``(sequence_id, n_tokens, ids)``: the pieces joined and padded to ``capacity``, unless they end at a power of two."""
+    """``(sequence_id, n_tokens, ids)``: the pieces joined, and padded unless they end at a power of two."""
     ordered = F.sort_array(F.collect_list(F.struct("offset", "ids")))
     joined = pieces.groupBy("sequence_id").agg(
         F.sum("length").alias("n_tokens"),
@@ -96,12 +97,23 @@ def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray
     return places[:, 0], places[:, 1]
 
 
+def _parts(batches: Iterable[pa.RecordBatch], most_bytes: int) -> Iterator[tuple[int, pa.Table]]:
+    """The documents that are packed together.
+
+    Identical rows fall into one group however many they are, so an oversized group is cut into parts. They are also
+    equally long and would end up side by side in one sequence, so a group that has any is dealt into two halves.
+    """
+    for group, docs in bounded_runs(batches, "group", most_bytes):
+        halves = 1 if len(docs["draw"].unique()) == len(docs) else 2
+        for half in range(halves):
+            yield group, docs[half::halves]
+
+
 def _pack_groups(
     encoder: DocumentEncoder, capacity: int, most_bytes: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """Identical rows fall into one group however many they are, so an oversized group is packed in several parts."""
     sequences, rows = Counter(), Counter()
-    for group, docs in bounded_runs(batches, "group", most_bytes):
+    for group, docs in _parts(batches, most_bytes):
         ids, bounds = encoder.encode(docs["text"])
         doc_tokens = np.diff(bounds)
         counts = -(-doc_tokens // capacity)

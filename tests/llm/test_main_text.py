@@ -56,21 +56,39 @@ def test_a_page_with_every_kind_of_clutter(model):
     <section id="comments"><h3>Comments</h3><article><p>{prose(6, 70)}.</p></article></section></article>
     <form><p>Join our list today.</p><input name="mail"></form></main>
     <div class="sidebar"><p>{prose(7, 60)}.</p></div><footer>{prose(8, 20)}.</footer></body></html>"""
-    assert main_text(page, model).split("\n") == ["Ferry & crane", FIRST, "Later", "A linked word.", "One", "Two", SECOND]
+    assert main_text(page, model).split("\n") == [
+        "Ferry & crane", FIRST, "Later", "A linked word.", "One", "Two", SECOND
+    ]
 
 
 def test_pages_without_landmarks(model):
-    page = f"""<div><a>Home</a> | <a>News</a></div><div><h1>Ferry news</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div>
+    page = f"""<div><a>Home</a> | <a>News</a></div>
+    <div><h1>Ferry news</h1><p>{FIRST}</p><p>Yes.</p><p>{SECOND}</p></div>
     <div><ul><li><a>Older story</a><li><a>Newer story</a></ul></div><div>&copy; 2020 The Daily Dock</div>"""
     assert main_text(page, model).split("\n") == ["Ferry news", FIRST, "Yes.", SECOND]
     assert main_text(f"<p>{FIRST}</p>", model) == main_text(FIRST, model) == FIRST
+    assert main_text("<p>Hello</p>", model) == main_text("<header>Site</header><p>Hello</p>", model) == "Hello"
+
+
+@pytest.mark.parametrize(
+    "frame_of_page",
+    [
+        "<form><article>",
+        '<div class="layout with-sidebar"><article class="tag-social">',
+        '<div id="sidebar-grid"><main>',
+    ],
+)
+def test_frames_around_the_whole_page_do_not_hide_it(model, frame_of_page):
+    assert main_text(f"{frame_of_page}<p>{FIRST}<aside>{SECOND}", model) == FIRST
 
 
 def test_labelled_pages_change_the_model(spark, model):
     def page(number):
         return f"<article><p>{prose(number, 30)}.</p><address>{prose(-number, 30)}.</address></article>"
 
-    labelled = frame(spark, [(page(n), f"{prose(n, 30)}.") for n in range(1, 60)] + [(None, None)], "html string, text string")
+    labelled = frame(
+        spark, [(page(n), f"{prose(n, 30)}.") for n in range(1, 60)] + [(None, None)], "html string, text string"
+    )
     assert "\n" in main_text(page(99), model)
     assert main_text(page(99), train_block_model(labelled=labelled)) == f"{prose(99, 30)}."
 

@@ -9,26 +9,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.llm.crf import ChainModel
+from threadloom.llm.crf import Chain, ChainModel
 from threadloom.llm.page_blocks import Page
 from threadloom.llm.page_layouts import layout_examples
 
 # The training sample: at most this many pages from each table, none of them larger than this.
-TRAINING_PAGES = 200
+TRAINING_PAGES = 100
 TRAINING_PAGE_BYTES = 256 << 10
-LAYOUT_PAGES = 450
+LAYOUT_PAGES = 300
 
 
 def train_block_model(
-    pages: DataFrame | None = None, labelled: DataFrame | None = None, training_pages: int = TRAINING_PAGES, seed: int = 0
+    pages: DataFrame | None = None,
+    labelled: DataFrame | None = None,
+    training_pages: int = TRAINING_PAGES,
+    seed: int = 0,
 ) -> ChainModel:
     """Fit a model on labelled pages of up to three origins.
 
-    These are the built-in layouts, a seeded sample of ``labelled`` rows of ``(html, text)``, and a seeded sample of those
-    ``pages`` that label themselves with an ``article`` or ``main`` element. Sampled pages are also shown with their
-    landmarks hidden, so that the model learns to do without them.
+    These are the built-in layouts, a seeded sample of ``labelled`` rows of ``(html, text)``, and a seeded sample of
+    those ``pages`` that label themselves with an ``article`` or ``main`` element. So that the model can do with either
+    kind of evidence alone, sampled pages are also shown without their landmarks, and layouts with nothing else.
     """
     examples = [(page.chain(), labels) for page, labels in _aligned(layout_examples(LAYOUT_PAGES, seed))]
+    examples += [(_landmarks_only(chain), labels) for chain, labels in examples]
     sampled = []
     if labelled is not None:
         sampled += _aligned(_sample(labelled.select("html", "text").dropna(), training_pages, seed))
@@ -36,7 +40,7 @@ def train_block_model(
         marked = pages.select("html").where(F.col("html").contains("<article") | F.col("html").contains("<main"))
         parsed = (Page.parse(html) for (html,) in _sample(marked, training_pages, seed))
         sampled += [(page, labels) for page in parsed if any(labels := page.marked_as_content())]
-    examples += [(page.chain(with_zones), labels) for page, labels in sampled for with_zones in (True, False)]
+    examples += [(view.chain(), labels) for page, labels in sampled for view in (page, page.without_landmarks())]
     return ChainModel.fit(examples)
 
 
@@ -59,9 +63,16 @@ def main_text(html: str | None, model: ChainModel) -> str:
     return "\n".join(block.text for block, is_main in zip(page.blocks, model.decode(page.chain())) if is_main)
 
 
+def _landmarks_only(chain: Chain) -> Chain:
+    features = [[name for name in names if name.startswith(("zone=", "within="))] for names in chain.features]
+    return Chain(features, chain.joined)
+
+
 def _sample(pages: DataFrame, count: int, seed: int) -> list[tuple]:
     """Copies of a page draw the same lot, and count once."""
-    drawn = pages.where(F.octet_length("html") <= TRAINING_PAGE_BYTES).withColumn("lot", F.xxhash64(F.lit(seed), "html"))
+    drawn = pages.where(F.octet_length("html") <= TRAINING_PAGE_BYTES).withColumn(
+        "lot", F.xxhash64(F.lit(seed), "html")
+    )
     lots = [row.lot for row in drawn.select("lot").distinct().orderBy("lot").limit(count).collect()]
     return sorted(map(tuple, drawn.where(F.col("lot").isin(lots)).dropDuplicates(["lot"]).drop("lot").collect()))
 

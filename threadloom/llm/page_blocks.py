@@ -13,19 +13,31 @@ from threadloom.llm.crf import Chain
 # Elements by their role in HTML.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _BLOCKS = _HEADINGS | frozenset(
-    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer
-    form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
+    """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
+    footer form header hgroup hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead tr
+    ul""".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_NOT_TEXT = frozenset("audio button canvas iframe noscript object script select style svg template textarea title video".split())
+_NOT_TEXT = frozenset(
+    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
+)
 # Elements that organise running text; the others hold whole parts of a page.
 _TEXT_BLOCKS = _HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 # An element of the key's kind ends an open one of these kinds.
-_ENDS = {"li": ("li",), "dd": ("dd", "dt"), "dt": ("dd", "dt"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+_ENDS = {
+    "li": ("li",),
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # The parts of a page, with the tags, and the words in class, id or role, that usually name them.
 CONTENT = "content"
-_ZONE_TAGS = {"article": CONTENT, "main": CONTENT, "nav": "menu", "menu": "menu", "header": "header", "footer": "footer"}
+_ZONE_TAGS = {
+    "article": CONTENT, "main": CONTENT, "nav": "menu", "menu": "menu", "header": "header", "footer": "footer"
+}
 _ZONE_TAGS |= {"aside": "sidebar", "form": "form", "dialog": "notice"}
 ZONE_WORDS = {
     "comments": "comment comments discussion disqus replies reply respond".split(),
@@ -38,6 +50,8 @@ ZONE_WORDS = {
     "header": "banner header masthead topbar".split(),
     CONTENT: "article content entry main post story".split(),
 }
+# A name such as "has-sidebar" or "tag-social" tells what an element holds or is about, not what it is.
+_ASIDE_NAME = re.compile(r"\b(?:has|with|without|no|tag|category)[-_]\S+")
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _LONG_REFERENCE = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
@@ -77,22 +91,36 @@ class Page:
         """For each block, whether the page's own markup calls it content and nothing else."""
         return [block.context.zones == (CONTENT,) for block in self.blocks]
 
-    def chain(self, with_zones: bool = True) -> Chain:
+    def without_landmarks(self) -> Page:
+        """The page as if all its parts were nameless ``div`` elements."""
+
+        def plain(tag: str) -> str:
+            return "div" if tag in _ZONE_TAGS else tag
+
+        def unmarked(context: Context) -> Context:
+            ancestors = frozenset(map(plain, context.ancestors))
+            return context._replace(block_tag=plain(context.block_tag), zones=(), ancestors=ancestors)
+
+        return Page([block._replace(context=unmarked(block.context)) for block in self.blocks])
+
+    def chain(self) -> Chain:
         """The features of every block, and whether it shares its container with the block before."""
         prose = Counter()
         for block in self.blocks:
             prose[block.context.container] += len(block.text) * (1 - block.link_share)
         most = max(prose.values(), default=0) or 1
-        has_content = with_zones and any(self.marked_as_content())
+        has_content = any(self.marked_as_content())
+        has_zones = any(block.context.zones for block in self.blocks)
+        no_zone = "outside" if has_content else "remainder" if has_zones or len(prose) == 1 else "unmarked"
         features, joined, previous = [], [], None
         for text, link_share, context in self.blocks:
-            zones = context.zones if with_zones else ()
+            zones = context.zones
             own = [
                 "bias",
                 f"tag={context.block_tag}",
-                f"zone={zones[-1] if zones else 'outside' if has_content else 'unmarked'}",
+                f"zone={zones[-1] if zones else no_zone}",
                 *(f"within={zone}" for zone in zones if zone != CONTENT),
-                *(f"ancestor={tag}" for tag in sorted(context.ancestors) if with_zones or tag not in _ZONE_TAGS),
+                *(f"ancestor={tag}" for tag in sorted(context.ancestors)),
             ]
             wording = [
                 f"words={min((text.count(' ') + 1).bit_length(), 7)}",
@@ -103,7 +131,7 @@ class Page:
                 f"container_prose={int(4 * prose[context.container] / most)}",
             ]
             # Wording says more where markup is silent, so it has separate weights there.
-            features.append(own + (wording if zones or has_content else [f"unmarked_{name}" for name in wording]))
+            features.append(own + (wording if has_zones else [f"unmarked_{name}" for name in wording]))
             joined.append(context.container == previous)
             previous = context.container
         return Chain(features, joined)
@@ -161,6 +189,8 @@ class _BlockParser(HTMLParser):
         zone = _zone(tag, attrs, "article" in ancestors)
         if tag in _BLOCKS:
             block_tag, ancestors = tag, ancestors | {tag}
+            # Whatever holds the main element, or a form that holds an article, only frames the page.
+            zones = () if tag == "main" or (tag, zones) == ("article", ("form",)) else zones
             zones = (*(outer for outer in zones if outer != zone), zone) if zone else zones
             if tag not in _TEXT_BLOCKS:
                 container = self._containers = self._containers + 1
@@ -182,6 +212,6 @@ def _zone(tag: str, attrs: dict[str, str | None], in_article: bool) -> str | Non
     zone = _ZONE_TAGS.get(tag)
     if attrs and tag not in ("html", "body") and zone in (None, CONTENT):
         names = " ".join(attrs.get(name) or "" for name in ("class", "id", "role"))
-        words = {word.lower() for word in _NAME_WORD.findall(names)}
+        words = {word.lower() for word in _NAME_WORD.findall(_ASIDE_NAME.sub("", names))}
         zone = next((named for named, cues in ZONE_WORDS.items() if not words.isdisjoint(cues)), zone)
     return None if zone == "header" and in_article else zone

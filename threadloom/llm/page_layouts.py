@@ -1,4 +1,4 @@
-"""Labelled pages in common layouts, with made-up filler text, so that a model also knows layouts that its sample lacks."""
+"""Labelled pages in common layouts, with made-up filler text, which teach a model the layouts its sample lacks."""
 
 from __future__ import annotations
 
@@ -23,6 +23,8 @@ class _Composer:
 
     def page(self) -> tuple[str, str]:
         article, lines = self._article()
+        if self._chance.random() < 0.1:
+            return article, "\n".join(lines)
         middle = self._some("sidebar") + article + self._some("advert", "comments", "form", "sidebar")
         if self._chance.random() < 0.4:
             middle = self._wrap(CONTENT, middle)
@@ -34,8 +36,19 @@ class _Composer:
         parts = [f"<h1>{title}</h1>" for title in lines]
         forms = [
             *["<p>{}</p>"] * 10,
-            *("<h2>{}</h2>", "<h3>{}</h3>", "<ul><li>{}</li></ul>", "<ol><li>{}</li></ol>", "<pre>{}</pre>", "<div>{}</div>"),
-            *("<blockquote><p>{}</p></blockquote>", "<table><tr><td>{}</td></tr></table>", "<section><p>{}</p></section>"),
+            *(
+                "<h2>{}</h2>",
+                "<h3>{}</h3>",
+                "<ul><li>{}</li></ul>",
+                "<ol><li>{}</li></ol>",
+                "<pre>{}</pre>",
+                "<div>{}</div>",
+            ),
+            *(
+                "<blockquote><p>{}</p></blockquote>",
+                "<table><tr><td>{}</td></tr></table>",
+                "<section><p>{}</p></section>",
+            ),
         ]
         for form in self._chance.choices(forms, k=self._chance.randint(1, 9)):
             is_short = "<p>" not in form or self._chance.random() < 0.2
@@ -43,8 +56,13 @@ class _Composer:
             is_link = self._style != "plain" and self._chance.random() < 0.05
             parts.append(form.format(f"<a>{lines[-1]}</a>" if is_link else lines[-1]))
             if self._style != "plain" and self._chance.random() < 0.2:
-                parts.append(self._part(self._chance.choice(["advert", "sidebar", "menu", "form", "notice", "comments", "footer"])))
-        return self._wrap(CONTENT, "".join(parts)), lines
+                parts.append(
+                    self._part(
+                        self._chance.choice(["advert", "sidebar", "menu", "form", "notice", "comments", "footer"])
+                    )
+                )
+        whole = "".join(parts)
+        return self._chance.choice([whole, f"<div>{whole}</div>", *[self._wrap(CONTENT, whole)] * 5]), lines
 
     def _some(self, *zones: str) -> str:
         return "".join(self._part(zone) for zone in zones if self._chance.random() < 0.55)
@@ -55,7 +73,9 @@ class _Composer:
         blurb = self._words(2, 20 if self._style == "plain" else 80) + self._chance.choice(["", "."])
         blurb = self._chance.choice([blurb, f"<p>{blurb}</p>"])
         heading = "<{0}>{1}</{0}>".format(self._chance.choice(["h2", "h3", "h4"]), self._words(1, 3))
-        replies = "".join(self._wrap(self._chance.choice([zone, CONTENT]), f"<p>{self._words(4, 40)}.</p>") for _ in links)
+        reply = self._chance.choice(["<div><p>{}.</p></div>", "<article>{}.</article>", '<div class="post">{}.</div>'])
+        reply = "<div><p>{}.</p></div>" if self._style == "plain" else reply
+        replies = "".join(reply.format(self._words(4, 40)) for _ in links)
         bodies = {
             "menu": [listed],
             "header": [f"<h1>{links[0]}</h1>", listed + blurb, blurb],

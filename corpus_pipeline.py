@@ -6,12 +6,14 @@ return the columns of ``docs``.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from threadloom.llm import line_dedup, mixing, near_dedup, quality
 from threadloom.llm.queries import MIX, MIX_WEIGHTS, pack_with_checksums, read_table
-from threadloom.runtime import spread, work_folder
+from threadloom.runtime import build_session, spread, work_folder
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,11 +52,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written to the shared folder and read back by the next stage."""
-    folder = work_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``. Each result is written under ``folder``, or the shared one, and read back."""
+    folder = folder or work_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result of every stage")
+    options = parser.parse_args()
+    run(build_session(), options.data_dir, options.output)
+
+
+if __name__ == "__main__":
+    main()

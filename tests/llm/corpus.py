@@ -9,8 +9,9 @@ from tests.support import frame, read_table
 DOCUMENTS = "doc_id bigint, text string, source string"
 
 # Names that operators use for their own columns.
-CLASHING = """doc row size draw part group lines line position values value count words kept rule n_words rank copies offset
-    target weight shard cell spans mentions shingles window template run_starts n_dropped vector score start ids""".split()
+CLASHING = """doc row size draw part group lines line position values value count words kept rule n_words rank copies
+    offset target weight shard cell spans mentions shingles window template run_starts n_dropped vector score start
+    ids""".split()
 
 
 def prose(seed, count, vocabulary=5_000):

@@ -59,7 +59,9 @@ def test_odd_rows_on_the_paths_for_huge_tables(spark, no_broadcasts):
 
 def test_shingles_far_apart_are_no_match(spark):
     templates = [Template("own", "own", "one two three four five six")]
-    docs = documents(spark, [(1, f"one two three four {prose(1, 50)} four five six"), (2, "One, two, three, four, five, six.")])
+    docs = documents(
+        spark, [(1, f"one two three four {prose(1, 50)} four five six"), (2, "One, two, three, four, five, six.")]
+    )
     assert tuples(scan_licenses(docs, templates).select("doc_id")) == [(2,)]
 
 

@@ -36,7 +36,9 @@ def planned(docs, settings=MIX, size=None):
 
 def test_stored_documents(spark, data_dir):
     mix = queries.source_mix(spark, data_dir)
-    assert tuples(mix.select("doc_id", "size")) == [(n, len(brute_force.words(text))) for n, text in stored_texts(data_dir)]
+    assert tuples(mix.select("doc_id", "size")) == [
+        (n, len(brute_force.words(text))) for n, text in stored_texts(data_dir)
+    ]
     assert_on_target(tuples(mix.select("source", "size", "source_size", "target", "copies")))
     assert mix.where("taken != copies * size").isEmpty()
     assert not runs_python(final_plan(mix))
@@ -60,7 +62,12 @@ def test_a_hot_source_is_sharded_and_only_the_seed_changes_the_choice(spark, no_
 
 @pytest.mark.parametrize(
     "votes, seats",
-    [([53, 24, 23], 7), ([5, 5, 5, 0], 4), ([1, 1000], 1), ([random.Random(n).random() ** 4 for n in range(40)], 1_234)],
+    [
+        ([53, 24, 23], 7),
+        ([5, 5, 5, 0], 4),
+        ([1, 1000], 1),
+        ([random.Random(n).random() ** 4 for n in range(40)], 1_234),
+    ],
 )
 def test_seats_go_to_the_highest_quotients(spark, votes, seats):
     parties = frame(spark, enumerate(map(float, votes)), "party int, votes double")
@@ -69,7 +76,9 @@ def test_seats_go_to_the_highest_quotients(spark, votes, seats):
 
 
 def test_the_mix_repeats_whole_rows_and_skips_sources_without_a_weight(spark, odd_docs):
-    weights = frame(spark, [("Books", 1.0), (None, 3.0), ("web", None), ("absent", 9.0)], "source string, weight double")
+    weights = frame(
+        spark, [("Books", 1.0), (None, 3.0), ("web", None), ("absent", 9.0)], "source string, weight double"
+    )
     mixed = mix_sources(odd_docs, weights, MixSettings(budget=5, max_copies=3))
     assert mixed.columns == odd_docs.columns
     assert Counter(tuples(mixed.select("doc_id", "source"))) == {(-4, "Books"): 3, (2**62, "Books"): 3, (None, None): 3}

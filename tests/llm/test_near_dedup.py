@@ -45,7 +45,9 @@ def test_the_threshold_chains_and_short_texts(spark):
     on_threshold = [" ".join(words[:104]), " ".join(words[:79])]
     below = [" ".join(others), " ".join(others[:78])]
     chain = [" ".join(words[start : start + 100]) for start in range(200, 300, 10)]
-    assert_exact(spark, [*on_threshold, *below, *chain, "Two Words", "two\n words", "É a", "é a", "a b c d", "a b c d e", "", ""])
+    assert_exact(
+        spark, [*on_threshold, *below, *chain, "Two Words", "two\n words", "É a", "é a", "a b c d", "a b c d e", "", ""]
+    )
 
 
 def test_large_groups_and_common_passages_are_not_paired_up(spark, compared):

@@ -1,6 +1,6 @@
 """Operators that turn raw documents into training data for language models.
 
-Documents are rows with ``doc_id`` and ``text``, and with ``source`` where they are mixed. Throughout, a null text counts
-as empty, texts are read whole, and an empty table gives an empty result. Other columns, whatever their names, are ignored
-or passed through. What a repeated or null id means is stated with each operator.
+Documents are rows with ``doc_id`` and ``text``, and with ``source`` where they are mixed. Throughout, a null text
+counts as empty, texts are read whole, and an empty table gives an empty result. Other columns, whatever their names,
+are ignored or passed through. What a repeated or null id means is stated with each operator.
 """

@@ -13,7 +13,7 @@ _PIECE = 48
 
 
 class Chain(NamedTuple):
-    """The feature names of each position, and whether it is ``joined`` to the one before, which picks the transitions."""
+    """The feature names of each position, and whether it is ``joined`` to the one before."""
 
     features: Sequence[Sequence[str]]
     joined: Sequence[bool]
@@ -27,7 +27,9 @@ class ChainModel:
     """Scores by ``[joined][label before][label]``."""
 
     @classmethod
-    def fit(cls, examples: Sequence[tuple[Chain, Sequence[bool]]], penalty: float = 0.3, steps: int = 150) -> ChainModel:
+    def fit(
+        cls, examples: Sequence[tuple[Chain, Sequence[bool]]], penalty: float = 0.3, steps: int = 150
+    ) -> ChainModel:
         """Maximise the conditional likelihood of the labels, less an L2 ``penalty``, by Adam steps on all examples."""
         data = _TrainingData(examples)
         values, mean, square = np.zeros((3, len(data.names) + 8))

@@ -17,7 +17,7 @@ from threadloom.runtime import checkpoint
 
 
 def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
-    """``(value, doc_id, size, room)`` for every shingle that can be the first that a document shares with a similar one.
+    """``(value, doc_id, size, room)`` for every shingle that can be the first shared with a similar document.
 
     ``room`` is the size of the largest set that it could still be similar to if they first met there.
     """
@@ -52,7 +52,11 @@ def open_pairs(entries: DataFrame, labels: Lookup) -> DataFrame:
     mixed = (
         parts.agg(F.count("*").alias("members"), *extremes)
         .groupBy("value")
-        .agg(F.max(F.struct("members", "component_id"))["component_id"].alias("largest"), F.count("*").alias("parts"), *extremes)
+        .agg(
+            F.max(F.struct("members", "component_id"))["component_id"].alias("largest"),
+            F.count("*").alias("parts"),
+            *extremes,
+        )
         .where("parts > 1")
     )
     outsiders = lookup_join(labelled, mixed, "value", ["doc_id"]).where(

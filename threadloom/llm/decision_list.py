@@ -84,7 +84,9 @@ def _grow(features: Features, rejected: np.ndarray) -> Rule:
     """Add the condition with the highest FOIL gain until the rule covers no kept row, or nothing gains."""
     rule = ()
     while rejected.any() and not rejected.all():
-        cuts = (_best_cut(name, above, values, rejected) for name, values in features.items() for above in (True, False))
+        cuts = (
+            _best_cut(name, above, values, rejected) for name, values in features.items() for above in (True, False)
+        )
         gain, _, condition = max(cuts, key=lambda cut: cut[:2])
         if gain <= 0:
             break
@@ -94,7 +96,9 @@ def _grow(features: Features, rejected: np.ndarray) -> Rule:
     return rule
 
 
-def _best_cut(name: str, above: bool, values: np.ndarray, rejected: np.ndarray) -> tuple[float, float, Condition | None]:
+def _best_cut(
+    name: str, above: bool, values: np.ndarray, rejected: np.ndarray
+) -> tuple[float, float, Condition | None]:
     """The gain, margin and condition of the best threshold, which lies midway between two observed values."""
     distinct, group, sizes = np.unique(values, return_inverse=True, return_counts=True)
     if len(distinct) < 2:

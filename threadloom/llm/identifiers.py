@@ -38,9 +38,11 @@ def _is_card(match: re.Match) -> bool:
 
 
 # Per kind: a sign that the text must hold, the format, and a test of each leftmost match. A run that cannot start an
-# e-mail or IP address is passed over whole, which finds the same matches as trying each of its characters, in linear time.
+# e-mail or IP address is passed over whole, which takes linear time and finds the same as trying each character.
 FORMATS: dict[str, tuple[str, re.Pattern, Callable[[re.Match], bool]]] = {
-    "email": ("@", re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++)?"), lambda match: bool(match[1])),
+    "email": (
+        "@", re.compile(r"[A-Za-z0-9._%+-]+(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++)?"), lambda match: bool(match[1])
+    ),
     "ip": (".", re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}"), _is_address),
     "card": ("", re.compile(r"[0-9](?:[ -]?[0-9])++"), _is_card),
     "phone": ("+", re.compile(r"\+[0-9][ ().0-9-]+[0-9]"), lambda match: 8 <= len(_digits(match)) <= 15),
@@ -67,7 +69,9 @@ def mentions(text: str) -> Iterator[Mention]:
     ]
     spans = sorted(match.span() for _, match in known)
     reach = list(accumulate((end for _, end in spans), max, initial=0))
-    unknown = [match for match in _CANDIDATE.finditer(text) if reach[bisect_left(spans, (match.end(),))] <= match.start()]
+    unknown = [
+        match for match in _CANDIDATE.finditer(text) if reach[bisect_left(spans, (match.end(),))] <= match.start()
+    ]
     for kind, match in [*known, *((None, match) for match in unknown if len(match[0]) >= MIN_CANDIDATE_CHARS)]:
         yield Mention(kind, *match.span(), match[0].lower(), _patterns(text, *match.span()))
 

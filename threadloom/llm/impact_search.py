@@ -20,7 +20,7 @@ IMPACT_LEVELS = 32
 # A query stops reading postings once all but this share of a shard's rows are proven to lie outside its top k.
 RESCORE_SHARE = 1 / 32
 
-# The proof is tried after the postings down to each of these impacts. After the last, whatever is still possible is rescored.
+# The proof is tried after the postings down to each of these impacts. After the last, all possible rows are rescored.
 _PROOF_LEVELS = (16, 8, 4, 3, 2, 1)
 _QUERIES_PER_PASS = 128
 _ROUNDING_SLACK = 1e-9
@@ -49,8 +49,8 @@ def top_inner_products(
     Both tables are ``(vec_id, vector)`` of integers, as from :func:`fixed_point`. Rows are dealt to shards by their id,
     so equal vectors spread out. Each shard is indexed and searched by blocks of queries, and only its top ``k`` go on.
 
-    Ties go to the smaller id. Shorter vectors are padded with zeros, and scores beyond 64 bits saturate. Rows that share
-    an id are each a candidate; of queries that share one, the greatest vector is asked.
+    Ties go to the smaller id. Shorter vectors are padded with zeros, and scores beyond 64 bits saturate. Rows that
+    share an id are each a candidate; of queries that share one, the greatest vector is asked.
     """
     queries = queries.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     shards, blocks = max(math.ceil(vectors.count() / shard_rows), 1), max(math.ceil(queries.count() / block_queries), 1)
@@ -63,7 +63,9 @@ def top_inner_products(
         dealt(queries, True, F.sequence(block, F.lit(shards * blocks - 1), F.lit(blocks)))
     )
     hits = per_cell(cells, partial(_search_cell, k), "query_id bigint, vec_id bigint, score bigint", shards * blocks)
-    return top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k).select("query_id", "rank", "vec_id", "score")
+    return top_per_group(hits, ["query_id"], [F.desc("score"), "vec_id"], k).select(
+        "query_id", "rank", "vec_id", "score"
+    )
 
 
 class ImpactIndex:

@@ -15,25 +15,25 @@ class Template:
 
 
 _MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
-documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights
-to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to
-whom the Software is furnished to do so, subject to the following conditions"""
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions"""
 
-_APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
-with the License. You may obtain a copy of the License at"""
+_APACHE = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. You may obtain a copy of the License at"""
 
-_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
-following conditions are met: Redistributions of source code must retain the above copyright notice, this list of conditions
-and the following disclaimer."""
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met: Redistributions of source code must retain the above copyright notice, this list of
+conditions and the following disclaimer."""
 
 _ISC = """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
 granted, provided that the above copyright notice and this permission notice appear in all copies."""
 
-_MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
-distributed with this file, You can obtain one at"""
+_MPL = """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was
+not distributed with this file, You can obtain one at"""
 
-_GNU = """is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the Free
-Software Foundation, either version {version} of the License"""
+_GNU = """is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the
+Free Software Foundation, either version {version} of the License"""
 
 _GNU_LICENSES = {
     "GPL-2.0": ("GNU General Public License", "2"),
@@ -72,6 +72,8 @@ COMMON_LICENSES = (
         Template(f"CC-{code}-{version}", family, f"{wording} {version}")
         for code, name in _CREATIVE_COMMONS.items()
         for version in ("3.0", "4.0")
-        for family, wording in (("Creative Commons code", f"CC {code}"), ("Creative Commons name", f"Creative Commons {name}"))
+        for family, wording in (
+            ("Creative Commons code", f"CC {code}"), ("Creative Commons name", f"Creative Commons {name}")
+        )
     ),
 )

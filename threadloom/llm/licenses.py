@@ -1,4 +1,4 @@
-"""Finding license notices anywhere in a text: MinHash bands retrieve templates, and shingle containment confirms them."""
+"""Finding license notices anywhere in a text: MinHash bands retrieve templates, and containment confirms them."""
 
 from __future__ import annotations
 
@@ -91,7 +91,9 @@ def _template_shingles(spark: SparkSession, templates: Sequence[Template], setti
     listed = json.dumps([dataclasses.asdict(template) for template in templates])
     parsed = F.from_json(F.lit(listed), "array<struct<license string, family string, text string>>")
     rows = spark.range(1, numPartitions=1).select(F.posexplode(parsed).alias("template", "entry"))
-    return rows.select("template", "entry.license", "entry.family", _shingles(F.col("entry.text"), settings).alias("shingles"))
+    return rows.select(
+        "template", "entry.license", "entry.family", _shingles(F.col("entry.text"), settings).alias("shingles")
+    )
 
 
 def _band_index(library: DataFrame, bands: Sequence[int], settings: ScanSettings) -> DataFrame:
@@ -100,11 +102,12 @@ def _band_index(library: DataFrame, bands: Sequence[int], settings: ScanSettings
     starts = F.sequence(F.lit(1), F.greatest(length - settings.window + 1, F.lit(1)))
     cut = F.explode(F.transform(starts, lambda start: F.slice("shingles", start, settings.window)))
     windows = library.select("template", length.alias("length"), cut.alias("window"))
-    return _band_keys(windows, F.lit(list(bands))[F.col("template")], settings).select("band_key", "template", "length").distinct()
+    keys = _band_keys(windows, F.lit(list(bands))[F.col("template")], settings)
+    return keys.select("band_key", "template", "length").distinct()
 
 
 def _text_windows(texts: DataFrame, known: set[int], min_known: int, settings: ScanSettings) -> DataFrame:
-    """``(row, at, window)``. Windows with too few shingles of any template to be the one that must collide are not hashed."""
+    """``(row, at, window)``, but for windows with too few template shingles to be the one that must collide."""
     members = ", ".join(f"{shingle}L" for shingle in sorted(known))
     marks = F.expr(f"transform(shingles, shingle -> int(shingle IN ({members})))")
 
@@ -127,7 +130,9 @@ def _band_keys(windows: DataFrame, bands: Column, settings: ScanSettings) -> Dat
     shingles = [F.coalesce(F.get("window", step), F.get("window", 0)) for step in range(settings.window)]
     functions = [F.col("band") * settings.band_rows + row for row in range(settings.band_rows)]
     minima = [F.least(*(F.xxhash64(function, shingle) for shingle in shingles)) for function in functions]
-    return windows.withColumn("band", F.explode(F.sequence(F.lit(0), bands - 1))).withColumn("band_key", F.xxhash64(*minima))
+    return windows.withColumn("band", F.explode(F.sequence(F.lit(0), bands - 1))).withColumn(
+        "band_key", F.xxhash64(*minima)
+    )
 
 
 def _verify(candidates: DataFrame, library: Lookup, settings: ScanSettings) -> DataFrame:

@@ -23,10 +23,10 @@ _HASH = ["hash_high", "hash_low"]
 def keep_bitmaps(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
     """``(row, run_starts, run_lengths)``: run-length coded bitmaps of the lines to keep, for rows that lose any.
 
-    Texts are split at line feeds. A line's key is the line without ASCII white space at its ends and with A to Z in lower
-    case. A key of at least ``min_chars`` code points belongs to the smallest ``doc_id`` that holds it, which keeps all
-    such lines; other documents lose theirs. Rows that share an id count as one document, and so do rows with a null id,
-    which ranks last. ``row`` is :func:`row_key`.
+    Texts are split at line feeds. A line's key is the line without ASCII white space at its ends and with A to Z in
+    lower case. A key of at least ``min_chars`` code points belongs to the smallest ``doc_id`` that holds it, which
+    keeps all such lines; other documents lose theirs. Rows that share an id count as one document, and so do rows with
+    a null id, which ranks last. ``row`` is :func:`row_key`.
     """
     lines, total = measured_checkpoint(_line_hashes(docs, min_chars), F.count("*"))
     owned = _with_owners(lines, total)
@@ -66,7 +66,7 @@ def dedup_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """``docs`` with the lines that other documents own taken out of ``text``. Other texts, null included, stay as they are."""
+    """``docs`` without the lines that other documents own. Texts that lose none, null included, stay as they are."""
     text = F.when(F.col("n_dropped") > 0, F.col("kept_text")).otherwise(F.col("doc.text"))
     return dedup_lines(docs, min_chars).select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
 

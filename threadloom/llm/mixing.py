@@ -80,7 +80,7 @@ def mix_sources(
 
 
 def sainte_lague(parties: DataFrame, key: str, votes: str, seats: int) -> DataFrame:
-    """Add ``seats``: each goes to the party with the highest ``votes / (2 * seats so far + 1)``, ties to the smaller key.
+    """Add ``seats``: each goes to the highest ``votes / (2 * seats so far + 1)``, ties to the smaller key.
 
     A party's seats lie within narrow bounds around its exact share. Only the few seats between those bounds, about two
     per party, are ranked by their quotients, however many seats there are.
@@ -105,7 +105,9 @@ def _capped_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
     level, full_count = 0.0, None
     while True:
         full = cap <= level * weight
-        count, spent, open_weight = sources.agg(F.count_if(full), F.sum(F.when(full, cap)), F.sum(F.when(~full, weight))).first()
+        count, spent, open_weight = sources.agg(
+            F.count_if(full), F.sum(F.when(full, cap)), F.sum(F.when(~full, weight))
+        ).first()
         if count == full_count or not open_weight:
             return sources.withColumn("target", F.least(cap.cast("double"), level * weight))
         level, full_count = max(level, (settings.budget * total - (spent or 0)) / open_weight), count

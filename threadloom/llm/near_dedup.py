@@ -5,8 +5,8 @@
 3. The bottom-k sketch of a pair's union estimates its similarity, and hopeless pairs go.
 4. The rest are compared exactly, and the links are joined into components.
 
-A list that is too long to pair up comes from a common passage or from a large group of copies. The documents whose links
-could hide in such lists are *crowded*; :mod:`threadloom.llm.crowds` finds their pairs without losing any.
+A list that is too long to pair up comes from a common passage or from a large group of copies. The documents whose
+links could hide in such lists are *crowded*; :mod:`threadloom.llm.crowds` finds their pairs without losing any.
 """
 
 from __future__ import annotations
@@ -59,7 +59,9 @@ def near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedupSett
     documents = checkpoint(shingle_sets(docs, settings.shingle_words, settings.sketch_size))
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     originals = documents.where(linkable).groupBy("fingerprint")
-    originals = originals.agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "n_shingles", "values")).alias("first"))
+    originals = originals.agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "n_shingles", "values")).alias("first")
+    )
     sketches = checkpoint(originals.select("fingerprint", "copies", "first.*"))
 
     labelled = sketches.join(_link_distinct_sets(docs, sketches, settings).join_side(), "doc_id", "left")
@@ -68,13 +70,19 @@ def near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedupSett
     marked = lookup_join(documents, grouped.select("fingerprint", component), "fingerprint", ["doc_id"], "left")
     component = F.when(F.col("doc_id").isNotNull(), component)
     return marked.select(
-        "doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"), "n_rows"
+        "doc_id",
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        "n_rows",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedupSettings()) -> DataFrame:
     """One row of ``docs`` for each component: of rows that share an id the longest, and all rows without an id."""
-    found = near_duplicates(docs, settings).where(F.col("doc_id").isNotNull() & (~F.col("kept") | (F.col("n_rows") > 1)))
+    found = near_duplicates(docs, settings).where(
+        F.col("doc_id").isNotNull() & (~F.col("kept") | (F.col("n_rows") > 1))
+    )
     verdicts = Lookup.of(found.select("doc_id", "kept"))
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
     alone = rows.join(verdicts.join_side(), "doc_id", "left_anti")
@@ -96,7 +104,9 @@ def _link_distinct_sets(docs: DataFrame, sketches: DataFrame, settings: NearDedu
     counted = in_long_lists.groupBy("doc_id", "n_shingles").count()
     crowded = Lookup.of(counted.where(F.col("count") >= _needed(F.col("n_shingles"), settings)).select("doc_id"))
 
-    wanted = Lookup.of(likely.select(F.explode(F.array("doc_id", "partner")).alias("doc_id")).union(crowded.rows).distinct())
+    wanted = Lookup.of(
+        likely.select(F.explode(F.array("doc_id", "partner")).alias("doc_id")).union(crowded.rows).distinct()
+    )
     texts = docs.select("doc_id", "text").join(wanted.join_side(), "doc_id", "left_semi")
     sets = checkpoint(shingle_sets(texts, settings.shingle_words))
     if crowded.is_empty:
@@ -111,20 +121,24 @@ def _link_distinct_sets(docs: DataFrame, sketches: DataFrame, settings: NearDedu
 
 
 def _needed(size: Column, settings: NearDedupSettings) -> Column:
-    """The retained hashes that a link must share. A union that fits into the sketch is seen whole, so its share is exact."""
+    """The retained hashes that a link must share. A union that fits into the sketch is seen exactly."""
     return F.least(F.lit(settings.min_shared), whole_div(settings.percent * size + 99, 100))
 
 
 def _likely_pairs(lists: DataFrame, sketches: DataFrame, settings: NearDedupSettings) -> DataFrame:
     """The pairs of the short lists that their sizes and union sketch allow. A document has a bounded number of them."""
-    members = lists.select("docs", F.explode("docs").alias("doc_id")).select("doc_id", F.explode("docs").alias("partner"))
+    members = lists.select("docs", F.explode("docs").alias("doc_id")).select(
+        "doc_id", F.explode("docs").alias("partner")
+    )
     pairs = members.where(F.col("partner") < F.col("doc_id")).repartition("doc_id").distinct()
     own = sketches.select("doc_id", "n_shingles", "values")
     both = pairs.join(own, "doc_id").join(own.toDF("partner", "partner_shingles", "partner_values"), "partner")
     union = F.slice(F.sort_array(F.array_union("values", "partner_values")), 1, settings.sketch_size)
     shared = F.size(F.array_intersect(union, F.array_intersect("values", "partner_values")))
     sizes = F.col("n_shingles"), F.col("partner_shingles")
-    possible = (100 * F.least(*sizes) >= settings.percent * F.greatest(*sizes)) & (shared >= _needed(F.size(union), settings))
+    possible = (100 * F.least(*sizes) >= settings.percent * F.greatest(*sizes)) & (
+        shared >= _needed(F.size(union), settings)
+    )
     return both.where(possible).select("doc_id", "partner", (sizes[0] + sizes[1]).alias("n_both"))
 
 

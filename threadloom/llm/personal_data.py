@@ -24,7 +24,13 @@ BASE_KINDS = tuple(FORMATS)
 
 _MENTIONS = pa.list_(
     pa.struct(
-        {"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "value": pa.string(), "patterns": pa.list_(pa.string())}
+        {
+            "kind": pa.string(),
+            "start": pa.int32(),
+            "end": pa.int32(),
+            "value": pa.string(),
+            "patterns": pa.list_(pa.string()),
+        }
     )
 )
 
@@ -48,9 +54,10 @@ def find_personal_data(
 ) -> DataFrame:
     """``(row, spans)`` for every row, where ``row`` is :func:`row_key`.
 
-    A span has a ``kind``, its ``start`` and exclusive ``end`` in code points, and is ``learned`` unless it has one of the
-    base formats. Spans are ordered by kind, base kinds first, and then by start; those of different base kinds may overlap.
-    ``seeds`` adds ``(kind, value)`` identifiers of any kind. A discovered identifier is marked wherever it occurs.
+    A span has a ``kind``, its ``start`` and exclusive ``end`` in code points, and is ``learned`` unless it has one of
+    the base formats. Spans are ordered by kind, base kinds first, and then by start; those of different base kinds may
+    overlap. ``seeds`` adds ``(kind, value)`` identifiers of any kind. A discovered identifier is marked wherever it
+    occurs.
 
     An empty text has no spans. Rows with repeated or null ids each get the spans of their own text.
     """
@@ -64,23 +71,29 @@ def find_personal_data(
     if seeds is not None:
         examples = examples.union(seeds.select(F.lower("value"), "kind"))
     edges = found.select("value", F.explode("patterns").alias("pattern")).distinct()
-    identifiers = bootstrap(checkpoint(edges), examples.dropna().groupBy("value").agg(F.min("kind").alias("kind")), settings)
+    identifiers = bootstrap(
+        checkpoint(edges), examples.dropna().groupBy("value").agg(F.min("kind").alias("kind")), settings
+    )
 
     discovered = identifiers.join_to(found.where(F.col("kind").isNull()).drop("kind"), "value", ["row", "start"])
     added = discovered.groupBy("row").agg(F.collect_set(_span(F.struct("kind", "start", "end"), True)).alias("added"))
-    base = F.transform(F.filter("mentions", lambda mention: mention["kind"].isNotNull()), lambda mention: _span(mention, False))
+    base = F.transform(
+        F.filter("mentions", lambda mention: mention["kind"].isNotNull()), lambda mention: _span(mention, False)
+    )
     spans = F.sort_array(F.concat("base", F.coalesce("added", F.array())))
     merged = scanned.select("row", base.alias("base")).join(Lookup.of(added).join_side(), "row", "left")
     return merged.select("row", F.transform(spans, lambda span: span.dropFields("order")).alias("spans"))
 
 
 def bootstrap(edges: DataFrame, seeds: DataFrame, settings: BootstrapSettings) -> Lookup:
-    """``(value, kind, confidence)``: the ``(value, kind)`` seeds and what they lead to over ``(value, pattern)`` edges."""
+    """``(value, kind, confidence)``: the seeds, and what they lead to over the ``(value, pattern)`` edges."""
     known = Lookup.of(seeds.withColumn("confidence", F.lit(1.0)))
     for _ in range(settings.iterations):
         marked = known.join_to(edges, "value", ["pattern"], "left")
         patterns = score_patterns(marked, settings).where(F.col("confidence") >= settings.min_confidence)
-        vouched = lookup_join(marked.where(F.col("kind").isNull()).select("value", "pattern"), patterns, "pattern", ["value"])
+        vouched = lookup_join(
+            marked.where(F.col("kind").isNull()).select("value", "pattern"), patterns, "pattern", ["value"]
+        )
         best = vouched.groupBy("value").agg(F.max(F.struct("confidence", "kind")).alias("best"))
         new = Lookup.of(best.select("value", "best.kind", "best.confidence"))
         if new.is_empty:
@@ -91,12 +104,18 @@ def bootstrap(edges: DataFrame, seeds: DataFrame, settings: BootstrapSettings) -
 
 def score_patterns(edges: DataFrame, settings: BootstrapSettings) -> DataFrame:
     """``(pattern, kind, confidence)`` from edges that carry their identifier's kind and confidence, null if unknown."""
-    votes = edges.groupBy("pattern", "kind").agg(F.sum("confidence").alias("support"), F.count("*").alias("identifiers"))
+    votes = edges.groupBy("pattern", "kind").agg(
+        F.sum("confidence").alias("support"), F.count("*").alias("identifiers")
+    )
     totals = votes.groupBy("pattern").agg(
-        F.max(F.struct("support", "kind")).alias("best"), F.sum("support").alias("known"), F.sum("identifiers").alias("all")
+        F.max(F.struct("support", "kind")).alias("best"),
+        F.sum("support").alias("known"),
+        F.sum("identifiers").alias("all"),
     )
     evidence = F.col("known") + settings.unknown_weight * (F.col("all") - F.col("known")) + settings.prior
-    return totals.where("known > 0").select("pattern", "best.kind", (F.col("best.support") / evidence).alias("confidence"))
+    return totals.where("known > 0").select(
+        "pattern", "best.kind", (F.col("best.support") / evidence).alias("confidence")
+    )
 
 
 def redact(docs: DataFrame, found: DataFrame) -> DataFrame:
@@ -128,4 +147,6 @@ def _mask_texts(texts: pa.Array, spans: pa.Array) -> pa.Array:
             done = max(done, span["end"])
         return "".join([*parts, text[done:]])
 
-    return pa.array([text and mask(text, found) for text, found in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+    return pa.array(
+        [text and mask(text, found) for text, found in zip(texts.to_pylist(), spans.to_pylist())], pa.string()
+    )

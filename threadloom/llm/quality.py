@@ -93,7 +93,9 @@ def _repeat_words(words: Column, width: int) -> Column:
 
     def repeated(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return (window["hash"] == F.get(ordered, at - 1)["hash"]) | (window["hash"] == F.get(ordered, at + 1)["hash"])
+            return (window["hash"] == F.get(ordered, at - 1)["hash"]) | (
+                window["hash"] == F.get(ordered, at + 1)["hash"]
+            )
 
         return F.sort_array(F.filter(ordered, has_twin)["at"])
 

@@ -8,7 +8,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from threadloom.llm import impact_search, licenses, line_dedup, main_text, mixing, near_dedup, packing, personal_data, quality
+from threadloom.llm import (
+    impact_search,
+    licenses,
+    line_dedup,
+    main_text,
+    mixing,
+    near_dedup,
+    packing,
+    personal_data,
+    quality,
+)
 from threadloom.llm.columns import whole_text, word_count
 from threadloom.llm.token_store import TokenStore
 from threadloom.llm.tokenization import tokenizer_file
@@ -55,7 +65,9 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        return F.array_join(
+            F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ","
+        )
 
     digests = F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans")
     return found.select("row.doc_id", *map(count, personal_data.BASE_KINDS), *digests)

@@ -49,7 +49,9 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     if not work:
         return once.select("doc_id", "partner").where(F.lit(False))
     cells = math.ceil(work / CELL_SHINGLES)
-    ends = F.array(F.struct("doc_id", "partner"), F.struct(F.col("partner").alias("doc_id"), F.lit(None).alias("partner")))
+    ends = F.array(
+        F.struct("doc_id", "partner"), F.struct(F.col("partner").alias("doc_id"), F.lit(None).alias("partner"))
+    )
     needs = once.select(F.pmod(F.xxhash64("doc_id", "turn"), F.lit(cells)).alias("cell"), F.inline(ends))
     members = needs.groupBy("cell", "doc_id").agg(F.collect_list("partner").alias("partners"))
     filled = members.hint("shuffle_hash").join(sets.select("doc_id", "values"), "doc_id")

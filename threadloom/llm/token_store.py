@@ -7,7 +7,8 @@ A store is a folder of two Parquet tables, so Spark's commit protocol protects i
     the first id within the ``part``, and a :class:`Grammar`. ``rules`` and ``symbols`` are little-endian integers of
     ``symbol_bytes`` each; ``rule_lengths`` have four bytes each.
 ``parts``
-    One row per file of ``shards``, with the number of ids before it. It is written last and marks the store as complete.
+    One row per file of ``shards``, with the number of ids before it. It is written last and marks the store as
+    complete.
 """
 
 from __future__ import annotations
@@ -71,7 +72,9 @@ class TokenStore:
         """
         order = [F.col("doc_id").asc_nulls_last(), F.xxhash64("text")]
         texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
-        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+        ordered = texts.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+            "part", F.spark_partition_id()
+        )
         compress = partial(_compress, DocumentEncoder(self.spark, tokenizer, end_id), shard_tokens)
         shards = ordered.mapInArrow(compress, from_arrow_schema(_SHARDS))
         shards.write.options(**_PARQUET_OPTIONS).parquet(f"{self.folder}/shards")
@@ -96,7 +99,9 @@ class TokenStore:
         return self.spark.read.schema(from_arrow_schema(_SHARDS)).parquet(f"{self.folder}/shards")
 
 
-def _compress(encoder: DocumentEncoder, shard_tokens: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compress(
+    encoder: DocumentEncoder, shard_tokens: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     offset = 0
     for part, docs in bounded_runs(batches, "part", _TEXT_BYTES_PER_CALL):
         ids, bounds = encoder.encode(docs["text"])

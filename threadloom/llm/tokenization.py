@@ -77,11 +77,12 @@ class WordCache:
             self._words, self._ids = self._words[: REMEMBERED_WORDS // 2], self._ids[: REMEMBERED_WORDS // 2]
         known = len(self._words)
         coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._ids, self._words = pa.concat_arrays([self._ids, self._ask_words(coded.dictionary[known:])]), coded.dictionary
+        new_ids = self._ask_words(coded.dictionary[known:])
+        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
         return self._ids.take(coded.indices[known:])
 
     def _ask_words(self, words: pa.StringArray) -> pa.ListArray:
-        """Words that start with a space are asked many at a time, which halves their cost, with a separator after each."""
+        """Words that start with a space are asked many in one text, between separators, which halves their cost."""
         spaced = pc.starts_with(words, " ").to_numpy(zero_copy_only=False)
         spaced &= ~pc.match_substring(words, _SEPARATOR.strip()).to_numpy(zero_copy_only=False)
         ended = pc.binary_join_element_wise(words.filter(spaced), "", _SEPARATOR)

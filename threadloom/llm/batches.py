@@ -28,7 +28,7 @@ def equal_runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
 
 def packed_ids(ids: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """The ids between each two bounds as little-endian unsigned 32-bit integers."""
-    buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]
+    buffers = [None, pa.py_buffer((4 * bounds).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(ids, "<u4"))]
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)
 
 

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from threadloom.llm.batches import ROW_BYTES, bounded_runs, packed_ids
 from threadloom.llm.columns import whole_text
 from threadloom.llm.tokenization import DocumentEncoder
-from threadloom.operators.groups import task_count
 
 PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, "
@@ -25,6 +24,9 @@ PIECES = (
 # Sequences and rows are numbered within their group, in the low bits of their ids.
 _GROUP_SHIFT = 36
 
+# Each group has a task of its own until there are this many.
+_MAX_TASKS = 200_000
+
 
 def pack_documents(
     docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, group_bytes: int = 8 << 20, seed: int = 0
@@ -45,7 +47,7 @@ def pack_documents(
     texts = docs.select(F.col("doc_id").cast("bigint"), whole_text().alias("text"))
     total = texts.agg(F.sum(F.octet_length("text").cast("bigint") + ROW_BYTES)).first()[0] or 0
     groups = max(1, math.ceil(total / group_bytes))
-    tasks = task_count(docs, groups)
+    tasks = min(groups, _MAX_TASKS)
     dealt = (
         texts.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text"))
         .withColumn("group", F.pmod("draw", F.lit(groups)))

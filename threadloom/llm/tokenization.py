@@ -11,11 +11,14 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from threadloom.llm.batches import equal_runs
 from threadloom.sources.files import read_first
 
 # A worker that remembers more words than this forgets all but the half that it met first, which are the common ones.
 REMEMBERED_WORDS = 1_000_000
 
+# Encoding takes about ten times the memory of the text.
+_BYTES_PER_STEP = 3 << 20
 _TEXTS_PER_CALL = 64
 _WORDS_PER_TEXT = 128
 _SEPARATOR = " ~"
@@ -41,8 +44,14 @@ class DocumentEncoder:
         state = self._shared.value
         if "words" not in state:
             state["words"] = WordCache(state["definition"])
-        ids, bounds = state["words"].encode(texts.combine_chunks())
-        return np.insert(ids, bounds[1:], self._end_id), bounds + np.arange(len(bounds))
+        sizes = pc.binary_length(texts).to_numpy()
+        ended, lengths = [], [[0]]
+        for start, stop in equal_runs((np.cumsum(sizes) - sizes) // _BYTES_PER_STEP):
+            ids, bounds = state["words"].encode(texts[start:stop].combine_chunks())
+            ended.append(np.insert(ids, bounds[1:], self._end_id))
+            lengths.append(np.diff(bounds) + 1)
+        pa.default_memory_pool().release_unused()
+        return np.concatenate(ended), np.cumsum(np.concatenate(lengths))
 
 
 class WordCache:
@@ -75,11 +84,16 @@ class WordCache:
     def _look_up(self, words: pa.StringArray) -> pa.ListArray:
         if len(self._words) > REMEMBERED_WORDS:
             self._words, self._ids = self._words[: REMEMBERED_WORDS // 2], self._ids[: REMEMBERED_WORDS // 2]
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        new_ids = self._ask_words(coded.dictionary[known:])
-        self._words, self._ids = coded.dictionary, pa.concat_arrays([self._ids, new_ids])
-        return self._ids.take(coded.indices[known:])
+        # The remembered words probe a table of the far fewer present ones, so no large hash table is ever built.
+        present = words.dictionary_encode()
+        found = pc.index_in(self._words, present.dictionary)
+        places = np.full(len(present.dictionary), -1, np.int32)
+        places[found.drop_null()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(places < 0)
+        places[new] = len(self._words) + np.arange(len(new))
+        self._ids = pa.concat_arrays([self._ids, self._ask_words(present.dictionary.take(new))])
+        self._words = pa.concat_arrays([self._words, present.dictionary.take(new)])
+        return self._ids.take(places).take(present.indices)
 
     def _ask_words(self, words: pa.StringArray) -> pa.ListArray:
         """Words that start with a space are asked many in one text, between separators, which halves their cost."""

@@ -39,8 +39,8 @@ APPROXIMATE_CELL_ROWS = 2048
 DEFAULT_RECALL = 0.96
 TRIAL_QUERIES = 400
 
-# Other cells that the average point visits at most in an approximate search for its own neighbours.
-AFFORDABLE_VISITS = 8
+# Visiting more full cells than this per point costs more than NN-descent, which starts from a quarter as many.
+AFFORDABLE_VISITS = 16
 
 _INFINITY = float("inf")
 
@@ -116,7 +116,7 @@ def search(
     trial = _Trial.run(index, at_home, query_count, count, recall, seed)
     if queries is not None or trial.sufficient <= trial.affordable:
         return at_home.mapInArrow(partial(visit, trial.sufficient), NEIGHBOR_LISTS)
-    first_lists = at_home.mapInArrow(partial(visit, trial.affordable), NEIGHBOR_LISTS)
+    first_lists = at_home.mapInArrow(partial(visit, trial.opening), NEIGHBOR_LISTS)
     return descend(first_lists, index, count, partial(trial.recall, count=count), recall, seed)
 
 
@@ -155,12 +155,14 @@ class NearestTarget:
 class _Trial:
     """What an exact search for a few queries shows.
 
-    Looking the ``sufficient`` fraction as far gives the wanted recall, and the ``affordable`` one costs
-    :data:`AFFORDABLE_VISITS`. ``radii`` holds the distance of each query's last true neighbour.
+    Looking the ``sufficient`` fraction as far gives the wanted recall. The ``affordable`` one costs
+    :data:`AFFORDABLE_VISITS`, and the ``opening`` one a quarter of that. ``radii`` holds the distance of each query's
+    last true neighbour.
     """
 
     sufficient: float
     affordable: float
+    opening: float
     radii: DataFrame
 
     @classmethod
@@ -185,13 +187,13 @@ class _Trial:
         true_neighbors = top_per_group(found, ["num"], ["distance", "needed"], count)
         true_neighbors, sufficient = measured_checkpoint(true_neighbors, F.percentile("needed", recall))
 
-        budget = AFFORDABLE_VISITS * size
-        affordable = 1.0
+        budget = AFFORDABLE_VISITS * APPROXIMATE_CELL_ROWS * index.cells / index.size * size
+        fractions = [1.0, 1.0]
         if visit_count > budget:
-            affordable = visits.agg(F.percentile("needed", budget / visit_count)).first()[0]
+            fractions = visits.agg(F.percentile("needed", [budget / visit_count, budget / visit_count / 4])).first()[0]
         radii = true_neighbors.groupBy("num").agg(F.max("distance").alias("radius"), F.count("*").alias("wanted"))
         # Fractions stay positive so that a query whose own cell is too small still looks everywhere.
-        return cls(max(sufficient or 0.0, 1e-6), max(affordable, 1e-6), radii)
+        return cls(*(max(fraction or 0.0, 1e-6) for fraction in (sufficient, *fractions)), radii)
 
     def recall(self, lists: DataFrame, count: int) -> float:
         near = F.filter(F.slice("distances", 1, count), lambda distance: distance <= F.col("radius") * (1 + 1e-6))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +15,8 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 TRAINING_ROWS = 20_000
 
+_WINDOW = 3
+
 # What rules may test: each a count divided by another.
 FEATURES = {
     "chars_per_word": ("word_chars", "n_words"),
@@ -34,7 +38,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     words that the text holds more than once. An empty text has zero of everything. No shuffle is needed.
     """
     # A generator keeps Spark from copying these expressions into every filter on their results.
-    counts = F.inline(F.transform(F.array(words_of(whole_text())), lambda words: _counts(whole_text(), words)))
+    counts = F.inline(F.array(let(_parts(whole_text()), _counts)))
     ratios = {name: F.col(part) / F.greatest(whole, F.lit(1)) for name, (part, whole) in FEATURES.items()}
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     return docs.select(F.struct("*").alias("doc"), counts).withColumns({**ratios, "base_failed": failed})
@@ -71,36 +75,55 @@ def drop_low_quality(docs: DataFrame, rules: DecisionList) -> DataFrame:
     return judge_quality(docs, rules).where("kept").select("doc.*")
 
 
-def _counts(text: Column, words: Column) -> Column:
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+def _parts(text: Column) -> Column:
+    """A text's words, its lines with a word, and what is left without small letters and white space, which is little."""
+    return F.struct(
+        words_of(text).alias("words"),
+        F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)).alias("lines"),
+        F.regexp_replace(text, r"[a-z\s]+", "").alias("rest"),
+    )
+
+
+def _counts(parts: Column) -> Column:
+    words, lines, rest = parts["words"], parts["lines"], parts["rest"]
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": F.regexp_count(text, F.lit("[#*$%&|<>]")),
+        "n_symbols": F.regexp_count(rest, F.lit("[#*$%&|<>]")),
         "n_lines": F.size(lines),
-        "n_dup_lines": let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-        "n_repeat_words": _repeat_words(words, 3),
+        "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
+        "n_repeat_words": let(let(shingle_hashes(words, _WINDOW), _repeated_windows), _covered_words),
         "n_distinct_words": F.size(F.array_distinct(words)),
-        "n_capitals": F.regexp_count(text, F.lit(r"\p{Lu}")),
-        "n_non_letters": F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")),
+        "n_capitals": F.regexp_count(rest, F.lit(r"\p{Lu}")),
+        "n_non_letters": F.regexp_count(rest, F.lit(r"[^\p{L}\p{M}]")),
     }
     return F.struct(*(count.cast("bigint").alias(name) for name, count in counts.items()))
 
 
-def _repeat_words(words: Column, width: int) -> Column:
-    """Sorting the windows by hash brings equal ones together, so a long text costs no more per word than a sort."""
-    windows = F.transform(shingle_hashes(words, width), lambda value, at: F.struct(value.alias("hash"), at.alias("at")))
+def _repeated_windows(hashes: Column) -> Column:
+    """The rising positions of the hashes that occur twice or more. A long text costs no more per word than a sort.
+
+    Numbers sort far faster than structs, so half of each hash is first packed with its position to pick the suspects.
+    """
+    packed = F.transform(hashes, lambda value, at: F.shiftleft(value, 32) + at)
+    suspects = _with_twins(packed, lambda entry: F.shiftright(entry, 32))
+    positions = F.transform(suspects, lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"))
+    windows = F.transform(positions, lambda at: F.struct(hashes[at].alias("hash"), at.alias("at")))
+    return F.sort_array(_with_twins(windows, lambda window: window["hash"])["at"])
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key with a neighbour once they are sorted."""
+
+    def twins(ordered: Column) -> Column:
+        def has_twin(entry: Column, at: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, at - 1))) | (key(entry) == key(F.get(ordered, at + 1)))
 
-    def repeated(ordered: Column) -> Column:
-        def has_twin(window: Column, at: Column) -> Column:
-            return (window["hash"] == F.get(ordered, at - 1)["hash"]) | (
-                window["hash"] == F.get(ordered, at + 1)["hash"]
-            )
+        return F.filter(ordered, has_twin)
 
-        return F.sort_array(F.filter(ordered, has_twin)["at"])
+    return let(F.sort_array(entries), twins)
 
-    def covered(starts: Column) -> Column:
-        new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(width)))
-        return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)
 
-    return let(let(F.sort_array(windows), repeated), covered)
+def _covered_words(starts: Column) -> Column:
+    new_words = F.transform(starts, lambda start, at: F.least(start - F.get(starts, at - 1), F.lit(_WINDOW)))
+    return F.aggregate(new_words, F.lit(0), lambda total, count: total + count)

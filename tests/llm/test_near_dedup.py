@@ -4,7 +4,7 @@ import pytest
 
 from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, stored_texts
-from tests.support import tuples
+from tests.support import final_plan, tuples
 from threadloom.llm import near_dedup, queries
 from threadloom.llm.near_dedup import NearDedupSettings, drop_near_duplicates, near_duplicates
 
@@ -81,6 +81,11 @@ def test_one_row_of_each_group_stays(odd_docs):
     assert [doc_id for (doc_id,) in tuples(kept.select("doc_id"))] == [None, None, -4, 1, 2, 3, 5, 6, 2**62]
 
 
+def test_dropping_reads_the_texts_once_where_ids_are_unique(spark, data_dir):
+    kept = drop_near_duplicates(queries.read_table(spark, data_dir, "documents"))
+    assert final_plan(kept).count("FileScan") == 1
+
+
 def test_no_documents(no_docs):
     assert drop_near_duplicates(no_docs).count() == 0
 

@@ -86,7 +86,10 @@ def drop_near_duplicates(docs: DataFrame, settings: NearDedupSettings = NearDedu
     verdicts = Lookup.of(found.select("doc_id", "kept"))
     rows = docs.select("doc_id", F.struct("*").alias("doc"))
     alone = rows.join(verdicts.join_side(), "doc_id", "left_anti")
-    repeated = rows.join(verdicts.join_side().where("kept"), "doc_id", "left_semi")
+    shared_ids = Lookup.of(verdicts.rows.where("kept").select("doc_id"))
+    if shared_ids.is_empty:
+        return alone.select("doc.*")
+    repeated = rows.join(shared_ids.join_side(), "doc_id", "left_semi")
     longest = top_per_group(repeated, ["doc_id"], [F.length("doc.text").desc(), "doc.text"], 1)
     return alone.select("doc").union(longest.select("doc")).select("doc.*")
 

@@ -7,6 +7,7 @@ return the columns of ``docs``.
 from __future__ import annotations
 
 import argparse
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from threadloom.llm import line_dedup, mixing, near_dedup, quality
 from threadloom.llm.queries import MIX, MIX_WEIGHTS, pack_with_checksums, read_table
 from threadloom.runtime import build_session, spread, work_folder
+from threadloom.sources.tables import Table
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,21 +55,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``. Each result is written under ``folder``, or the shared one, and read back."""
+    """Apply all stages to ``documents``. Each result is written under ``folder``, or the shared one, and read back.
+
+    A run with the same two folders goes on after the last stage that an earlier one finished. So give changed tables or
+    settings a new ``folder``.
+    """
     folder = folder or work_folder(spark, "corpus")
-    docs = read_table(spark, sf_dir, "documents")
+    docs, origin = read_table(spark, sf_dir, "documents"), sf_dir
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        result, tag = Table(spark, f"{folder}/{name}"), hashlib.sha256(origin.encode()).hexdigest()[:16]
+        docs = result.read() if result.has(tag) else result.replace(stage(spark, docs, sf_dir), tag)
+        origin = result.version()
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__)
     parser.add_argument("data_dir", help="the folder of documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the result of every stage")
+    parser.add_argument("output", help="the folder for the result of every stage; a stopped run goes on from there")
     options = parser.parse_args()
-    run(build_session(), options.data_dir, options.output)
+    spark = build_session()
+    run(spark, options.data_dir, options.output)
+    for name, _ in STAGES:
+        print(name, *Table(spark, f"{options.output}/{name}").folders())
 
 
 if __name__ == "__main__":

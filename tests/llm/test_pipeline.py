@@ -30,6 +30,24 @@ def test_every_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path)
     assert tuples(packed) == [(doc_id, len(own)) for (doc_id, _), own in zip(mixed, ids)]
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, data_dir, large_dir, tmp_path, monkeypatch):
+    calls = []
+
+    def run(folder, last_condition):
+        def stage(name, condition):
+            return name, lambda spark, docs, sf_dir: calls.append(name) or docs.select("doc_id").where(condition)
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "doc_id < 4"), stage("last", last_condition)])
+        return tuples(corpus_pipeline.run(spark, folder, str(tmp_path)))
+
+    with pytest.raises(Exception, match="the machine is gone"):
+        run(data_dir, "raise_error('the machine is gone') IS NULL")
+    assert run(data_dir, "doc_id > 1") == run(data_dir, "doc_id > 1") == [(2,), (3,)]
+    assert calls == ["first", "last", "last"]
+    run(large_dir, "doc_id > 1")
+    assert calls[3:] == ["first", "last"]
+
+
 @pytest.mark.parametrize("name", ["odd_docs", "no_docs"])
 def test_whole_runs_on_odd_and_empty_tables(spark, request, tmp_path, name):
     request.getfixturevalue(name).write.parquet(str(tmp_path / "documents.parquet"))

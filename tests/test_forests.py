@@ -3,7 +3,7 @@ import pytest
 
 from tests import brute_force
 from tests.support import frame, tuples
-from threadloom.operators.forests import components, follow_to_roots, spanning_forest
+from threadloom.operators.forests import components, follow_to_roots, lineages, spanning_forest
 
 LINKS = "num_a bigint, num_b bigint, weight double"
 
@@ -42,3 +42,17 @@ def test_forest_and_components_of_a_graph_with_ties_and_repeats(spark, monkeypat
     roots = tuples(components(frame(spark, links, LINKS)))
     assert len({root for _, root in roots}) == len(pieces)
     assert sorted(map(sorted, brute_force.connected_pieces(nodes, roots))) == sorted(map(sorted, pieces))
+
+
+@pytest.mark.parametrize("task_links", [2, 100])
+def test_lineages_are_the_same_in_one_task_and_in_many(spark, monkeypatch, task_links):
+    monkeypatch.setattr("threadloom.operators.forests.TASK_LINKS", task_links)
+    traced, steps = lineages(frame(spark, [(1, 2, 1.0), (3, 4, 2.0), (2, 3, 5.0), (4, 5, 7.0), (1, 5, 9.0)], LINKS))
+    assert steps == 2
+    assert {row.node: (row.groups, row.joined_at) for row in traced.collect()} == {
+        1: ([1, 1], [0, 1, 5]),
+        2: ([2, 1], [0, 1, 5]),
+        3: ([3, 3], [0, 2, 5]),
+        4: ([4, 3], [0, 2, 5]),
+        5: ([5, 3], [0, 7, 7]),
+    }

@@ -12,8 +12,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from threadloom.functions.matrices import to_lists
 from threadloom.functions.numbers import floor_div
-from threadloom.operators.groups import in_one_cell, per_cell
+from threadloom.operators.groups import in_one_task
 from threadloom.operators.skew import Lookup
 from threadloom.runtime import checkpoint, measured_checkpoint
 
@@ -25,6 +26,7 @@ TASK_LINKS = 1 << 19
 
 _PATHS = "node bigint, root bigint, steps bigint, done boolean"
 _CONTRACTIONS = "step int, node bigint, root bigint, num_a bigint, num_b bigint, weight double"
+_LINEAGES = "node bigint, groups array<bigint>, joined_at array<double>"
 
 
 def follow_to_roots(pointers: DataFrame, block_nodes: int | None = None) -> DataFrame:
@@ -73,13 +75,47 @@ def merge_history(links: DataFrame) -> DataFrame:
     At each ``step`` every remaining ``node`` picks its lightest link, and the nodes so joined merge into one of
     them, their ``root``. That at least halves the nodes. The links picked by all but the roots form the forest.
     """
+    return _contract(*_stored_graph(links))
+
+
+def lineages(links: DataFrame) -> tuple[DataFrame, int]:
+    """For each ``node`` of a connected graph its ``groups`` before each step of :func:`merge_history`, and the steps.
+
+    ``joined_at[n]`` is the heaviest link that its groups picked in the first n steps. Two nodes that share a group
+    after n steps are joined by a path with no link heavier than the larger of their two values (King, 1997).
+    """
+    graph, size = _stored_graph(links)
+    if size <= TASK_LINKS:
+        traced = in_one_task(graph.select("left", "right", "link.*"), _trace_lineages, _LINEAGES)
+        return measured_checkpoint(traced, F.max(F.size("groups")))
+    merges = _contract(graph, size).withColumnRenamed("node", "group")
+    steps = merges.agg(F.max("step")).collect()[0][0] + 1
+    traced = merges.where(F.col("step") == 0).select(
+        F.col("group").alias("node"),
+        F.array("group").alias("groups"),
+        F.array(F.lit(0.0), "weight").alias("joined_at"),
+        "root",
+    )
+    for step in range(1, steps):
+        merged = traced.withColumnRenamed("root", "group").join(merges.where(F.col("step") == step), "group")
+        traced = merged.select(
+            "node",
+            F.array_append("groups", F.col("group")).alias("groups"),
+            F.array_append("joined_at", F.greatest(F.array_max("joined_at"), "weight")).alias("joined_at"),
+            "root",
+        )
+    return checkpoint(traced.drop("root")), steps
+
+
+def _stored_graph(links: DataFrame) -> tuple[DataFrame, int]:
     link = F.struct("weight", "num_a", "num_b").alias("link")
     graph = links.select(F.col("num_a").alias("left"), F.col("num_b").alias("right"), link)
+    return measured_checkpoint(graph, F.count("*"))
+
+
+def _contract(graph: DataFrame, size: int) -> DataFrame:
     history = []
-    while True:
-        graph, size = measured_checkpoint(graph, F.count("*"))
-        if size <= TASK_LINKS:
-            break
+    while size > TASK_LINKS:
         merges = checkpoint(_merge_along_lightest(graph))
         history.append(merges.select(F.lit(len(history)).alias("step"), "node", "root", "link.*"))
         roots = Lookup.of(merges.select("node", "root"))
@@ -88,9 +124,9 @@ def merge_history(links: DataFrame) -> DataFrame:
         pairs = graph.where(F.col("left") != F.col("right")).groupBy(
             F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
         )
-        graph = pairs.agg(F.min("link").alias("link"))
-    remainder = in_one_cell(graph.select("left", "right", "link.*"))
-    last_steps = per_cell(remainder, partial(_contract_remainder, step=len(history)), _CONTRACTIONS, cells=1)
+        graph, size = measured_checkpoint(pairs.agg(F.min("link").alias("link")), F.count("*"))
+    remainder = graph.select("left", "right", "link.*")
+    last_steps = in_one_task(remainder, partial(_contract_remainder, step=len(history)), _CONTRACTIONS)
     return reduce(DataFrame.unionByName, history, checkpoint(last_steps))
 
 
@@ -142,3 +178,17 @@ def _contract_remainder(graph: pa.Table, step: int) -> pa.Table:
         apart = ends[:, 0] != ends[:, 1]
         ends, rows = ends[apart], rows[apart]
     return pa.concat_tables(history)
+
+
+def _trace_lineages(graph: pa.Table) -> pa.Table:
+    history = _contract_remainder(graph, step=0)
+    steps, nodes, roots, weights = (history[name].to_numpy() for name in ("step", "node", "root", "weight"))
+    groups = [nodes[steps == 0]]
+    joined_at = [np.zeros(len(groups[0]))]
+    for step in range(steps.max() + 1):
+        rows = np.flatnonzero(steps == step)
+        rows = rows[np.searchsorted(nodes[rows], groups[-1])]
+        groups.append(roots[rows])
+        joined_at.append(np.maximum(joined_at[-1], weights[rows]))
+    lists = (to_lists(np.column_stack(columns)) for columns in (groups[:-1], joined_at))
+    return pa.table([groups[0], *lists], names=["node", "groups", "joined_at"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
@@ -32,6 +32,16 @@ def per_cell(rows: DataFrame, function: Callable[[pa.Table], pa.Table], schema:
     return _by_cell(rows, cells).applyInArrow(lambda group: function(group.select(columns)), schema)
 
 
+def in_one_task(stored: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``function`` on stored rows that were measured to be few, if there are any. That needs no shuffle."""
+
+    def call(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            yield from function(pa.Table.from_batches(batches).combine_chunks()).to_batches()
+
+    return stored.coalesce(1).mapInArrow(call, schema)
+
+
 def meet(
     visitors: DataFrame,
     residents: DataFrame,

@@ -120,6 +120,22 @@ def search(
     return descend(first_lists, index, count, partial(trial.recall, count=count), recall, seed)
 
 
+def search_in_place(index: CellIndex, count: int) -> DataFrame:
+    """The exact lists of :func:`search` for the indexed points, beside their ``vector`` and ``cell``, without a join."""
+    points = index.points.select("num", "vector", "cell")
+    schema = f"{NEIGHBOR_LISTS}, vector {dict(points.dtypes)['vector']}, home bigint"
+    cells = StoredCells.of(index) if index.cells > 1 else None
+
+    def search_cell(cell: pa.Table) -> pa.Table:
+        at_home = _search_home(cell, cell, count)
+        if cells is None:
+            return at_home
+        lists = pa.Table.from_batches(_visit_cells(cells, count, 1.0, at_home.combine_chunks().to_batches()))
+        return lists.append_column("vector", at_home["vector"]).append_column("home", at_home["home"])
+
+    return per_cell(points, search_cell, schema, index.cells).withColumnRenamed("home", "cell")
+
+
 class NearestTarget:
     """Finds the single nearest of a fixed set of ``(num, vector)`` targets, for any number of batches of queries.
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from threadloom.functions.numbers import floor_div
 from threadloom.operators.skew import Lookup
-from threadloom.runtime import checkpoint, measured_checkpoint
+from threadloom.runtime import measured_checkpoint
 from threadloom.sources.archives import LINES_PER_RUN
 
 # An upper bound on the size of one run's offset, apart from the name of its group.
@@ -23,8 +23,9 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, start
 
     The rows are sorted into ranges, and only one count per range is collected to offset them.
     """
-    ranges = checkpoint(_sorted_ranges(rows, order))
-    runs = {row[0]: row[1:] for row in ranges.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect()}
+    ranges, last_range = measured_checkpoint(_sorted_ranges(rows, order), F.max("_range"))
+    counted = ranges.groupBy("_range").agg(F.count("*"), F.min("_serial")).collect() if last_range else []
+    runs = {row[0]: row[1:] for row in counted}
     counts, firsts = zip(*(runs.get(part, (0, 0)) for part in range(max(runs, default=0) + 1)))
     shifts = np.array([before - first for before, first in zip(accumulate(counts, initial=start), firsts)])
     return ranges.withColumn(name, F.col("_serial") + F.lit(shifts)[F.col("_range")]).drop("_range", "_serial")

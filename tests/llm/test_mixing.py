@@ -60,6 +60,27 @@ def test_a_hot_source_is_sharded_and_only_the_seed_changes_the_choice(spark, no_
     assert planned(docs, replace(settings, seed=1), size) != rows
 
 
+def test_a_third_of_the_rows_may_share_their_id_and_size(spark):
+    doc_id = F.when(F.col("id") % 3 > 0, F.col("id")).alias("doc_id")
+    docs = spark.range(3_000).select("id", doc_id, (2 - F.col("id") % 3).cast("string").alias("source"))
+
+    def copies(rows):
+        plan = plan_mix(rows, rotating_weights(rows, MIX_WEIGHTS), MIX, F.lit(10))
+        return tuples(plan.select("doc.id", "doc.source", "size", "source_size", "target", "copies"))
+
+    rows = copies(docs)
+    assert [row[0] for row in rows] == list(range(3_000))
+    assert {row[-1] for row in rows[::3]} == {0, 1}
+    assert_on_target([row[1:] for row in rows])
+    assert copies(docs.repartition(5)) == rows
+
+
+def test_the_texts_are_not_shuffled(spark, data_dir):
+    docs = queries.read_table(spark, data_dir, "documents")
+    plan = final_plan(mix_sources(docs, rotating_weights(docs, MIX_WEIGHTS), MIX))
+    assert "partitioning" not in plan and plan.count("regexp_extract_all") == 1
+
+
 @pytest.mark.parametrize(
     "votes, seats",
     [

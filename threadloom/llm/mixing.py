@@ -9,13 +9,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from threadloom.llm.columns import whole_div, whole_text, word_count
-from threadloom.operators.numbering import number_rows
+from threadloom.operators.numbering import number_rows, number_within
 from threadloom.operators.skew import Lookup
 from threadloom.runtime import checkpoint, measured_checkpoint
 
 # Blocks shrink for a small corpus, so that an average source still gets this many.
 _MIN_BLOCKS_PER_SOURCE = 1000
 
+# Shards grow for a huge corpus, so that about this many rows describe the whole selection.
+_MAX_SHARDS = 100_000
+
+_SHARD = ["source", "part"]
+
 
 @dataclass(frozen=True)
 class MixSettings:
@@ -25,7 +30,7 @@ class MixSettings:
     """How often the mix may hold one document."""
     block_size: int = 2048
     shard_docs: int = 2048
-    """Documents of one source that are sorted together. A large source has many shards."""
+    """Documents of one source whose sizes are sorted together. A large source has many shards."""
     seed: int = 0
 
 
@@ -49,26 +54,28 @@ def plan_mix(
     round as often as needed. A document is taken whole each time its middle is passed. So a shard misses its quota by
     at most half a document, and within it no document is repeated before all have been taken.
 
+    Only sizes are shuffled. What a shard takes comes down to its whole rounds and the two ends of an arc, against which
+    each document is held where it lies.
+
     A null source is a source of its own, and one without a weight gets nothing. Documents of size 0 or null are not
     taken. Rows with repeated or null ids each count. The result does not depend on how the input is partitioned.
     """
     size = F.coalesce(word_count(whole_text()) if size is None else size, F.lit(0)).cast("bigint")
     rows = docs.select(F.struct("*").alias("doc"), F.struct("source").alias("source"), size.alias("size"))
-    rows = rows.withColumn("draw", F.xxhash64(F.lit(settings.seed), "doc.doc_id", "size"))
-    counts = rows.groupBy("source").agg(F.ceil(F.count("*") / settings.shard_docs).alias("shards"))
-    dealt = Lookup.of(counts).join_to(rows, "source", ["draw"]).withColumn("part", F.pmod("draw", "shards"))
-    shards = checkpoint(dealt.groupBy("source", "part").agg(F.sum("size").alias("shard_size")))
+    rows = rows.withColumn("lot", F.struct(F.xxhash64(F.lit(settings.seed), "doc.doc_id", "size").alias("draw"), "size"))
+    # Rows that are equal in id and size draw the same lot, which is one entry of its ring however many they are.
+    lots, lot_count = measured_checkpoint(rows.groupBy("source", "lot").agg(F.count("*").alias("rows")), F.count("*"))
+    shard_lots = max(settings.shard_docs, lot_count // _MAX_SHARDS)
+    counts = Lookup.of(lots.groupBy("source").agg(F.ceil(F.count("*") / shard_lots).alias("shards")))
 
-    weights = weights.groupBy(F.struct("source").alias("source")).agg(F.sum("weight").cast("double").alias("weight"))
-    sizes = shards.groupBy("source").agg(F.sum("shard_size").alias("source_size"))
-    targets = _capped_targets(sizes.join(weights, "source", "left").fillna({"weight": 0}), settings)
-    total, sources = targets.agg(F.coalesce(F.sum(F.round("target").cast("bigint")), F.lit(0)), F.count("*")).first()
-    block = max(1, min(settings.block_size, total // (_MIN_BLOCKS_PER_SOURCE * max(sources, 1))))
-    blocks = sainte_lague(targets, "source", "target", round(total / block))
+    def dealt(table: DataFrame) -> DataFrame:
+        return counts.join_to(table, "source", ["lot"]).withColumn("part", F.pmod("lot.draw", "shards"))
 
-    quotas = _shard_quotas(Lookup.of(blocks).join_to(shards, "source", ["part"]))
-    placed = dealt.join(Lookup.of(quotas).join_side(), ["source", "part"])
-    return _with_copies(placed, block, settings).select("doc", "size", "source_size", "target", "copies")
+    lots = dealt(lots).withColumn("length", F.col("rows") * F.col("lot.size"))
+    shards = checkpoint(lots.groupBy(*_SHARD).agg(F.sum("length").alias("shard_size")))
+    quotas, block = _apportion(shards, weights, settings)
+    arcs = Lookup.of(_arcs(lots.join(Lookup.of(quotas).join_side(), _SHARD), block, settings))
+    return _with_copies(dealt(rows), arcs).select("doc", "size", "source_size", "target", "copies")
 
 
 def mix_sources(
@@ -98,6 +105,17 @@ def sainte_lague(parties: DataFrame, key: str, votes: str, seats: int) -> DataFr
     return bounded.join(won, key, "left").withColumn("seats", F.col("seats") + F.coalesce("won", F.lit(0))).drop("won")
 
 
+def _apportion(shards: DataFrame, weights: DataFrame, settings: MixSettings) -> tuple[DataFrame, int]:
+    """The shards with their ``quota`` of blocks and their source's size and target, and the size of a block."""
+    weights = weights.groupBy(F.struct("source").alias("source")).agg(F.sum("weight").cast("double").alias("weight"))
+    sizes = shards.groupBy("source").agg(F.sum("shard_size").alias("source_size"))
+    targets = _capped_targets(sizes.join(weights, "source", "left").fillna({"weight": 0}), settings)
+    total, sources = targets.agg(F.coalesce(F.sum(F.round("target").cast("bigint")), F.lit(0)), F.count("*")).first()
+    block = max(1, min(settings.block_size, total // (_MIN_BLOCKS_PER_SOURCE * max(sources, 1))))
+    blocks = sainte_lague(targets, "source", "target", round(total / block))
+    return _shard_quotas(Lookup.of(blocks).join_to(shards, "source", ["part"])), block
+
+
 def _capped_targets(sources: DataFrame, settings: MixSettings) -> DataFrame:
     """Add ``target``. The size per unit of weight rises until no further source reaches its cap."""
     sources, total = measured_checkpoint(sources, F.sum("source_size"))
@@ -124,17 +142,44 @@ def _shard_quotas(shards: DataFrame) -> DataFrame:
     return shards.select("source", "part", "shard_size", "source_size", "target", quota.alias("quota"))
 
 
-def _with_copies(rows: DataFrame, block: int, settings: MixSettings) -> DataFrame:
-    shard = Window.partitionBy("source", "part").orderBy("draw", "doc.doc_id")
+def _arcs(lots: DataFrame, block: int, settings: MixSettings) -> DataFrame:
+    """Per shard, the whole ``rounds`` of its ring, and the ``first`` and ``last`` lot of the arc taken once more.
+
+    ``last`` is null without an arc. If the arc ends among the rows of one lot, ``last_rows`` tells how many it takes.
+    """
+    shard = Window.partitionBy(*_SHARD).orderBy("lot")
     before = shard.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = shard.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ring = F.greatest("shard_size", F.lit(1))
-    first_block = F.pmod(F.xxhash64(F.lit(settings.seed), "source", "part"), whole_div(ring + block - 1, block))
-
-    rows = rows.withColumn("offset", F.sum("size").over(before) - F.col("size"))
-    start = F.max(F.when(F.col("offset") <= first_block * block, F.col("offset"))).over(whole)
-    middle = F.pmod(F.col("offset") - start, ring) + F.col("size") / 2
-    passes = F.least(F.ceil((F.col("quota") * block - middle) / ring), F.lit(settings.max_copies))
+    ring, wanted = F.greatest("shard_size", F.lit(1)), F.col("quota") * block
+    first_block = F.pmod(F.xxhash64(F.lit(settings.seed), *_SHARD), whole_div(ring + block - 1, block))
     at_cap = F.col("target") >= settings.max_copies * F.col("source_size")
-    copies = F.when(F.col("size") == 0, 0).when(at_cap, settings.max_copies).otherwise(passes)
-    return rows.withColumn("copies", copies.cast("int"))
+    rounds = F.least(F.when(~at_cap, whole_div(wanted, ring)), F.lit(settings.max_copies))
+
+    lots = lots.withColumns({"offset": F.sum("length").over(before) - F.col("length"), "rounds": rounds})
+    start = F.max(F.when(F.col("offset") <= first_block * block, F.struct("offset", "lot"))).over(whole)
+    lots = lots.withColumn("start", start).withColumn("place", F.pmod(F.col("offset") - F.col("start.offset"), ring))
+    middles_passed = F.ceil(F.try_divide(wanted % ring - F.col("place"), F.col("lot.size")) - 0.5)
+    on_arc = (F.col("rounds") < settings.max_copies) & (middles_passed > 0)
+    end = F.struct("place", "lot", F.when(middles_passed < F.col("rows"), middles_passed).alias("rows"))
+    ends = lots.groupBy(*_SHARD, "source_size", "target", "rounds", F.col("start.lot").alias("first"))
+    ends = ends.agg(F.max(F.when(on_arc, end)).alias("end"))
+    return ends.withColumns({"last": F.col("end.lot"), "last_rows": F.col("end.rows")}).drop("end")
+
+
+def _with_copies(rows: DataFrame, arcs: Lookup) -> DataFrame:
+    """Add ``copies``. Only the rows of a lot that an arc divides have to be numbered, and mostly there is none."""
+
+    def counted(some: DataFrame, once_more: Column) -> DataFrame:
+        copies = F.when(F.col("size") == 0, 0).when(once_more, F.col("rounds") + 1).otherwise(F.col("rounds"))
+        return some.select(*rows.columns, copies.cast("int").alias("copies"))
+
+    rows = rows.join(arcs.join_side(), _SHARD)
+    from_first, up_to_last = F.col("lot") >= F.col("first"), F.col("lot") <= F.col("last")
+    on_arc = F.when(F.col("first") > F.col("last"), from_first | up_to_last).otherwise(from_first & up_to_last)
+    if arcs.rows.where(F.col("last_rows").isNotNull()).isEmpty():
+        return counted(rows, on_arc)
+
+    divided = F.col("last_rows").isNotNull() & (F.col("lot") == F.col("last"))
+    tied = rows.where(divided).withColumns({"shard": F.struct(*_SHARD), "serial": F.monotonically_increasing_id()})
+    turns = number_within(checkpoint(tied), "shard", [F.xxhash64(F.col("doc").cast("string")), "serial"], "turn")
+    return counted(rows.where(~divided), on_arc).union(counted(turns, F.col("turn") <= F.col("last_rows")))

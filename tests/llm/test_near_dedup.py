@@ -6,7 +6,9 @@ from tests.llm import brute_force
 from tests.llm.corpus import documents, prose, stored_texts
 from tests.support import final_plan, tuples
 from threadloom.llm import near_dedup, queries
+from threadloom.llm.crowds import smallest_reachable
 from threadloom.llm.near_dedup import NearDedupSettings, drop_near_duplicates, near_duplicates
+from threadloom.llm.shingle_sets import links_within_crowds, shingle_sets
 
 
 def edited(text, seed, edits, vocabulary=10**9):
@@ -66,6 +68,33 @@ def test_links_that_pass_no_leader_are_found_on_the_paths_for_huge_tables(spark,
     assert compared[1] > 0
 
 
+def crowd_around_the_threshold(seed, count):
+    """Variants of an absent original, of which only a few are similar enough to each other."""
+    return [edited(prose(seed, 200), 1_000 * seed + number, 5) for number in range(count)]
+
+
+def test_crowds_just_under_the_threshold_are_compared_in_blocks(spark, monkeypatch, compared):
+    monkeypatch.setattr("threadloom.llm.shingle_sets.BLOCK_DOCS", 150)
+    assert_exact(spark, [*crowd_around_the_threshold(1, 600), *crowd_around_the_threshold(2, 140), prose(3, 50)])
+    assert sum(compared) < 30 * 740
+
+
+def test_dense_crowds_on_the_paths_for_huge_tables(spark, no_broadcasts):
+    assert_exact(spark, crowd_around_the_threshold(4, 150))
+
+
+def test_blocks_join_a_crowd_as_its_similar_pairs_do(spark, monkeypatch):
+    monkeypatch.setattr("threadloom.llm.shingle_sets.BLOCK_DOCS", 20)
+    words = prose(5, 30_000).split()
+    chain = [" ".join(words[start : start + 6_000]) for start in (*range(0, 8_000, 800), 15_000, 15_856, 16_713)]
+    rows = list(enumerate([*chain, *crowd_around_the_threshold(6, 60), "alone"]))
+    sets = shingle_sets(documents(spark, rows), 5)
+    labels = smallest_reachable(links_within_crowds(sets.selectExpr("doc_id", "0L AS crowd"), sets, 75))
+    expected = [(doc_id, component) for doc_id, _, component, kept in brute_force.near_duplicates(rows) if not kept]
+    assert tuples(labels.rows.where("doc_id != component_id")) == expected
+    assert (11, 10) in expected and (12, 10) not in expected
+
+
 def test_odd_rows(odd_docs):
     found = {row[0]: row[1:] for row in tuples(near_duplicates(odd_docs))}
     assert [found[doc_id] for doc_id in (1, 2, 3)] == [(0, doc_id, True, 1) for doc_id in (1, 2, 3)]

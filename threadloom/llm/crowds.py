@@ -4,6 +4,9 @@ This is prefix filtering (Xiao, Wang, Lin and Yu, 2008) on full sets. With shing
 similar sets must meet early, and the place of their first common shingle bounds their overlap. Documents that merely
 quote the same passage reach it too late and drop out. A group of copies is linked to one leader, and afterwards only
 pairs from different components remain to be tried. No link that would change a component is lost.
+
+Where many documents lie just under the threshold of each other, no filter parts them. Such a *dense* crowd yields no
+pairs here, and is handed on whole to be compared in blocks.
 """
 
 from __future__ import annotations
@@ -12,9 +15,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from threadloom.llm.columns import whole_div
+from threadloom.operators.forests import components
 from threadloom.operators.skew import Lookup, lookup_join
 from threadloom.runtime import checkpoint
 
+# Shingles with more outsiders than this tie their documents into crowds. A crowd is dense if they would propose this
+# share of its size squared. Both change the work, never the result.
+FEW_OUTSIDERS = 64
+DENSE_SHARE = 0.25
+
 
 def prefix_entries(sets: DataFrame, percent: int) -> DataFrame:
     """``(value, doc_id, size, room)`` for every shingle that can be the first shared with a similar document.
@@ -40,10 +49,10 @@ def leader_pairs(entries: DataFrame) -> DataFrame:
     return _pairs(entries, leaders.select("value", "best.doc_id", -F.col("best.smallness"), "best.room"))
 
 
-def open_pairs(entries: DataFrame, labels: Lookup) -> DataFrame:
-    """Every pair that could still join two components of the ``(doc_id, component_id)`` labels.
+def open_entries(entries: DataFrame, labels: Lookup) -> DataFrame:
+    """The entries that could still join two components of the ``(doc_id, component_id)`` labels.
 
-    One of its documents lies outside the largest component of their first common shingle.
+    Of each such pair, one document is ``outside`` the largest component of their first common shingle.
     """
     labelled = entries.join(labels.join_side(), "doc_id", "left")
     labelled = labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
@@ -59,10 +68,43 @@ def open_pairs(entries: DataFrame, labels: Lookup) -> DataFrame:
         )
         .where("parts > 1")
     )
-    outsiders = lookup_join(labelled, mixed, "value", ["doc_id"]).where(
-        "component_id != largest AND size <= most_room AND least_size <= room"
+    fitting = lookup_join(labelled, mixed, "value", ["doc_id"]).where("size <= most_room AND least_size <= room")
+    return checkpoint(fitting.selectExpr(*entries.columns, "component_id", "component_id != largest AS outside"))
+
+
+def set_dense_crowds_aside(entries: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The open entries that remain to be paired, and ``(doc_id, crowd)`` for the dense crowds, if there are any."""
+    lists = entries.groupBy("value").agg(
+        F.min("doc_id").alias("first"), F.count("*").alias("members"), F.count_if("outside").alias("outsiders")
     )
-    return _pairs(labelled, outsiders.select("value", "doc_id", "size", "room", "component_id"), "component_id")
+    contested = Lookup.of(lists.where(F.col("outsiders") > FEW_OUTSIDERS))
+    if contested.is_empty:
+        return entries, None
+    ties = contested.join_to(entries, "value", ["doc_id"]).where("doc_id != first").select("doc_id", "first")
+    members = smallest_reachable(ties.distinct()).renamed("doc_id", "crowd")
+    lists = members.renamed("first", "crowd").join_to(contested.rows, "first", ["value"])
+    proposed = lists.groupBy("crowd").agg(F.sum(F.col("members").cast("double") * F.col("outsiders")).alias("pairs"))
+    sized = proposed.join(members.rows.groupBy("crowd").count(), "crowd")
+    dense = Lookup.of(sized.where(F.col("pairs") >= DENSE_SHARE * F.col("count") ** 2).select("crowd"))
+    if dense.is_empty:
+        return entries, None
+    settled = dense.join_to(lists, "crowd", ["value"]).select("value")
+    remaining = lookup_join(entries, settled, "value", ["doc_id"], "left_anti")
+    return remaining, dense.join_to(members.rows, "crowd", ["doc_id"])
+
+
+def open_pairs(entries: DataFrame) -> DataFrame:
+    """The outsiders among the open entries against the other components of their shingle."""
+    outsiders = entries.where("outside").select("value", "doc_id", "size", "room", "component_id")
+    return _pairs(entries, outsiders, "component_id")
+
+
+def smallest_reachable(links: DataFrame) -> Lookup:
+    """``(doc_id, component_id)`` for both ends of all links: the smallest id that a chain of them reaches."""
+    members = checkpoint(components(links.toDF("num_a", "num_b").withColumn("weight", F.lit(0.0))))
+    roots = Lookup.of(members.groupBy("root").agg(F.least(F.min("node"), F.col("root")).alias("component_id")))
+    labels = roots.join_to(members, "root", ["node"]).select("node", "component_id")
+    return Lookup.of(labels.union(roots.rows).toDF("doc_id", "component_id"))
 
 
 def _pairs(entries: DataFrame, partners: DataFrame, apart_by: str | None = None) -> DataFrame:

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from threadloom.llm import crowds
 from threadloom.llm.columns import whole_div
-from threadloom.llm.shingle_sets import shingle_sets, similar_pairs
-from threadloom.operators.forests import components
+from threadloom.llm.shingle_sets import links_within_crowds, shingle_sets, similar_pairs
 from threadloom.operators.skew import Lookup, lookup_join, top_per_group
 from threadloom.runtime import checkpoint, measured_checkpoint
 
@@ -113,14 +112,17 @@ def _link_distinct_sets(docs: DataFrame, sketches: DataFrame, settings: NearDedu
     texts = docs.select("doc_id", "text").join(wanted.join_side(), "doc_id", "left_semi")
     sets = checkpoint(shingle_sets(texts, settings.shingle_words))
     if crowded.is_empty:
-        return _smallest_reachable(similar_pairs(likely, sets, settings.percent))
+        return crowds.smallest_reachable(similar_pairs(likely, sets, settings.percent))
 
     entries = crowds.prefix_entries(sets.join(crowded.join_side(), "doc_id", "left_semi"), settings.percent)
     links = checkpoint(similar_pairs(likely.unionByName(crowds.leader_pairs(entries)), sets, settings.percent))
-    labels = _smallest_reachable(links)
-    bridges = similar_pairs(crowds.open_pairs(entries, labels), sets, settings.percent)
+    labels = crowds.smallest_reachable(links)
+    sparse, dense = crowds.set_dense_crowds_aside(crowds.open_entries(entries, labels))
+    bridges = similar_pairs(crowds.open_pairs(sparse), sets, settings.percent)
+    if dense is not None:
+        bridges = bridges.union(links_within_crowds(dense, sets, settings.percent))
     bridges, count = measured_checkpoint(bridges, F.count("*"))
-    return _smallest_reachable(links.union(bridges)) if count else labels
+    return crowds.smallest_reachable(links.union(bridges)) if count else labels
 
 
 def _needed(size: Column, settings: NearDedupSettings) -> Column:
@@ -143,10 +145,3 @@ def _likely_pairs(lists: DataFrame, sketches: DataFrame, settings: NearDedupSett
         shared >= _needed(F.size(union), settings)
     )
     return both.where(possible).select("doc_id", "partner", (sizes[0] + sizes[1]).alias("n_both"))
-
-
-def _smallest_reachable(links: DataFrame) -> Lookup:
-    members = checkpoint(components(links.toDF("num_a", "num_b").withColumn("weight", F.lit(0.0))))
-    roots = Lookup.of(members.groupBy("root").agg(F.least(F.min("node"), F.col("root")).alias("component_id")))
-    labels = roots.join_to(members, "root", ["node"]).select("node", "component_id")
-    return Lookup.of(labels.union(roots.rows).toDF("doc_id", "component_id"))

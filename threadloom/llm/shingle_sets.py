@@ -1,4 +1,4 @@
-"""The sets of word shingles of documents, their bottom-k sketches, and exact comparison of chosen pairs."""
+"""The sets of word shingles of documents, their bottom-k sketches, and exact comparison of pairs or crowds."""
 
 from __future__ import annotations
 
@@ -14,14 +14,21 @@ from pyspark.sql import functions as F
 
 from threadloom.llm.columns import whole_div, whole_text
 from threadloom.operators.groups import per_cell
-from threadloom.runtime import measured_checkpoint
+from threadloom.operators.skew import Lookup
+from threadloom.runtime import checkpoint, measured_checkpoint
 
 # Shingles that are compared in one call, and the partners that one document meets there at most.
 CELL_SHINGLES = 1 << 22
 CELL_PARTNERS = 256
 
+# The shingles and the documents that a block of a crowd holds at most, on average.
+BLOCK_SHINGLES = 1 << 20
+BLOCK_DOCS = 1024
+
 _SETS = "doc_id bigint, n_shingles bigint, fingerprint string, values array<bigint>"
+_LINKS = "doc_id bigint, partner bigint"
 _ROWS_PER_BATCH = 512
+_SHINGLES_PER_PRODUCT = 4096
 _ODD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,7 +62,25 @@ def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     needs = once.select(F.pmod(F.xxhash64("doc_id", "turn"), F.lit(cells)).alias("cell"), F.inline(ends))
     members = needs.groupBy("cell", "doc_id").agg(F.collect_list("partner").alias("partners"))
     filled = members.hint("shuffle_hash").join(sets.select("doc_id", "values"), "doc_id")
-    return per_cell(filled, partial(_compare, percent), "doc_id bigint, partner bigint", cells)
+    return per_cell(filled, partial(_compare, percent), _LINKS, cells)
+
+
+def links_within_crowds(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``(doc_id, partner)`` rows that join the ``(doc_id, crowd)`` members as all similar pairs of a crowd would.
+
+    A crowd is dealt into blocks, and a task compares the full sets of two blocks by a matrix product. It returns less
+    than one row per document, so no pair is ever listed. The arithmetic stays quadratic in the size of the crowd.
+    """
+    sized = checkpoint(members.join(sets.select("doc_id", "n_shingles"), "doc_id"))
+    needed = F.greatest(F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCS)
+    counts = Lookup.of(sized.groupBy("crowd").agg(F.ceil(needed).alias("blocks")))
+    cells = counts.rows.agg(F.sum(whole_div(F.col("blocks") * (F.col("blocks") + 1), 2))).first()[0] or 0
+    filled = counts.join_to(sized, "crowd", ["doc_id"]).hint("shuffle_hash").join(sets.drop("n_shingles"), "doc_id")
+    met = filled.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    own, other = F.pmod(F.xxhash64("doc_id"), "blocks"), F.col("other")
+    cell = F.shiftrightunsigned(F.xxhash64("crowd", F.least(own, other), F.greatest(own, other)), 2)
+    sides = met.select(cell.alias("cell"), "doc_id", "values", (own - other).alias("side"))
+    return per_cell(sides, partial(_compare_blocks, percent), _LINKS, cells)
 
 
 def hash_shingles(text: bytes, width: int) -> np.ndarray:
@@ -97,3 +122,42 @@ def _compare(percent: int, cell: pa.Table) -> pa.Table:
     pairs = ((doc, partner) for doc, partners in zip(ids, cell["partners"].to_pylist()) for partner in partners)
     links = np.array([pair for pair in pairs if is_similar(sets[pair[0]], sets[pair[1]])], np.int64).reshape(-1, 2)
     return pa.table({"doc_id": links[:, 0], "partner": links[:, 1]})
+
+
+def _compare_blocks(percent: int, cell: pa.Table) -> pa.Table:
+    """The sign of ``side`` tells the two blocks apart. It is 0 where a block meets itself."""
+    ids, side, sets = (cell[name].to_numpy() for name in ("doc_id", "side", "values"))
+    left, right, sizes = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0), np.fromiter(map(len, sets), np.int64)
+    shared = np.zeros((len(left), len(right)), np.int64)
+    for holds in _incidence(np.concatenate(sets), sizes):
+        shared += (holds[left] @ holds[right].T).astype(np.int64)
+    one, other = np.nonzero(100 * shared >= percent * (sizes[left, None] + sizes[right] - shared))
+    roots = _roots(len(ids), left[one], right[other])
+    joined = np.flatnonzero(ids != ids[roots])
+    return pa.table({"doc_id": ids[joined], "partner": ids[roots[joined]]})
+
+
+def _incidence(values: np.ndarray, sizes: np.ndarray) -> Iterator[np.ndarray]:
+    """Which set holds which of the shingles that occur twice or more, a few thousand shingles at a time."""
+    order = np.argsort(values)
+    values, owners = values[order], np.repeat(np.arange(len(sizes)), sizes)[order]
+    repeats = np.append(False, values[1:] == values[:-1])
+    common = repeats | np.roll(repeats, -1)
+    owners, columns = owners[common], np.cumsum(~repeats[common]) - 1
+    for first in range(0, columns.max(initial=-1) + 1, _SHINGLES_PER_PRODUCT):
+        some = slice(*np.searchsorted(columns, [first, first + _SHINGLES_PER_PRODUCT]))
+        holds = np.zeros((len(sizes), columns[some][-1] - first + 1), np.float32)
+        holds[owners[some], columns[some] - first] = 1
+        yield holds
+
+
+def _roots(count: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of ``count`` rows, the first row that the links between ``one`` and ``other`` connect it to."""
+    roots = np.arange(count)
+    while (apart := one != other).any():
+        one, other = one[apart], other[apart]
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while not np.array_equal(roots[roots], roots):
+            roots = roots[roots]
+        one, other = roots[one], roots[other]
+    return roots

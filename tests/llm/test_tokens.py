@@ -104,6 +104,29 @@ def test_odd_rows_in_many_parts_and_shards_and_read_by_range(spark, odd_docs, tm
     assert unpacked(some) == unpacked(b"".join(ids))[17:5_000]
 
 
+def shards_scanned(rows):
+    """How many rows Parquet handed to Spark from the table of shards while ``rows`` were computed."""
+    rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    (scan,) = (leaf for leaf in map(leaves.apply, range(leaves.size())) if "symbols" in leaf.schema().toDDL())
+    return scan.metrics().apply("numOutputRows").value()
+
+
+def test_a_range_is_read_from_its_own_part_alone(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    texts = [prose(number, 20) for number in range(160)]
+    store = TokenStore(spark, str(tmp_path))
+    store.write(documents(spark, list(enumerate(texts))), tokenizer_file(STORE_TOKENIZER), 2, shard_tokens=100)
+    assert 0 < shards_scanned(store.read(1_000, 1_001)) < shards_scanned(store.read()) / 4
+
+    ids = np.concatenate(brute_force.token_ids(STORE_TOKENIZER, texts, 2)).tolist()
+    border = sorted(row.part_start for row in spark.read.parquet(f"{tmp_path}/parts").collect())[3]
+    around_border = [(border - 1, border), (border, border + 1), (border - 150, border + 150), (border, border)]
+    for start, stop in [*around_border, (-5, 3), (9, 4), (len(ids) - 1, len(ids) + 9), (len(ids), len(ids) + 9)]:
+        pieces = sorted(store.read(start, stop).collect(), key=lambda piece: piece.start)
+        assert unpacked(b"".join(piece.ids for piece in pieces)) == ids[max(start, 0) : stop]
+
+
 def test_an_empty_store(spark, no_docs, tmp_path):
     store = TokenStore(spark, str(tmp_path))
     store.write(no_docs, tokenizer_file(STORE_TOKENIZER), 2)

@@ -3,9 +3,9 @@
 A store is a folder of two Parquet tables, so Spark's commit protocol protects it from lost executors:
 
 ``shards``
-    One row for about ``shard_tokens`` ids of whole documents: their ``doc_ids`` and ``doc_lengths``, the ``offset`` of
-    the first id within the ``part``, and a :class:`Grammar`. ``rules`` and ``symbols`` are little-endian integers of
-    ``symbol_bytes`` each; ``rule_lengths`` have four bytes each.
+    One row for about ``shard_tokens`` ids of whole documents: their ``doc_ids`` and ``doc_lengths``, their ``offset``
+    and exclusive ``end`` among the ids of the ``part``, and a :class:`Grammar`. ``rules`` and ``symbols`` are
+    little-endian integers of ``symbol_bytes`` each; ``rule_lengths`` have four bytes each.
 ``parts``
     One row per file of ``shards``, with the number of ids before it. It is written last and marks the store as
     complete.
@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -32,7 +32,7 @@ _SHARDS = pa.schema(
     {
         "part": pa.int32(),
         "offset": pa.int64(),
-        "n_tokens": pa.int64(),
+        "end": pa.int64(),
         "doc_ids": pa.list_(pa.int64()),
         "doc_lengths": pa.list_(pa.int64()),
         "symbol_bytes": pa.int32(),
@@ -79,26 +79,40 @@ class TokenStore:
         shards = ordered.mapInArrow(compress, from_arrow_schema(_SHARDS))
         shards.write.options(**_PARQUET_OPTIONS).parquet(f"{self.folder}/shards")
 
-        parts = self._shards().groupBy("part").agg(F.sum("n_tokens").alias("n_tokens"))
+        parts = self._shards().groupBy("part").agg(F.max("end").alias("n_tokens"))
         before = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
         parts.select("part", before.alias("part_start")).write.parquet(f"{self.folder}/parts")
 
     def read(self, start: int = 0, stop: int = _END) -> DataFrame:
         """``(doc_id, start, n_tokens, ids)`` per document; ``ids`` are little-endian unsigned 32-bit integers.
 
-        ``start`` and ``stop`` choose a range of the corpus's ids, to which documents are cut. Only the shards and rules
-        that overlap the range are expanded.
+        ``start`` and ``stop`` choose a range of the corpus's ids, to which documents are cut. Only the row groups that
+        overlap the range are read, and only such shards and rules are expanded. A range without ids gives no row.
         """
         parts = self.spark.read.schema(_PARTS).parquet(f"{self.folder}/parts")
-        first = F.col("part_start") + F.col("offset")
-        shards = self._shards().join(F.broadcast(parts), "part").withColumn("offset", first)
-        wanted = shards.where((F.col("offset") < stop) & (F.col("offset") + F.col("n_tokens") > start))
-        return wanted.mapInArrow(partial(_expand, start, max(start, stop)), _DOCUMENTS)
+        shards = self._shards().where(_overlapping(parts, start, stop)).join(F.broadcast(parts), "part")
+        placed = shards.withColumn("offset", F.col("part_start") + F.col("offset"))
+        return placed.mapInArrow(partial(_expand, start, max(start, stop)), _DOCUMENTS)
 
     def _shards(self) -> DataFrame:
         return self.spark.read.schema(from_arrow_schema(_SHARDS)).parquet(f"{self.folder}/shards")
 
 
+def _overlapping(parts: DataFrame, start: int, stop: int) -> Column:
+    """Whether a shard holds ids of the range. Stored columns meet constants, so Parquet's statistics can decide it."""
+
+    def holding(position: int) -> Column:
+        return F.max(F.when(F.col("part_start") <= max(position, 0), F.struct("part", "part_start")))
+
+    first, last = parts.agg(holding(start), holding(stop)).first()
+    if first is None:
+        return F.lit(False)
+    part = F.col("part")
+    after_start = (part > first.part) | ((part == first.part) & (F.col("end") > start - first.part_start))
+    before_stop = (part < last.part) | ((part == last.part) & (F.col("offset") < stop - last.part_start))
+    return after_start & before_stop
+
+
 def _compress(
     encoder: DocumentEncoder, shard_tokens: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
@@ -110,7 +124,7 @@ def _compress(
             shard = {
                 "part": part,
                 "offset": offset + bounds[first],
-                "n_tokens": bounds[last] - bounds[first],
+                "end": offset + bounds[last],
                 "doc_ids": docs["doc_id"][first:last].to_pylist(),
                 "doc_lengths": np.diff(bounds[first : last + 1]),
                 "symbol_bytes": grammar.symbols.itemsize,

@@ -102,6 +102,17 @@ def test_a_json_array_is_appended_by_name(tmp_path, table):
     assert tuples(table.read().select("num", "score", "title")) == [(1, 5, None), (2, None, None)]
 
 
+def test_a_large_json_delivery_is_not_broadcast(spark, tmp_path, table, configure, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "64k"})
+    loading.append_numbered(spark.range(1).toDF("num"), table)
+    spark.range(1, 50_001).toDF("num").write.json(path := str(tmp_path / "delivery"))
+    plans, frame_type = [], type(table.read())
+    is_empty = frame_type.isEmpty
+    monkeypatch.setattr(frame_type, "isEmpty", lambda rows: plans.append(rows._jdf.queryExecution()) or is_empty(rows))
+    assert loading.append_json(path, table) == 50_000
+    assert plans and not any("Broadcast" in plan.executedPlan().toString() for plan in plans)
+
+
 @pytest.mark.parametrize("nums", [[3, None], [3, 3], [3, 2]])
 def test_deliveries_that_break_the_key_are_refused(spark, table, nums):
     loading.append_numbered(frame(spark, [(1,), (2,)], "num bigint"), table)

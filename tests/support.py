@@ -2,6 +2,7 @@
 
 import math
 from datetime import datetime
+from itertools import takewhile
 from pathlib import Path
 
 import duckdb
@@ -64,6 +65,24 @@ def final_plan(rows):
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def shuffled_bytes(spark, action):
+    """The result of calling ``action``, and how many bytes its jobs wrote to shuffles."""
+    context = spark.sparkContext._jsc.sc()
+
+    def written():
+        context.listenerBus().waitUntilEmpty()
+        none = spark._jvm.java.util.ArrayList()
+        quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
+        stages = context.statusStore().stageList(none, False, False, quantiles, none).iterator()
+        while stages.hasNext():
+            stage = stages.next()
+            yield stage.stageId(), stage.shuffleWriteBytes()
+
+    last_before, _ = next(written(), (-1, 0))
+    result = action()
+    return result, sum(size for _, size in takewhile(lambda stage: stage[0] > last_before, written()))
+
+
 def assert_same_rows(actual, expected):
     """Two Arrow tables have the same columns and rows in any order, up to floating-point error."""
     assert actual.column_names == expected.column_names

@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import frame, nums_and_matrix, read_table, tuples, write_dataset
+from tests.support import frame, nums_and_matrix, read_table, shuffled_bytes, tuples, vector_frame, write_dataset
 from threadloom import schemas
 from threadloom.jobs.discovery import Workspace, place_new_posts
 from threadloom.jobs.vector_stores import store_in_precision
+from threadloom.operators.retention import TrueNeighbors
 from threadloom.plans import discovery
 from threadloom.plans import vectors as plans
 from threadloom.sources.tables import Table
@@ -44,6 +45,20 @@ def test_retention_of_tiny_layouts(spark, tmp_path, rows, expected):
     assert [share for _, share in tuples(found)] == expected
 
 
+def test_vectors_are_not_copied_for_each_list_that_names_them(spark, monkeypatch):
+    monkeypatch.setattr("threadloom.operators.retention.PAGE_VALUES", 50_000, raising=False)
+    monkeypatch.setattr("threadloom.operators.retention.BATCH_VALUES", 100_000, raising=False)
+    nums, vectors = np.arange(8_000), np.random.default_rng(0).normal(size=(8_000, 128)).astype(np.float32)
+    rows = vector_frame(spark, nums, vectors, schemas.VECTORS)
+    lists = spark.range(8_000).selectExpr(
+        "id num", "transform(sequence(1, 60), step -> (id + step) % 8000) neighbors", "array(16d) distances"
+    )
+    found, shuffled = shuffled_bytes(spark, lambda: tuples(TrueNeighbors(rows, lists).kept_by(lists, 60)))
+    near = [np.linalg.norm(np.roll(vectors, -step, 0) - vectors.astype(float), axis=1) <= 16 for step in range(1, 61)]
+    assert found == list(zip(nums, np.mean(near, axis=0)))
+    assert shuffled < 2 * vectors.nbytes
+
+
 def test_precisions_are_compared_by_size_and_recall(spark, data_dir):
     _, vectors = nums_and_matrix(read_table(data_dir, "submission_vectors"), "embedding")
     levels = (vectors - vectors.min(axis=0)) * 255 / np.ptp(vectors, axis=0)

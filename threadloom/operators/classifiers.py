@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import ClassVar, Protocol
 
 import numpy as np
@@ -11,18 +13,21 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from threadloom.functions.matrices import flat_values
+from threadloom.functions.matrices import flat_values, regrouped, rows_by_key, to_lists
 from threadloom.functions.text import tokens
 from threadloom.operators.centres import NearestTopic, topic_centres
-from threadloom.operators.groups import meet
 from threadloom.operators.skew import lookup_join
+from threadloom.operators.stored_cells import CellFiles
 from threadloom.operators.terms import count_terms
-from threadloom.runtime import measured_checkpoint
+from threadloom.runtime import parallelism
 
 # Terms of titles and topics of the model that are scored against each other in one call.
 GROUP_TERMS = 1 << 15
 BLOCK_TOPICS = 512
 
+# Titles that share one reading of the model.
+BATCH_TITLES = 1 << 16
+
 # A term that every title is taken to hold once. Its weights are the priors.
 _EVERY_TITLE = ""
 
@@ -79,35 +84,52 @@ class TitleClassifier:
         return features.select("topic", "term", F.log1p(gain).alias("weight"), "prior")
 
     def predict(self, model: DataFrame, rows: DataFrame) -> DataFrame:
-        """Every group of distinct titles meets every block of topics, and is sent only the weights of its own terms."""
-        titles = rows.groupBy("title").agg(F.min("num").alias("first"))
-        titles = titles.withColumn("terms", F.array_append(tokens(F.col("title")), _EVERY_TITLE))
-        titles, term_count = measured_checkpoint(titles, F.sum(F.size("terms")))
-        groups = 1 + (term_count or 0) // GROUP_TERMS
+        """The model is stored once in blocks of topics, which each batch of distinct titles reads in turn."""
         blocks = 1 + model.where(F.col("term").isNull()).count() // BLOCK_TOPICS
-
-        asking = titles.select("first", "terms", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"))
-        asking = asking.withColumn("cell", F.pmod(F.xxhash64("first"), F.lit(groups)) * blocks + F.col("block"))
         block, term = F.pmod(F.hash("topic"), F.lit(blocks)), F.coalesce("term", F.lit(_EVERY_TITLE))
         entries = F.collect_list(F.struct("topic", F.coalesce("weight", "prior").alias("weight")))
-        weights = model.groupBy(block.alias("block"), term.alias("term")).agg(
+        weights = model.groupBy(block.alias("cell"), term.alias("term")).agg(
             entries["topic"].alias("topics"), entries["weight"].alias("weights")
         )
-        needed = asking.select("cell", "block", F.explode("terms").alias("term")).distinct()
-        sent = lookup_join(needed, weights, ["block", "term"], ["cell"])
-        leaders = meet(asking, sent, _likeliest_topics, "first bigint, cost double, topic int", groups * blocks)
-        best = leaders.groupBy("first").agg(F.min(F.struct("cost", "topic"))["topic"].alias("topic"))
-        labelled = titles.join(best, "first").select(F.struct("title").alias("title"), "topic")
+        label = partial(_label_titles, CellFiles.of(weights, blocks), blocks, GROUP_TERMS)
+
+        cores = parallelism(rows.sparkSession)
+        titles = rows.select("title").repartition(cores * (1 + rows.count() // (cores * BATCH_TITLES)), "title")
+        titles = titles.distinct().withColumn("terms", F.array_append(tokens(F.col("title")), _EVERY_TITLE))
+        labelled = titles.mapInArrow(label, "title string, topic int").withColumn("title", F.struct("title"))
         keyed = rows.select("num", F.struct("title").alias("title"))
         return lookup_join(keyed, labelled, "title", ["num"]).drop("title")
 
 
-def _likeliest_topics(titles: pa.Table, model: pa.Table) -> pa.Table:
-    """Each title's best topic of one block, the smaller on ties. The last row of the matrix is for unknown terms."""
-    topics, columns = np.unique(flat_values(model["topics"]), return_inverse=True)
-    weights = np.zeros((len(model) + 1, len(topics)))
-    weights[pc.list_parent_indices(model["topics"].combine_chunks()), columns] = flat_values(model["weights"])
-    terms = titles["terms"].combine_chunks()
-    rows = pc.index_in(terms.flatten(), model["term"].combine_chunks()).fill_null(len(model)).to_numpy()
-    scores = np.array([weights[own].sum(axis=0) for own in np.split(rows, np.cumsum(terms.value_lengths())[:-1])])
-    return pa.table({"first": titles["first"], "cost": -scores.max(axis=1), "topic": topics[scores.argmax(axis=1)]})
+def _label_titles(
+    model: CellFiles, blocks: int, group_terms: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each title's best topic of all blocks, the smaller on ties. Without a model, titles get no row."""
+    for titles in regrouped(batches, BATCH_TITLES):
+        terms = titles["terms"].combine_chunks()
+        encoded = terms.flatten().dictionary_encode()
+        words = to_lists(encoded.indices.to_numpy(), terms.value_lengths().to_numpy())
+        groups = [rows for _, rows in rows_by_key(words.offsets.to_numpy()[:-1] // group_terms)]
+        best, topics = np.full(len(titles), -np.inf), np.zeros(len(titles), np.int32)
+        for block in range(blocks):
+            if (weights := model.read(block, term=encoded.dictionary)) is None:
+                continue
+            known = pc.index_in(encoded.dictionary, weights["term"].combine_chunks())
+            weights = weights.combine_chunks().take(known)
+            for rows in groups:
+                scores, leaders = _likeliest_topics(words.take(rows), weights)
+                wins = (scores > best[rows]) | ((scores == best[rows]) & (leaders < topics[rows]))
+                best[rows[wins]], topics[rows[wins]] = scores[wins], leaders[wins]
+        yield from pa.table({"title": titles["title"], "topic": topics}).filter(best > -np.inf).to_batches()
+
+
+def _likeliest_topics(words: pa.ListArray, model: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The best score and topic of one block for titles that are lists of its rows. Unknown terms have null rows."""
+    used, rows = np.unique(flat_values(words), return_inverse=True)
+    model = model.take(used)
+    listed = model["topics"].combine_chunks()
+    topics = listed.flatten().unique().sort()
+    weights = np.zeros((len(model), len(topics)))
+    weights[pc.list_parent_indices(listed), pc.index_in(listed.flatten(), topics)] = flat_values(model["weights"])
+    scores = np.array([weights[own].sum(axis=0) for own in np.split(rows, np.cumsum(words.value_lengths())[:-1])])
+    return scores.max(axis=1), topics.to_numpy()[scores.argmax(axis=1)]

@@ -3,7 +3,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tests.support import frame, nums_and_matrix, read_table, tuples, vector_frame
+from tests.support import frame, nums_and_matrix, read_table, shuffled_bytes, tuples, vector_frame
 from threadloom import schemas
 from threadloom.operators import descent
 from threadloom.operators.cells import build_index
@@ -95,6 +95,17 @@ def test_recall_is_reached_on_vectors_without_structure(spark, deep_index):
     assert_good_approximation(neighbor_edges(lists), nums, vectors, 10)
 
 
+def test_a_search_of_many_cells_shuffles_each_vector_only_a_few_times(spark, monkeypatch):
+    monkeypatch.setattr("threadloom.operators.neighbors.APPROXIMATE_CELL_ROWS", 200)
+    monkeypatch.setattr("threadloom.operators.neighbors.TRIAL_QUERIES", 100)
+    vectors = np.random.default_rng(0).normal(size=(10_000, 64)).astype(np.float32)
+    rows = vector_frame(spark, range(len(vectors)), vectors, schemas.VECTORS)
+    lists, shuffled = shuffled_bytes(spark, lambda: neighbor_lists(rows, 20, recall=0.96).toArrow())
+    radii = np.sort(brute_force.distance_matrix(vectors[:200].astype(float), vectors.astype(float)))[:, 20, None]
+    assert (nums_and_matrix(lists, "distances")[1][:200] <= radii + 1e-9).mean() >= 0.93
+    assert shuffled < 4 * vectors.nbytes
+
+
 def test_pairs_compared_per_row_grow_far_slower_than_the_rows(spark, monkeypatch):
     monkeypatch.setattr("threadloom.operators.neighbors.APPROXIMATE_CELL_ROWS", 100)
     monkeypatch.setattr("threadloom.operators.neighbors.AFFORDABLE_VISITS", 2)
